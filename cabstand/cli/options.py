@@ -8,6 +8,7 @@ from cabstand.operators.windows import WindowGrid
 from cabstand.period import DEFAULT_PERIOD, Period
 from cabstand.plans.reports.jobs import STANDARD_SETTINGS, Settings
 from cabstand.sources.results import FORMATS
+from cabstand.streaming.runner import FILES_PER_BATCH
 
 
 def _path(help_text: str) -> dict:
@@ -42,7 +43,7 @@ _OPTIONS = {
     "top-hours": _value(STANDARD_SETTINGS.top_hours, "peak hours per weekday"),
     "top-days": _value(STANDARD_SETTINGS.top_days, "best-tipped days per month"),
     "file-id": {"help": "name under which the file is recorded as loaded"},
-    "files-per-batch": {"type": int, "help": "most files to take in one batch"},
+    "files-per-batch": _value(FILES_PER_BATCH, "most files to take in one batch"),
     "every": {"metavar": "INTERVAL", "help": "keep running and look this often, as in '5 minutes'"},
     "master": {"help": "Spark master, if not given to spark-submit"},
     "show": _value(30, "rows of the result to print"),

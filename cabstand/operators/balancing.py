@@ -1,50 +1,36 @@
 """Iterative proportional fitting of a matrix that is stored as one row per cell."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.operators.fixed_point import find_fixed_point
 from cabstand.operators.joins import broadcast_within_limit, measure_bytes
-from cabstand.sources.workspace import checkpoint
-
-_SWEEPS_PER_CHECKPOINT = 3
+from cabstand.sources.workspace import materialize
 
 
 def balance(cells: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Add ``fitted``: each cell's ``seed`` times a factor for its ``row`` and one for its ``col``.
 
-    The factors make ``fitted`` add up to the same as ``target`` in every row and column. Seeds
-    and those sums must be positive. Fitting ends when several sweeps together change no factor by
-    more than the relative ``tolerance``.
+    The factors make ``fitted`` add up to the same as ``target`` in every row and column, within
+    the relative ``tolerance``. Seeds and those sums must be positive.
     """
-    cells = checkpoint(cells)
-    cols = checkpoint(cells.groupBy("col").agg(F.expr("sum(target) / sum(seed) AS factor")))
-    rows = checkpoint(_rescale(cells, "row", cols, n_bytes := measure_bytes(cols)))
-    n_bytes = max(n_bytes, measure_bytes(rows))
-
-    change = math.inf
-    while change > tolerance:
-        previous = rows
-        for _ in range(_SWEEPS_PER_CHECKPOINT):
-            rows = _rescale(cells, "row", _rescale(cells, "col", rows, n_bytes), n_bytes)
-        rows = checkpoint(rows)
-        ratios = rows.union(previous).groupBy("row").agg(F.expr("max(factor) / min(factor) AS r"))
-        change = ratios.agg(F.expr("coalesce(max(r) - 1, 0)")).first()[0]
-
-    cols = _rescale(cells, "col", rows, n_bytes)
-    return (
-        cells.join(broadcast_within_limit(rows.toDF("row", "row_factor"), n_bytes), "row")
-        .join(broadcast_within_limit(cols.toDF("col", "col_factor"), n_bytes), "col")
-        .selectExpr(*cells.columns, "seed * row_factor * col_factor AS fitted")
-    )
+    cells = materialize(cells)
+    lines = cells.selectExpr("stack(2, 0, row, 1, col)").distinct()
+    n_bytes = measure_bytes(lines)
+
+    def scaled(axis: str, log_factors: DataFrame, table: DataFrame = cells) -> DataFrame:
+        return table.join(broadcast_within_limit(log_factors, n_bytes), F.expr(f"{axis} = key"))
+
+    def fit(axis: str, weighted: DataFrame) -> DataFrame:
+        log_factor = F.expr("ln(try_divide(sum(target), sum(seed * exp(value)))) AS value")
+        return weighted.groupBy(F.col(axis).alias("key")).agg(log_factor)
 
+    def sweep(rows: DataFrame) -> DataFrame:
+        return fit("row", scaled("col", fit("col", scaled("row", rows))))
 
-def _rescale(cells: DataFrame, axis: str, other_factors: DataFrame, n_bytes: int) -> DataFrame:
-    """The factors of one axis that meet its targets, given those of the other axis."""
-    other_axis = "col" if axis == "row" else "row"
-    return (
-        cells.join(broadcast_within_limit(other_factors, n_bytes), other_axis)
-        .groupBy(axis)
-        .agg(F.expr("sum(target) / sum(seed * factor) AS factor"))
+    rows = find_fixed_point(sweep, fit("row", cells.withColumn("value", F.lit(0.0))), tolerance)
+    cols = fit("col", scaled("row", rows))
+    half_done = scaled("row", rows).selectExpr(*cells.columns, "value AS row_value")
+    return scaled("col", cols, half_done).selectExpr(
+        *cells.columns, "seed * exp(row_value + value) AS fitted"
     )

@@ -10,8 +10,6 @@ from cabstand.functions.names import quoted
 from cabstand.operators.joins import broadcast_within_limit, join_null_safe, measure_bytes
 from cabstand.sources.workspace import checkpoint
 
-_PASSES_PER_CHECKPOINT = 3
-
 
 def sigma_clip(df: DataFrame, by: Sequence[str], value: str, sigmas: float = 3.0) -> DataFrame:
     """Keep removing the values more than ``sigmas`` standard deviations from their group's mean.
@@ -37,9 +35,7 @@ def sigma_clip(df: DataFrame, by: Sequence[str], value: str, sigmas: float = 3.0
     n_bytes = measure_bytes(state)
     is_open = f"stddev = double('inf') OR greatest(mean - low, high - mean) > {sigmas}D * stddev"
     while not state.where(is_open).isEmpty():
-        for _ in range(_PASSES_PER_CHECKPOINT):
-            state = _clip_once(counts, broadcast_within_limit(state, n_bytes), by, sigmas)
-        state = checkpoint(state)
+        state = checkpoint(_clip_once(counts, broadcast_within_limit(state, n_bytes), by, sigmas))
     return state.drop("low", "high")
 
 

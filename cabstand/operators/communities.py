@@ -5,12 +5,12 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.operators.components import at_both_ends
+from cabstand.operators.joins import broadcast_within_limit, measure_bytes
 from cabstand.operators.ranking import top_k_per_group
-from cabstand.sources.workspace import materialize
+from cabstand.sources.workspace import checkpoint, materialize
 
 
-def improve_communities(links: DataFrame, start: DataFrame, min_gain: float = 5e-4) -> DataFrame:
+def improve_communities(links: DataFrame, start: DataFrame, min_gain: float = 9e-4) -> DataFrame:
     """Each linked ``node`` with its ``community``, which is named after its smallest node.
 
     ``links`` has ``src``, ``dst`` and a whole-number ``weight``; directions are pooled, and links
@@ -18,13 +18,17 @@ def improve_communities(links: DataFrame, start: DataFrame, min_gain: float = 5e
     From that division modularity only rises, until neither moving one node nor merging two
     communities adds more than ``min_gain``. The result depends on nothing but the input's rows.
     """
+    # Each node also gets a weightless link to itself, which stands for the option to be alone.
     links = materialize(
         links.where("src != dst")
-        .selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+        .selectExpr(
+            "stack(4, src, dst, weight, dst, src, weight, src, src, NULL, dst, dst, NULL)"
+            " AS (src, dst, weight)"
+        )
         .groupBy("src", "dst")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.expr("coalesce(sum(weight), 0) AS weight"))
     )
-    members = materialize(
+    members = _with_community_volumes(
         links.groupBy(F.col("src").alias("node"))
         .agg(F.sum("weight").alias("volume"))
         .join(start, "node", "left")
@@ -34,50 +38,52 @@ def improve_communities(links: DataFrame, start: DataFrame, min_gain: float = 5e
 
     for attempt in count():
         offers = _possible_steps(links, members, total, attempt).where(F.col("gain") > min_gain)
-        steps = materialize(_compatible_steps(offers, total))
-        if steps.isEmpty():
-            break
+        steps = checkpoint(_compatible_steps(offers, total))
+        if not (n_bytes := measure_bytes(steps)):
+            return members.selectExpr("node", "smallest AS community")
+        steps = broadcast_within_limit(steps, n_bytes)
         moves = steps.where("node IS NOT NULL").selectExpr("node", "target AS moved")
         merges = steps.where("node IS NULL").selectExpr("source AS community", "target AS merged")
-        members = materialize(
+        members = _with_community_volumes(
             members.join(moves, "node", "left")
             .join(merges, "community", "left")
             .selectExpr("node", "volume", "coalesce(moved, merged, community) AS community")
         )
 
-    names = members.groupBy("community").agg(F.min("node").alias("name"))
-    return members.join(names, "community").selectExpr("node", "name AS community")
+
+def _with_community_volumes(members: DataFrame) -> DataFrame:
+    totals = members.groupBy("community").agg(
+        F.sum("volume").alias("community_volume"), F.min("node").alias("smallest")
+    )
+    return materialize(members.join(totals, "community"))
 
 
 def _possible_steps(links: DataFrame, members: DataFrame, total: int, attempt: int) -> DataFrame:
     """The ``gain`` of taking a ``node``, or for a null node all of ``source``, to ``target``."""
-    ties = materialize(
-        at_both_ends(links, members, "community")
-        .groupBy("src", "src_community", "dst_community")
-        .agg(F.sum("weight"))
-        .toDF("node", "source", "target", "won")
+    movers = members.selectExpr(
+        "node", "volume", "community AS source", "community_volume AS source_volume"
     )
-    volumes = members.groupBy("community").agg(F.sum("volume"))
-    outward = ties.where("source != target")
-
-    # Standing alone beats joining any community that the node has no link to.
-    alone = members.selectExpr("node", "community", f"xxhash64(node, {attempt})", "0")
-    at_home = ties.where("source = target").selectExpr("node", "won AS lost")
-    moves = (
-        outward.union(alone)
-        .join(at_home, "node", "left")
-        .join(members.select("node", "volume"), "node")
+    hosts = members.selectExpr("node AS dst", "community", "community_volume")
+    ties = (
+        links.join(movers, F.expr("src = node"))
+        .join(hosts, "dst")
+        .selectExpr(
+            *movers.columns,
+            f"if(src = dst, xxhash64(node, {attempt}), community) AS target",
+            "if(src = dst, 0, community_volume) AS target_volume",
+            "weight",
+        )
     )
-    merges = outward.groupBy("source", "target").agg(F.sum("won").alias("won"))
-
+    merge = ["source", "source_volume", "target", "target_volume"]
+    move = ["node", "volume", *merge]
+    lost = F.expr("sum(if(source = target, won, 0))").over(Window.partitionBy("node", "source"))
     expected = f"volume / {total} * (target_volume - source_volume + volume)"
     return (
-        moves.unionByName(merges, allowMissingColumns=True)
-        .join(volumes.toDF("source", "source_volume"), "source")
-        .join(volumes.toDF("target", "target_volume"), "target", "left")
-        .fillna(0, ["lost", "target_volume"])
-        .withColumn("volume", F.coalesce("volume", "source_volume"))
-        .withColumn("gain", F.expr(f"2 * (won - lost - {expected}) / {total}"))
+        ties.groupingSets([move, merge], *move)
+        .agg(F.sum("weight").alias("won"))
+        .withColumns({"lost": lost, "volume": F.coalesce("volume", "source_volume")})
+        .where("source != target")
+        .withColumn("gain", F.expr(f"2 * (won - if(node IS NULL, 0, lost) - {expected}) / {total}"))
         .select("node", "source", "target", "volume", "gain")
     )
 

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.sources.workspace import materialize
+from cabstand.sources.workspace import checkpoint, materialize
 
 
 def nodes_of(links: DataFrame) -> DataFrame:
@@ -63,30 +63,49 @@ def connected_components(links: DataFrame) -> DataFrame:
 def strong_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with a ``component`` number shared by all that reach each other.
 
-    Nodes are put in a random order, and each learns the first node that reaches it and the first
-    that it reaches. Where these are the same node, its component is found. A link between nodes
-    with different answers lies on no cycle and is cut; the search repeats on the links left over.
+    The nodes are put in order, and each learns the first node that reaches it and the first that
+    it reaches. Where these are the same node, its component is found. A link between nodes with
+    different answers lies on no cycle and is cut; the search repeats on the links left over.
     """
-    # xxhash64 permutes the 64-bit numbers, so it renames nodes at random without collisions.
     links = materialize(links.select("src", "dst"))
-    nodes = nodes_of(links).selectExpr("node", "xxhash64(node) AS alias")
-    open_links = links.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst")
-    found = None
-    while found is None or not open_links.isEmpty():
+    nodes = materialize(_hubs_first(links))
+    open_links = materialize(
+        at_both_ends(links, nodes, "number").selectExpr("src_number AS src", "dst_number AS dst")
+    )
+    roots = nodes.selectExpr("number", "number AS root")
+    while not open_links.isEmpty():
         answers = (
             _first_reachable(open_links)
             .groupBy("node")
             .agg(F.expr("(max_by(first, forward) AS up, min_by(first, forward) AS down) AS ends"))
         )
-        closed = answers.where("ends.up = ends.down").selectExpr("node AS alias", "ends.up AS root")
-        found = closed if found is None else found.union(closed)
-        open_links = materialize(
+        roots = roots.union(answers.where("ends.up = ends.down").select("node", "ends.up"))
+        uncut = checkpoint(
             at_both_ends(open_links, answers, "ends")
             .where("src_ends = dst_ends AND src_ends.up != src_ends.down")
             .select("src", "dst")
         )
-    return nodes.join(found, "alias", "left").selectExpr(
-        "node", "coalesce(root, alias) AS component"
+        # Nor does a link lie on a cycle if none leads to it or on from it.
+        open_links = materialize(
+            uncut.join(uncut.selectExpr("dst AS src").distinct(), "src", "left_semi")
+            .join(uncut.selectExpr("src AS dst").distinct(), "dst", "left_semi")
+        )
+    components = roots.groupBy("number").agg(F.min("root").alias("component"))
+    return nodes.join(components, "number").drop("number")
+
+
+def _hubs_first(links: DataFrame) -> DataFrame:
+    """Give each ``node`` a unique ``number``, lower for those with far more incoming links.
+
+    A hub is near to most nodes, so its number spreads in few passes. Otherwise the order is
+    random, which cuts a long chain of components in many places at once.
+    """
+    return (
+        links.selectExpr("stack(2, src, 0, dst, 1) AS (node, incoming)")
+        .groupBy("node")
+        .agg(F.expr("floor(log2(1 + sum(incoming))) AS magnitude"))
+        .orderBy(F.desc("magnitude"), F.xxhash64("node"))
+        .select("node", F.monotonically_increasing_id().alias("number"))
     )
 
 

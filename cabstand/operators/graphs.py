@@ -1,78 +1,61 @@
 """Scores and distances in a directed graph with links ``src``, ``dst`` and ``weight``."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.joins import broadcast_within_limit, total_bytes
+from cabstand.operators.fixed_point import find_fixed_point
+from cabstand.operators.joins import broadcast_within_limit, measure_bytes
 from cabstand.sources.workspace import checkpoint, materialize
 
-_STEPS_PER_CHECKPOINT = 6
-
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node`` with its weighted PageRank ``score``; the scores add up to 1.
 
-    A node without outgoing links spreads its score over all nodes. Iteration ends when several
-    steps together change the scores by no more than ``tolerance`` in total.
+    A node without outgoing links spreads its score evenly. That, like the random jump, adds the
+    same to every node, so it only changes the scale and can wait until the scores are normalised.
+    Iteration ends when a step changes a typical score by no more than the relative ``tolerance``.
     """
-    links = materialize(links)
+    links = checkpoint(links)
     nodes = materialize(
-        links.selectExpr("stack(2, src, weight, dst, 0 * weight) AS (node, weight)")
-        .groupBy("node")
+        links.selectExpr("stack(2, src, weight, dst, NULL) AS (src, weight)")
+        .groupBy("src")
         .agg(F.sum("weight").alias("out"))
     )
-    n_nodes, n_bytes = nodes.agg(F.count("*"), total_bytes(nodes)).first()
-    if n_nodes == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-
-    # Random jumps go by way of a relay, the null node. That keeps a step to one join and one
-    # aggregation, with no total to fetch in between. The relay holds some score back so that the
-    # walk cannot swing to and fro, which leaves the proportions among the real nodes as they are.
-    relay = links.sparkSession.range(1, numPartitions=1).selectExpr("bigint(NULL) AS node")
-    jump = F.when(F.col("out") > 0, 1 - damping).otherwise(1.0)
+    # A link without a share from each node to itself keeps those that nothing leads to.
     moves = checkpoint(
-        links.join(nodes.withColumnRenamed("node", "src"), "src")
+        links.join(nodes, "src")
         .select("src", "dst", (damping * F.col("weight") / F.col("out")).alias("share"))
-        .union(nodes.select("node", F.lit(None), jump))
-        .union(nodes.select(F.lit(None), "node", F.lit(damping / n_nodes)))
-        .union(relay.select("node", "node", F.lit(1 - damping)))
-        .hint("rebalance", "dst")
+        .union(nodes.selectExpr("src", "src", "0"))
     )
-    scores = nodes.select("node").union(relay).withColumn("score", F.lit(1 / (n_nodes + 1)))
-    change = math.inf
-    while change > tolerance:
-        previous = scores
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = (
-                moves.join(broadcast_within_limit(scores, n_bytes), F.expr("src <=> node"))
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.expr("sum(share * score) AS score"))
-            )
-        scores = checkpoint(scores)
-        differences = scores.union(previous.selectExpr("node", "-score")).groupBy("node").sum("score")
-        change = differences.agg(F.sum(F.abs("sum(score)"))).first()[0]
 
-    real = scores.where("node IS NOT NULL")
-    return real.withColumn("score", F.col("score") / real.agg(F.sum("score")).scalar())
+    def step(scores: DataFrame) -> DataFrame:
+        received = moves.join(scores, F.expr("src = key")).groupBy(F.expr("dst AS key"))
+        return received.agg(F.expr(f"{1 - damping}D + sum(share * value) AS value"))
+
+    start = nodes.selectExpr("src AS key", "1D AS value")
+    scores = find_fixed_point(step, start, tolerance * nodes.count() ** 0.5, linear=True)
+    total = scores.agg(F.sum("value")).scalar()
+    return scores.select(F.col("key").alias("node"), (F.col("value") / total).alias("score"))
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
-    """For each ``src`` and other ``dst`` that it reaches: the least ``weight`` and its ``n_links``.
+    """For each ``src`` and other ``dst`` that it reaches: the least ``weight`` and ``n_links``.
 
-    Of equally light paths, that with the fewest links counts. Weights must be positive, and a pair
-    may be linked only once. Every best path starts with a best path, so each pass need only extend
-    those of the greatest length yet tried, and doubles that length.
+    Of equally light paths, that with the fewest links counts. Weights must be positive whole
+    numbers, and a pair may be linked only once. Every best path starts with a best path, so each
+    pass need only extend those of the greatest length yet tried, and doubles that length.
     """
-    paths = materialize(links.where("src != dst").selectExpr("src", "dst", "weight", "1 AS n_links"))
+    paths = links.where("src != dst").selectExpr("src", "dst", "weight", "1 AS n_links")
+    n_tasks = links.sparkSession.sparkContext.defaultParallelism
     reach = 1
     while not (longest := paths.where(F.col("n_links") == reach)).isEmpty():
-        heads = longest.selectExpr("src", "dst AS via", "weight AS head_weight")
+        # The join yields far more rows than it reads, so its input's size is no guide to the tasks.
+        heads = longest.selectExpr("src", "dst AS via", "weight AS head").repartition(n_tasks, "src")
+        tails = paths.withColumnRenamed("src", "via")
         extended = (
-            heads.join(paths.withColumnRenamed("src", "via"), "via")
+            heads.join(broadcast_within_limit(tails, measure_bytes(tails)), "via")
             .where("src != dst")
-            .selectExpr("src", "dst", "head_weight + weight", f"{reach} + n_links")
+            .selectExpr("src", "dst", "head + weight", f"{reach} + n_links")
         )
         reach *= 2
         # One number that orders by weight and then by length keeps the minimum a hash aggregate.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import hashed_uniform
 from cabstand.operators.cumulative import with_running_totals
-from cabstand.operators.joins import broadcast_if_small, join_null_safe
-from cabstand.sources.workspace import materialize
+from cabstand.operators.joins import broadcast_within_limit, join_null_safe, total_bytes
+from cabstand.sources.workspace import checkpoint, materialize
 
 
 def stratified_sample(
@@ -21,24 +21,26 @@ def stratified_sample(
     are sorted, set ``margin`` standard deviations beyond need; should a stratum come up short all
     the same, the cut-off is raised and the draw repeated.
     """
-    sizes = broadcast_if_small(
+    sizes = checkpoint(
         df.groupBy(*strata)
         .agg(F.count("*").alias("_size"))
         .withColumn("_quota", F.expr(f"(_size + {one_in - 1}) div {one_in}"))
     )
-    rows = join_null_safe(df, sizes, strata).withColumn("_draw", hashed_uniform(row_key))
+    n_wanted, n_bytes = sizes.agg(F.sum("_quota"), total_bytes(sizes)).first()
+    rows = join_null_safe(df, broadcast_within_limit(sizes, n_bytes), strata).withColumn(
+        "_draw", hashed_uniform(row_key)
+    )
     while True:
         candidates = materialize(rows.where(F.col("_draw") <= _cut_off(margin)))
-        found = candidates.groupBy(*strata).agg(F.count("*").alias("_found"))
-        tally = join_null_safe(sizes, found, strata, "left")
-        if tally.where("coalesce(_found, 0) < _quota").isEmpty():
+        found = candidates.groupBy(*strata).agg(F.expr("least(count(*), max(_quota)) AS _found"))
+        if found.agg(F.sum("_found")).first()[0] == n_wanted:
             break
         margin = 2 * margin + 1
 
-    ones = candidates.withColumn("_one", F.lit(1))
+    countable = candidates.withColumn("n_drawn", F.lit(1))
     return (
-        with_running_totals(ones, ["_one"], ["_draw", row_key], strata)
-        .where("running__one <= _quota")
+        with_running_totals(countable, ["n_drawn"], ["_draw", row_key], strata)
+        .where("running_n_drawn <= _quota")
         .select(*df.columns, F.expr("_size / _quota AS sample_weight"))
     )
 

@@ -13,7 +13,7 @@ from cabstand.operators.sampling import stratified_sample
 from cabstand.operators.sketches import approximate_percentiles
 from cabstand.period import DEFAULT_PERIOD, Period
 from cabstand.plans.reports.core import TOP_DAYS
-from cabstand.schema import CONTINUOUS_MEASURES, TRIP_COLUMNS
+from cabstand.schema import CONTINUOUS_MEASURES, RIDE, TRIP_COLUMNS
 from cabstand.sources.trip_files import row_position
 
 
@@ -38,8 +38,8 @@ def weighted_sample(
     Trips have no key, so they must come straight from Parquet files: their place in a file tells
     copies apart. The same files and ``seed`` give the same sample.
     """
-    identity = F.xxhash64(F.lit(seed), row_position(), *TRIP_COLUMNS)
-    rows = clean(trips, period).select(*TRIP_COLUMNS, period.dropoff("month"), identity.alias("key"))
+    key = F.xxhash64(F.lit(seed), row_position(), *RIDE).alias("key")
+    rows = clean(trips, period).select(*TRIP_COLUMNS, period.dropoff("month"), key)
     sample = stratified_sample(rows, ["dropoff_month", "pulocationid"], one_in, "key")
     return sample.drop("dropoff_month", "key")
 

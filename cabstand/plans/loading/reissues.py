@@ -24,7 +24,7 @@ class TripArchive:
 
     def start_from(self, trips: DataFrame) -> None:
         """Store the trips as first delivered, unless that has been done. Reissues stay."""
-        if self._table.files():
+        if self._table.paths():
             corrected = broadcast_if_small(self._stored_issues())
             trips = join_null_safe(trips, corrected, DELIVERY, "left_anti")
         self._table.replace_partitions(

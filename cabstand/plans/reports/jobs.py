@@ -48,7 +48,7 @@ class Report:
     def in_order(self, rows: DataFrame) -> DataFrame:
         if self.group_column is None:
             return rows
-        return rows.orderBy(self.group_column, F.desc_nulls_last(self.main_column))
+        return rows.orderBy(self.group_column, F.desc_nulls_last(self.main_column), *rows.columns)
 
 
 class ReportError(RuntimeError):

@@ -1,11 +1,12 @@
 """A Parquet table that can be updated safely.
 
 Plain Parquet has no MERGE, and overwriting a folder that is also being read loses it if the job
-stops. So a change writes new files and then publishes a short list of the files that make up the
+stops. So a change writes new files and then publishes a short list of the parts that make up the
 table. A change that stops before that has not happened, and can simply be run again.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.functions.names import quoted
-from cabstand.operators.joins import join_null_safe
+from cabstand.operators.joins import broadcast_if_small, join_null_safe
 from cabstand.sources.filesystem import Folder
 from cabstand.sources.workspace import materialize
 
-_DATA = "/_data/"
+# A part's name in a file's URI: the folder of one write, and a file or a key's folder within it.
+_PART_IN_URI = r".*/_data/([^/]+/[^/]+)"
 
 
 class Change(NamedTuple):
@@ -36,7 +38,7 @@ class Change(NamedTuple):
 @dataclass
 class _Version:
     number: int = 0
-    files: list[str] = field(default_factory=list)
+    parts: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
 
     def includes(self, change: Change | None) -> bool:
@@ -46,9 +48,9 @@ class _Version:
 class StoredTable:
     """A table in ``path`` with one writer at a time. It is empty until first written.
 
-    Files hold ranges of ``keys``, so a change to a few keys rewrites only a few files. Where keys
-    are few and each has many rows, ``partitioned`` gives every key files of its own instead,
-    which are written without a shuffle. Superseded files are never deleted; ``files`` tells a
+    Each part is a file with a range of ``keys``, so a change to a few keys rewrites few files.
+    Where keys are few and each has many rows, ``partitioned`` makes each key's folder a part
+    instead, written without a shuffle. Superseded parts are never deleted; ``paths`` tells a
     retention job which ones are in use.
     """
 
@@ -70,20 +72,25 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes don't affect the returned DataFrame."""
-        return self._read(self._current().files)
+        return self._read(self._current().parts)
 
-    def files(self) -> list[str]:
-        """The Parquet files that make up the table now."""
-        return [self._path + _DATA + file for file in self._current().files]
+    def paths(self) -> list[str]:
+        """The Parquet files or folders that make up the table now."""
+        return [self._locate(part) for part in self._current().parts]
 
     def has_applied(self, change: Change) -> bool:
         return self._current().includes(change)
 
+    def append(self, rows: DataFrame, change: Change | None = None) -> None:
+        version = self._current()
+        if not version.includes(change):
+            self._publish(version, rows, (), change)
+
     def replace(self, rows: DataFrame, change: Change | None = None) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. Replacing a table by itself compacts its files."""
         version = self._current()
         if not version.includes(change):
-            self._publish(version, rows, version.files, change)
+            self._publish(version, rows, version.parts, change)
 
     def replace_partitions(self, rows: DataFrame, change: Change | None = None) -> None:
         """Let ``rows`` take the place of all stored rows that share a key with them."""
@@ -91,7 +98,7 @@ class StoredTable:
             raise ValueError("Only a partitioned table has partitions to replace")
         version = self._current()
         if not version.includes(change):
-            self._publish(version, rows, self._files_with_keys(version, rows), change)
+            self._publish(version, rows, self._parts_with_keys(version, rows), change)
 
     def merge(
         self,
@@ -101,33 +108,40 @@ class StoredTable:
     ) -> None:
         """Insert, update and remove rows.
 
-        ``combine`` gets the updates together with the rows of all files that share a key with
+        ``combine`` gets the updates together with the rows of all parts that share a key with
         them, and returns what to store instead. It must leave other keys' rows as they are.
         Extra columns of ``updates`` are null in the stored rows, and are not stored.
         """
         version = self._current()
         if version.includes(change):
             return
-        if version.files:
+        affected = version.parts
+        # A single part is rewritten faster than it is searched.
+        if len(affected) > 1:
             updates = materialize(updates)
-        affected = self._files_with_keys(version, updates)
+            affected = self._parts_with_keys(version, updates)
         rows = self._read(affected).unionByName(updates, allowMissingColumns=True)
         self._publish(version, combine(rows), affected, change)
 
-    def _read(self, files: Collection[str]) -> DataFrame:
-        paths = [self._path + _DATA + file for file in sorted(files)]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _locate(self, part: str) -> str:
+        return f"{self._path}/_data/{part}"
+
+    def _read(self, parts: Collection[str]) -> DataFrame:
+        if not parts:
+            # The limit lets the optimizer see that there is nothing to scan.
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*map(self._locate, sorted(parts)))
 
-    def _files_with_keys(self, version: _Version, rows: DataFrame) -> set[str]:
-        if not version.files:
+    def _parts_with_keys(self, version: _Version, rows: DataFrame) -> set[str]:
+        if not version.parts:
             return set()
-        stored = self._read(version.files).select(*self._keys, "_metadata.file_path")
-        wanted = rows.select(*self._keys).distinct()
-        found = join_null_safe(stored, wanted, self._keys, "left_semi").select("file_path")
-        return {_relative(row.file_path) for row in found.distinct().collect()}
+        stored = self._read(version.parts).select(*self._keys, "_metadata.file_path")
+        wanted = broadcast_if_small(rows.select(*self._keys).distinct())
+        files = join_null_safe(stored, wanted, self._keys, "left_semi").select("file_path")
+        return {_part_of(row.file_path) for row in files.distinct().collect()}
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = self._path + _DATA + uuid.uuid4().hex
+    def _write(self, rows: DataFrame) -> set[str]:
+        folder = self._locate(uuid.uuid4().hex)
         rows = rows.selectExpr(*map(quoted, self._schema.names))
         if self._partitioned:
             # The keys stay in the files; this column only keeps their rows apart.
@@ -138,14 +152,14 @@ class StoredTable:
         else:
             rows.write.parquet(folder)
         written = self._spark.read.schema(self._schema).parquet(folder, recursiveFileLookup=True)
-        return [_relative(uri) for uri in written.inputFiles()]
+        return {_part_of(uri) for uri in written.inputFiles()}
 
     def _publish(
         self, base: _Version, rows: DataFrame, replaced: Collection[str], change: Change | None
     ) -> None:
-        files = sorted(set(base.files).difference(replaced).union(self._write(rows)))
+        parts = sorted(set(base.parts).difference(replaced) | self._write(rows))
         applied = {**base.applied, change.source: change.number} if change else base.applied
-        version = _Version(base.number + 1, files, applied)
+        version = _Version(base.number + 1, parts, applied)
         self._versions.create_text(_file_name(version.number), json.dumps(asdict(version)))
         self._version = version
 
@@ -166,5 +180,5 @@ def _file_name(version: int) -> str:
     return f"{version:012d}.json"
 
 
-def _relative(uri: str) -> str:
-    return uri.rpartition(_DATA)[2]
+def _part_of(uri: str) -> str:
+    return re.match(_PART_IN_URI, uri)[1]

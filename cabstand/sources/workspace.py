@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive an executor.
 
-Nothing here deletes them: returned DataFrames read them lazily. Give the folder a retention rule.
+Each application has a folder of its own there. Nothing here deletes it, since returned DataFrames
+read from it lazily; it can be expired once the application has ended.
 """
 
 import tempfile
@@ -28,7 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/cabstand-{purpose}-{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/cabstand-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cabstand.functions.csv_text import parse_id
 from cabstand.schema import ZONE_COLUMNS
 from cabstand.sources.results import lossless_csv_reader, result_path, save_result
 
@@ -19,7 +18,7 @@ def read_zones(spark: SparkSession, path: str, exported: bool = False) -> DataFr
     """
     reader = lossless_csv_reader(spark) if exported else _delivered_reader(spark)
     zones = reader.schema(_AS_TEXT).load(path)
-    return zones.withColumn("locationid", parse_id(F.col("locationid")))
+    return zones.withColumn("locationid", F.col("locationid").try_cast("bigint"))
 
 
 def read_zones_inferred(spark: SparkSession, path: str, exported: bool = False) -> DataFrame:

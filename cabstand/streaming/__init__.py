@@ -1,5 +1,5 @@
 """Jobs that keep stored results current as trip files and feed messages arrive.
 
 Trips come months late, and none may be dropped, so no job has a watermark. Instead, state is kept
-small by aggregating over the calendar, or on disk where every message must be remembered.
+small by aggregating over the calendar, or in Parquet where every message must be remembered.
 """

@@ -1,7 +1,10 @@
 """Jobs on the live feed, whose messages can come late, twice and out of order."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cabstand.functions.numbers import floor_div
 from cabstand.functions.times import HOUR, SECOND, epoch_micros, hour_start, micros_between
@@ -9,21 +12,12 @@ from cabstand.operators.ranking import latest_per_key
 from cabstand.plans.quality.duplicates import identifiable
 from cabstand.schema import DROPOFF, RIDE, TRIP_COLUMNS
 from cabstand.sources.results import result_path
-from cabstand.sources.stored_table import Change
-from cabstand.sources.workspace import checkpoint
-from cabstand.streaming.runner import (
-    STATE_ON_DISK,
-    StreamJob,
-    append_job,
-    each_batch_once,
-    result_table,
-)
+from cabstand.sources.stored_table import Change, StoredTable
+from cabstand.sources.workspace import materialize
+from cabstand.streaming.runner import StreamJob, each_batch_once, result_table
 
 _DELAY_COUNTS = ("n_early", "n_on_time", "n_late")
 
-# The charges of one ride and amount are spread over this many join keys.
-_CHARGE_SALTS = 8
-
 
 def current_rides(messages: DataFrame, output_dir: str) -> StreamJob:
     """Keep each ride's latest message, and report the rides that it doesn't withdraw.
@@ -51,66 +45,105 @@ def hourly_delays(messages: DataFrame, output_dir: str, late_seconds: int = 7200
 
     The late ones are also written, once each, below ``output_dir/late_messages``.
     """
-    fresh = messages.where(f"NOT withdrawn AND {DROPOFF} IS NOT NULL").dropDuplicates(["message_id"])
-    schema = ", ".join(["hour_start timestamp_ntz", *(f"{name} bigint" for name in _DELAY_COUNTS)])
-    table = result_table(fresh, output_dir, ["hour_start"], schema)
+    timed = messages.where(f"NOT withdrawn AND {DROPOFF} IS NOT NULL")
     delay, limit = micros_between(DROPOFF, "sent_at"), late_seconds * SECOND
 
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(hour_start(DROPOFF).alias("hour_start")).agg(
+            F.count_if(delay < 0).alias("n_early"),
+            F.count_if(delay.between(0, limit)).alias("n_on_time"),
+            F.count_if(delay > limit).alias("n_late"),
+        )
+
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _DELAY_COUNTS))
 
-    def tally(batch: DataFrame, change: Change) -> None:
-        batch = checkpoint(batch)
+    table = result_table(count(timed), output_dir, ["hour_start"])
+
+    def tally(new: DataFrame, _: DataFrame, change: Change) -> None:
         # A repeated batch replaces its own folder.
         folder = f"{result_path(output_dir, 'late_messages')}/batch={change.number}"
-        batch.where(delay > limit).write.mode("overwrite").parquet(folder)
-        counts = batch.groupBy(hour_start(DROPOFF).alias("hour_start")).agg(
-            F.count_if(delay < 0).alias("n_early"),
-            F.count_if(delay.between(0, limit)).alias("n_on_time"),
-            F.count_if(delay > limit).alias("n_late"),
-        )
-        table.merge(counts, add_up, change)
+        new.where(delay > limit).write.mode("overwrite").parquet(folder)
+        table.merge(count(new), add_up, change)
 
-    writer = each_batch_once(fresh, table, tally)
-    return StreamJob(messages.sparkSession, writer, output_dir, table.read, STATE_ON_DISK)
+    writer = _each_message_once(timed, output_dir, ["message_id"], tally)
+    return StreamJob(messages.sparkSession, writer, output_dir, table.read)
 
 
 def matched_voids(messages: DataFrame, output_dir: str, max_hours: int = 24) -> StreamJob:
     """Append each pair of a charge and its reversal that were sent within ``max_hours``.
 
-    The join key has the stretch of time in which the charge was sent, and a salt. Reversals, which
-    are rare, are offered under every key that can match, so a much-repeated ride spreads over
-    several tasks and is only compared with messages from about the same time.
+    A pair is found in the batch that brings the later of its two messages.
     """
     reach = max_hours * HOUR
-    billed = (
-        identifiable(messages.where("NOT withdrawn"))
-        .select("message_id", *RIDE, "total_amount", epoch_micros("sent_at").alias("sent"))
-        .withColumn("stretch", floor_div(F.col("sent"), reach))
+    billed = identifiable(messages.where("NOT withdrawn")).select(
+        "message_id", *RIDE, "total_amount", epoch_micros("sent_at").alias("sent")
     )
+    table = result_table(_pairs(billed, billed, reach), output_dir)
 
-    def side(condition: str) -> DataFrame:
-        return billed.where(condition).dropDuplicates(["message_id"])
+    def match(new: DataFrame, earlier: DataFrame, change: Change) -> None:
+        with_new_charge = _pairs(new, new.unionByName(earlier), reach)
+        table.append(with_new_charge.union(_pairs(earlier, new, reach)), change)
 
-    charges = side("total_amount > 0").selectExpr(
+    writer = _each_message_once(billed, output_dir, billed.columns, match)
+    return StreamJob(messages.sparkSession, writer, output_dir, table.read)
+
+
+def _pairs(with_charges: DataFrame, with_reversals: DataFrame, reach: int) -> DataFrame:
+    """Join charges and reversals on ride, amount and the stretch of time in which they were sent.
+
+    A reversal is offered in both stretches that it reaches into. This is a batch join, so adaptive
+    execution splits a much-repeated ride on whichever side it is large.
+    """
+    sent, length = F.col("sent"), 2 * reach
+    charges = with_charges.where("total_amount > 0").select(
         *RIDE,
-        "total_amount AS amount",
-        "stretch",
-        f"pmod(hash(message_id), {_CHARGE_SALTS}) AS salt",
-        "message_id AS charge_message_id",
-        "sent AS charge_sent",
+        F.col("total_amount").alias("amount"),
+        floor_div(sent, length).alias("stretch"),
+        F.col("message_id").alias("charge_message_id"),
+        sent.alias("charge_sent"),
     )
-    reversals = side("total_amount < 0").selectExpr(
+    reached = F.array(floor_div(sent - reach, length), floor_div(sent + reach, length))
+    reversals = with_reversals.where("total_amount < 0").select(
         *RIDE,
-        "-total_amount AS amount",
-        "explode(sequence(stretch - 1, stretch + 1)) AS stretch",
-        f"explode(sequence(0, {_CHARGE_SALTS - 1})) AS salt",
-        "message_id AS reversal_message_id",
-        "sent AS reversal_sent",
+        (-F.col("total_amount")).alias("amount"),
+        F.explode(reached).alias("stretch"),
+        F.col("message_id").alias("reversal_message_id"),
+        sent.alias("reversal_sent"),
     )
-    pairs = (
-        charges.join(reversals, [*RIDE, "amount", "stretch", "salt"])
+    return (
+        charges.join(reversals, [*RIDE, "amount", "stretch"])
         .where(f"abs(charge_sent - reversal_sent) <= {reach}")
         .select("charge_message_id", "reversal_message_id", DROPOFF, "amount")
     )
-    return append_job(pairs, output_dir, STATE_ON_DISK)
+
+
+def _each_message_once(
+    messages: DataFrame,
+    output_dir: str,
+    remembered: Sequence[str],
+    apply: Callable[[DataFrame, DataFrame, Change], None],
+) -> DataStreamWriter:
+    """A writer that calls ``apply`` with a batch's unseen messages, earlier ones and its change.
+
+    Messages must have a drop-off time. The ``remembered`` columns of all of them are logged in
+    ``output_dir/seen_messages``, and a batch reads back only its own drop-off days. A state store
+    would have to hold them for ever, and would send every copy of a message through one task.
+    """
+    dated = messages.withColumn("day", F.to_date(DROPOFF))
+    log = StoredTable(
+        messages.sparkSession,
+        result_path(output_dir, "seen_messages"),
+        dated.select("day", *remembered).schema,
+        ["day", "message_id"],
+    )
+
+    def handle(batch: DataFrame, change: Change) -> None:
+        days = [row.day for row in batch.select("day").distinct().collect()]
+        earlier = log.read().where(F.col("day").isin(days))
+        new = materialize(batch.dropDuplicates(["message_id"]).join(earlier, "message_id", "anti"))
+        apply(new.drop("day"), earlier.drop("day"), change)
+        # Logged last, so that a batch that stops halfway finds the same messages unseen again.
+        log.append(new, change)
+
+    return each_batch_once(dated, log, handle)

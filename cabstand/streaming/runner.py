@@ -1,8 +1,7 @@
 """Reading files as a stream, and running a stream into a stored result."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,30 +11,21 @@ from cabstand.sources.filesystem import Folder
 from cabstand.sources.results import result_path
 from cabstand.sources.stored_table import Change, StoredTable
 
-# For aggregates with a few hundred keys at most, where the cluster's thousands of shuffle
-# partitions would each keep and commit an empty state store.
-FEW_KEYS = {"spark.sql.shuffle.partitions": "4"}
+# Enough to keep a large cluster busy, yet a long backlog is still saved in stages.
+FILES_PER_BATCH = 10_000
 
-# For state that grows with the input and so must not live on the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def read_file_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land in a folder, or one single file, under a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     parent, _, name = path.rstrip("/").rpartition("/")
     if Folder(spark, parent or ".").has_file(name):
         # The file source takes folders and patterns only.
         path = f"{parent or '.'}/{{{name}}}"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
@@ -51,15 +41,22 @@ class StreamJob:
     writer: DataStreamWriter
     output_dir: str
     result: Callable[[], DataFrame]
-    settings: Mapping[str, str] = field(default_factory=dict)
+    state_partitions: int | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for input every ``interval``; without one, stop after what has arrived by now."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         location = result_path(self.output_dir, "checkpoint")
+        writer = self.writer.trigger(**trigger).option("checkpointLocation", location)
+        if self.state_partitions is None:
+            return writer.start()
         # A query takes a copy of the session's settings as it starts.
-        with _overridden(self.spark, self.settings):
-            return self.writer.trigger(**trigger).option("checkpointLocation", location).start()
+        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+        self.spark.conf.set(_PARTITIONS_SETTING, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual)
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the stored result."""
@@ -67,26 +64,20 @@ class StreamJob:
         return self.result()
 
 
-def append_job(
-    stream: DataFrame, output_dir: str, settings: Mapping[str, str] | None = None
-) -> StreamJob:
+def append_job(stream: DataFrame, output_dir: str) -> StreamJob:
     """Append a stream's rows exactly once to the Parquet folder ``output_dir/result``."""
     spark, path = stream.sparkSession, result_path(output_dir, "result")
     writer = stream.writeStream.format("parquet").option("path", path)
     reader = spark.read.schema(stream.schema)
-    return StreamJob(spark, writer, output_dir, lambda: reader.parquet(path), settings or {})
+    return StreamJob(spark, writer, output_dir, lambda: reader.parquet(path))
 
 
 def result_table(
-    stream: DataFrame,
-    output_dir: str,
-    keys: Sequence[str] = (),
-    schema: StructType | str | None = None,
-    partitioned: bool = False,
+    like: DataFrame, output_dir: str, keys: Sequence[str] = (), partitioned: bool = False
 ) -> StoredTable:
-    """The table in ``output_dir/result``, by default with the stream's own columns."""
+    """The table in ``output_dir/result``, with the columns of ``like``."""
     path = result_path(output_dir, "result")
-    return StoredTable(stream.sparkSession, path, schema or stream.schema, keys, partitioned)
+    return StoredTable(like.sparkSession, path, like.schema, keys, partitioned)
 
 
 def each_batch_once(
@@ -109,18 +100,3 @@ def each_batch_once(
             apply(batch, change)
 
     return stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -15,7 +15,8 @@ from cabstand.period import DEFAULT_PERIOD, Period
 from cabstand.plans.reports import core
 from cabstand.schema import DROPOFF, TRIP_COLUMNS
 from cabstand.sources.stored_table import Change
-from cabstand.streaming.runner import FEW_KEYS, StreamJob, append_job, each_batch_once, result_table
+from cabstand.sources.workspace import checkpoint
+from cabstand.streaming.runner import StreamJob, append_job, each_batch_once, result_table
 
 
 def clean_ingest(
@@ -67,7 +68,7 @@ def max_toll_trips(trips: DataFrame, output_dir: str, period: Period = DEFAULT_P
     table = result_table(tolled, output_dir, ["dropoff_month"], partitioned=True)
 
     def challenge(batch: DataFrame, change: Change) -> None:
-        table.merge(core.highest_tolls(batch), core.highest_tolls, change)
+        table.merge(checkpoint(core.highest_tolls(batch)), core.highest_tolls, change)
 
     writer = each_batch_once(tolled, table, challenge)
     return StreamJob(trips.sparkSession, writer, output_dir, table.read)
@@ -157,4 +158,5 @@ def _snapshots(
         table.replace(finish(batch), change)
 
     writer = each_batch_once(aggregate, table, store, "complete")
-    return StreamJob(aggregate.sparkSession, writer, output_dir, table.read, FEW_KEYS)
+    # Each of a cluster's thousands of shuffle partitions would keep an empty state store.
+    return StreamJob(aggregate.sparkSession, writer, output_dir, table.read, state_partitions=4)
