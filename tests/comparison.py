@@ -1,5 +1,7 @@
 """Comparing results with each other and with DuckDB, in any row order."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -28,6 +30,12 @@ def expected_rows(name: str, data_dir: str) -> pa.Table:
     return run_sql(sql_definition(name), data_dir)
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:
@@ -48,7 +56,8 @@ def assert_same_rows(
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
