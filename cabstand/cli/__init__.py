@@ -20,7 +20,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = args.run(build_session(args.master), args)
         if args.show:
             result.show(args.show, truncate=False)
-    except (AnalysisException, ReportError, ValueError) as error:
+    except (AnalysisException, FileExistsError, ReportError, ValueError) as error:
         print(f"cabstand: {error}", file=sys.stderr)
         return 1
     return 0

@@ -8,13 +8,14 @@ from cabstand.catalog import all_queries
 from cabstand.cli import options
 from cabstand.plans.loading import trip_batches
 from cabstand.plans.loading.daily_summary import DailySummary
-from cabstand.plans.loading.reissues import DELIVERY, TripArchive
+from cabstand.plans.loading.reissues import TripArchive
 from cabstand.plans.loading.zone_editions import ZoneLookup
 from cabstand.plans.profiling.overview import run_profile
 from cabstand.plans.reports.jobs import REPORTS, publish_reports, run_report
-from cabstand.schema import FEED_SCHEMA, ISSUE_SCHEMA, TRIP_SCHEMA
+from cabstand.schema import DELIVERY, FEED_SCHEMA, ISSUE_SCHEMA, TRIP_SCHEMA
 from cabstand.sources.inputs import InputFiles
 from cabstand.sources.results import save_result
+from cabstand.sources.stored_table import StoredTable
 from cabstand.sources.text_files import read_editions, read_lines
 from cabstand.sources.trip_files import read_trips, with_file_month
 from cabstand.sources.zone_files import read_zones
@@ -123,6 +124,11 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return save_result(result, args.output, args.name, args.format) if args.output else result
 
 
+def show_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Print a table that a streaming or updating job keeps."""
+    return StoredTable.read_from(spark, args.table)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cabstand", description="Taxi trip analytics on Apache Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -151,6 +157,7 @@ def build_parser() -> ArgumentParser:
     add(update_zones, ("editions", "output"), "zones")
     streaming = ("zones", "files-per-batch", "every", *options.PERIOD)
     add(stream, ("input", "output"), *streaming).add_argument("name", choices=_STREAMS)
+    add(show_table, ("table",))
 
     queries = all_queries()
     named = add(query, ("data",), "output", "format")

@@ -1,6 +1,7 @@
 """The options that subcommands choose from, and the settings that follow from them."""
 
 from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from cabstand.functions.times import midnight, to_stored
@@ -15,7 +16,7 @@ def _path(help_text: str) -> dict:
     return {"metavar": "PATH", "help": help_text}
 
 
-def _value(default: object, help_text: str, parse=None) -> dict:
+def _value(default: object, help_text: str, parse: Callable[[str], object] | None = None) -> dict:
     help_text = f"{help_text} (default: {default})"
     return {"default": default, "type": parse or type(default), "help": help_text}
 
@@ -26,6 +27,7 @@ _OPTIONS = {
     "input": _path("folder in which the files land"),
     "editions": _path("folder of lookup editions, each a CSV file with its date in its path"),
     "reissues": _path("Parquet trip files with file_month and issue_no"),
+    "table": _path("folder of a stored table"),
     "data": _path("folder with one <table>.parquet per table"),
     "output": _path("folder in which each result gets a folder of its own"),
     "format": {"choices": FORMATS, **_value("parquet", "format of saved results")},
@@ -53,7 +55,7 @@ PERIOD = ("start", "end", "tz")
 REPORT = ("zone", "month", "window-days", "window-anchor", "local-tz", "top-hours", "top-days")
 
 
-def add_options(parser: ArgumentParser, required: tuple[str, ...], optional: tuple[str, ...]) -> None:
+def add_options(parser: ArgumentParser, required: Sequence[str], optional: Sequence[str]) -> None:
     for name in (*required, *optional, "master", "show"):
         parser.add_argument(f"--{name}", required=name in required, **_OPTIONS[name])
 

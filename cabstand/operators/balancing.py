@@ -12,25 +12,23 @@ def balance(cells: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Add ``fitted``: each cell's ``seed`` times a factor for its ``row`` and one for its ``col``.
 
     The factors make ``fitted`` add up to the same as ``target`` in every row and column, within
-    the relative ``tolerance``. Seeds and those sums must be positive.
+    the relative ``tolerance``. Seeds and those sums must be positive. Only the logarithms of the
+    factors are iterated; the cells are written once and never shuffled while those are small.
     """
-    cells = materialize(cells)
-    lines = cells.selectExpr("stack(2, 0, row, 1, col)").distinct()
-    n_bytes = measure_bytes(lines)
-
-    def scaled(axis: str, log_factors: DataFrame, table: DataFrame = cells) -> DataFrame:
-        return table.join(broadcast_within_limit(log_factors, n_bytes), F.expr(f"{axis} = key"))
-
-    def fit(axis: str, weighted: DataFrame) -> DataFrame:
-        log_factor = F.expr("ln(try_divide(sum(target), sum(seed * exp(value)))) AS value")
-        return weighted.groupBy(F.col(axis).alias("key")).agg(log_factor)
-
-    def sweep(rows: DataFrame) -> DataFrame:
-        return fit("row", scaled("col", fit("col", scaled("row", rows))))
-
-    rows = find_fixed_point(sweep, fit("row", cells.withColumn("value", F.lit(0.0))), tolerance)
-    cols = fit("col", scaled("row", rows))
-    half_done = scaled("row", rows).selectExpr(*cells.columns, "value AS row_value")
-    return scaled("col", cols, half_done).selectExpr(
-        *cells.columns, "seed * exp(row_value + value) AS fitted"
-    )
+    seeds = materialize(cells).withColumn("fitted", F.col("seed"))
+    n_bytes = measure_bytes(seeds.selectExpr("stack(2, 0, row, 1, col)").distinct())
+
+    def factors_for(axis: str, table: DataFrame) -> DataFrame:
+        needed = F.expr("ln(try_divide(sum(target), sum(fitted))) AS value")
+        return table.groupBy(F.col(axis).alias("key")).agg(needed)
+
+    def scale(table: DataFrame, axis: str, factors: DataFrame) -> DataFrame:
+        joined = table.join(broadcast_within_limit(factors, n_bytes), F.expr(f"{axis} = key"))
+        return joined.withColumn("fitted", F.expr("fitted * exp(value)")).drop("key", "value")
+
+    def sweep(row_factors: DataFrame) -> DataFrame:
+        col_factors = factors_for("col", scale(seeds, "row", row_factors))
+        return factors_for("row", scale(seeds, "col", col_factors))
+
+    by_row = scale(seeds, "row", find_fixed_point(sweep, factors_for("row", seeds), tolerance))
+    return scale(by_row, "col", factors_for("col", by_row))

@@ -37,9 +37,11 @@ def bootstrap_means(
         )
     )
 
-    # Among n draws from n values a given one comes up about equally often for any large n.
+    # Among n draws from n values a given one comes up about equally often for any large n. A draw
+    # that lands beyond the single values stands for one from the bulk.
     slots = f"int(least(n_values, {n_draws}))"
-    hits = f"transform(sequence(1, {slots}), i -> get(singles, int(pmod(xxhash64(seed, i), {slots}))))"
+    draw = f"get(singles, int(pmod(xxhash64(seed, i), {slots})))"
+    hits = f"transform(sequence(1, {slots}), i -> {draw})"
     return (
         groups.withColumn("replicate", F.expr(f"explode(sequence(1, {n_replicates}))"))
         .withColumn("seed", F.xxhash64(*by, "replicate"))

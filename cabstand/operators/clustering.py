@@ -57,7 +57,7 @@ def _distances(centres: Centres) -> Column:
 
 
 def _add_centres(points: DataFrame, centres: Centres, k: int) -> Centres:
-    """Draw further centres, each with a chance in proportion to its squared distance (k-means++)."""
+    """Draw further centres from the points, weighted by squared distance (k-means++)."""
     while len(centres) < k:
         gap = F.array_min(_distances(centres)) if centres else F.lit(1.0)
         # Of exponential waiting times at these rates, the shortest falls to each at that chance.

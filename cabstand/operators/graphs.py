@@ -49,11 +49,12 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     n_tasks = links.sparkSession.sparkContext.defaultParallelism
     reach = 1
     while not (longest := paths.where(F.col("n_links") == reach)).isEmpty():
-        # The join yields far more rows than it reads, so its input's size is no guide to the tasks.
-        heads = longest.selectExpr("src", "dst AS via", "weight AS head").repartition(n_tasks, "src")
+        heads = longest.selectExpr("src", "dst AS via", "weight AS head")
         tails = paths.withColumnRenamed("src", "via")
+        # The join yields far more rows than it reads, so its input's size is no guide to the tasks.
         extended = (
-            heads.join(broadcast_within_limit(tails, measure_bytes(tails)), "via")
+            heads.repartition(n_tasks, "src")
+            .join(broadcast_within_limit(tails, measure_bytes(tails)), "via")
             .where("src != dst")
             .selectExpr("src", "dst", "head + weight", f"{reach} + n_links")
         )
@@ -64,6 +65,7 @@ def shortest_paths(links: DataFrame) -> DataFrame:
             paths.union(extended)
             .groupBy("src", "dst")
             .agg(F.expr(f"min(weight * {base}L + n_links) AS best"))
-            .selectExpr("src", "dst", f"best div {base} AS weight", f"int(best % {base}) AS n_links")
+            .selectExpr("src", "dst", f"best div {base}", f"int(best % {base})")
+            .toDF(*paths.columns)
         )
     return paths

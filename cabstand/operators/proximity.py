@@ -45,7 +45,7 @@ def chain_clusters(points: DataFrame, by: Sequence[str], radius: int) -> DataFra
 def _without_lone_points(points: DataFrame, by: Sequence[str], radius: int) -> DataFrame:
     """Drop the single rows that provably have no neighbour in ``x``."""
     width = _STRIP_WIDTH * radius
-    in_order = Window.partitionBy(*by, "strip").orderBy("x")
+    in_order = Window.partitionBy(*by, "strip").orderBy("x", "y")
     # A strip's borders stand in for the unseen neighbours beyond them.
     before = F.coalesce(F.lag("x").over(in_order), F.col("strip") * width)
     after = F.coalesce(F.lead("x").over(in_order), (F.col("strip") + 1) * width)
@@ -81,9 +81,7 @@ def _cell_links(points: DataFrame, by: Sequence[str], radius: int) -> DataFrame:
         ("nw", "se"): "bool_or(corner = 'se' AND sees_nw)",
         ("sw", "nw"): f"{_of_corner('min(y)', 'nw')} - {_of_corner('max(y)', 'sw')} <= {radius}",
     }
-    links = [
-        F.expr(f"if({test}, {_node_pair(a, b)}, NULL)") for (a, b), test in tests.items()
-    ]
+    links = [F.expr(f"if({test}, {_node_pair(a, b)}, NULL)") for (a, b), test in tests.items()]
     found = reach.groupBy(*block).agg(F.array_compact(F.array(*links)).alias("links"))
     return found.select(F.inline("links"))
 

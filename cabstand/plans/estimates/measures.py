@@ -47,7 +47,7 @@ def weighted_sample(
 def tip_ranking_chances(
     trips: DataFrame, k: int = TOP_DAYS, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """The ``chance`` that a weekday is among its month's ``k`` best-tipped when trips are redrawn."""
+    """Each weekday's ``chance`` to be among its month's ``k`` best-tipped on redrawn trips."""
     days = ["dropoff_month", "dropoff_day"]
     rates = (
         clean(trips, period)

@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.operators.joins import broadcast_if_small, join_null_safe
-from cabstand.schema import ISSUE_SCHEMA
+from cabstand.schema import DELIVERY, ISSUE_SCHEMA
 from cabstand.sources.results import result_path
 from cabstand.sources.stored_table import Change, StoredTable
 
-# One vendor's part of one monthly file. A null vendor is a vendor like any other.
-DELIVERY = ("file_month", "vendorid")
-
 
 class TripArchive:
     """The table in ``output_dir/trip_archive``. ``issue_no`` is null for uncorrected rows."""

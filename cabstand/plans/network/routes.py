@@ -18,8 +18,7 @@ from cabstand.sources.workspace import materialize
 
 _LINK = ("src", "dst")
 
-# The balanced table is laid out in this many strips of origins, one join key each.
-_STRIPS = 64
+_CELLS_PER_TASK = 4_000_000
 
 
 def route_links(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -72,14 +71,14 @@ def circulation_areas(
         f"weight * {min_share.denominator} >= leaving * {min_share.numerator}"
     )
     members = materialize(strong_components(major))
-    areas = members.groupBy("component").agg(F.min("node").alias("name"), F.count("*").alias("size"))
+    areas = members.groupBy("component").agg(F.min("node").alias("name"), F.count("*").alias("n"))
     return (
         nodes_of(links)
         .join(members.join(areas, "component"), "node", "left")
         .selectExpr(
             "node AS locationid",
             "coalesce(name, node) AS component_id",
-            "coalesce(size, 1) AS component_size",
+            "coalesce(n, 1) AS component_size",
         )
     )
 
@@ -105,15 +104,8 @@ def expected_flows(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFra
         .agg(F.count_if(~last_month.covers()), F.count_if(last_month.covers()))
         .toDF("row", "col", "prior", "target")
     )
-    active = routes.where("target > 0")
-    origins = active.select("row").distinct().withColumn("strip", F.pmod(F.hash("row"), _STRIPS))
-    destinations = (
-        active.select("col")
-        .distinct()
-        .withColumn("strip", F.expr(f"explode(sequence(0, {_STRIPS - 1}))"))
-    )
     cells = (
-        origins.join(destinations, "strip")
+        _full_table(routes.where("target > 0"))
         .join(routes, ["row", "col"], "left")
         .fillna(0, ["prior", "target"])
         .selectExpr("row", "col", "target", "prior + 1 AS seed")
@@ -123,3 +115,15 @@ def expected_flows(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFra
         .selectExpr("row", "col", "seed - 1", "target", "fitted")
         .toDF(*ROUTE, "prior_trips", "actual_trips", "expected_trips")
     )
+
+
+def _full_table(routes: DataFrame) -> DataFrame:
+    """A cell for each ``row`` and ``col`` that occurs, laid out in strips of one task's worth."""
+    rows, cols = (routes.select(axis).distinct() for axis in ("row", "col"))
+    n_rows, n_cols = routes.agg(F.count_distinct("row"), F.count_distinct("col")).first()
+    n_strips = 1 + n_rows * n_cols // _CELLS_PER_TASK
+    return (
+        rows.withColumn("strip", F.pmod(F.hash("row"), n_strips))
+        .repartitionById(n_strips, "strip")
+        .join(cols.withColumn("strip", F.expr(f"explode(sequence(0, {n_strips - 1}))")), "strip")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cabstand.operators.cleaning import is_clean
 from cabstand.operators.windows import WindowGrid, aggregate_by_window
 from cabstand.period import DEFAULT_PERIOD, Period
-from cabstand.schema import DROPOFF, MEASURES
+from cabstand.schema import DELIVERY, DROPOFF, MEASURES
 
 
 def cleaning_yield(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -20,7 +20,7 @@ def yield_by_delivery(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> Data
     any_null = F.expr(" OR ".join(f"{name} IS NULL" for name in MEASURES))
     kept = is_clean(period)
     return (
-        trips.groupBy("file_month", "vendorid")
+        trips.groupBy(*DELIVERY)
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(~in_period).alias("n_out_of_period"),

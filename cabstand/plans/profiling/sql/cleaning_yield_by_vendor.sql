@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT file_month, vendorid,
-        [tip_amount, tolls_amount, trip_distance, total_amount, passenger_count, fare_amount] AS six,
+        [tip_amount, tolls_amount, trip_distance, total_amount, passenger_count, fare_amount]
+            AS six,
         CASE
             WHEN tpep_dropoff_datetime IS NULL
                 OR tpep_dropoff_datetime::DATE NOT BETWEEN DATE '2022-01-01' AND DATE '2022-06-30'

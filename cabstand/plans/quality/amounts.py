@@ -12,7 +12,7 @@ from cabstand.operators.clipping import sigma_clip
 from cabstand.operators.cumulative import exact_quantiles, with_running_totals
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.period import DEFAULT_PERIOD, Period
-from cabstand.schema import CONTINUOUS_MEASURES, DROPOFF, ROUTE
+from cabstand.schema import CONTINUOUS_MEASURES, DELIVERY, DROPOFF, ROUTE
 
 
 def reconcile_totals(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -24,7 +24,7 @@ def reconcile_totals(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
     return (
         trips.withColumn("gap", billing_gap())
         .where(is_finite("gap"))
-        .groupBy("file_month", "vendorid")
+        .groupBy(*DELIVERY)
         .agg(
             F.count("*").alias("n_checked"),
             F.count_if(gap > tolerance).alias("n_over"),
@@ -37,7 +37,7 @@ def reconcile_totals(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
 def fare_outliers(
     trips: DataFrame, min_trips: int = 10, spreads: float = 1.5, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """The clean trips whose fare lies over ``spreads`` quartile ranges beyond a route's quartiles."""
+    """The clean fares that lie over ``spreads`` quartile ranges beyond their route's quartiles."""
     fares = (
         clean(trips, period)
         .where(has_route() & is_finite("fare_amount"))

@@ -1,18 +1,19 @@
 """Raw records that describe the same ride: copies, drifting copies and reversals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import is_finite
 from cabstand.functions.times import SECOND, epoch_micros, from_epoch_micros
+from cabstand.operators.cleaning import is_clean
 from cabstand.operators.proximity import chain_clusters
+from cabstand.period import DEFAULT_PERIOD, Period
 from cabstand.schema import DROPOFF, PICKUP, RIDE, ROUTE, TRIP_COLUMNS
 
 
 def identifiable(trips: DataFrame) -> DataFrame:
     """The records that name their ride in full and have a finite total."""
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in RIDE))
-    return trips.where(complete & is_finite("total_amount"))
+    return trips.where(_names_its_ride() & is_finite("total_amount"))
 
 
 def deduplicate(trips: DataFrame) -> DataFrame:
@@ -39,6 +40,36 @@ def net_reversals(trips: DataFrame) -> DataFrame:
     )
 
 
+def settled_revenue(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Each month's clean trips and revenue, and what is left without copies and cancelled charges.
+
+    Copies count once, among reversals too, and each reversal then cancels one clean charge of its
+    ride and amount. Trips with a non-finite total are left out.
+    """
+    records = (
+        trips.where(period.covers() & is_finite("total_amount"))
+        .where(is_clean(period) | (_names_its_ride() & (F.col("total_amount") < 0)))
+        .groupBy(*TRIP_COLUMNS)
+        .agg(F.count("*").alias("n_copies"))
+    )
+    rides = records.groupBy(*RIDE, F.abs("total_amount").alias("amount")).agg(
+        F.expr("sum(n_copies) FILTER (WHERE total_amount >= 0) AS n_reported"),
+        F.expr("count_if(total_amount >= 0) AS n_distinct"),
+        F.expr("greatest(0, sum(if(total_amount >= 0, 1, -1))) AS n_standing"),
+    )
+    return (
+        rides.where("n_distinct > 0")
+        .groupBy(period.dropoff("month"))
+        .agg(
+            F.expr("sum(n_reported) AS n_trips"),
+            F.expr("sum(n_reported - n_distinct) AS n_copies"),
+            F.expr("sum(n_distinct - n_standing) AS n_cancelled"),
+            F.expr("sum(n_reported * amount) AS reported_revenue"),
+            F.expr("sum(n_standing * amount) AS settled_revenue"),
+        )
+    )
+
+
 def near_duplicate_groups(trips: DataFrame, max_drift_seconds: int = 10) -> DataFrame:
     """The groups of records that differ only by a chain of small shifts in both their times.
 
@@ -60,3 +91,7 @@ def near_duplicate_groups(trips: DataFrame, max_drift_seconds: int = 10) -> Data
         .where("n_rows > 1")
         .drop("cluster")
     )
+
+
+def _names_its_ride() -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in RIDE))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.plans.quality import amounts, anomalies, duplicates
-from cabstand.sources.tables import read_table
+from cabstand.plans.quality import amounts, anomalies, duplicates, vendors
+from cabstand.sources.tables import read_table, read_tables
 
 
 def deduplicated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +44,18 @@ def monthly_measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How implausible each clean trip is, and in which respect most."""
     return anomalies.anomaly_scores(read_table(spark, data_dir, "trips"))
+
+
+def settled_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much copies and cancelled charges inflate each month's clean trips and revenue."""
+    return duplicates.settled_revenue(read_table(spark, data_dir, "trips"))
+
+
+def reissue_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that each reissued month keeps, removes and adds, and its effect on revenue."""
+    return vendors.reissue_changes(*read_tables(spark, data_dir, "trips", "trip_reissues"))
+
+
+def feed_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the drop-off each vendor first reports a ride."""
+    return vendors.reporting_delays(read_table(spark, data_dir, "trip_feed"))

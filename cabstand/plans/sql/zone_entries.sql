@@ -13,6 +13,7 @@ WITH body AS (
     FROM body
 )
 SELECT edition, line_id, parts[1] AS id_text,
-    if(regexp_full_match(parts[1], '[0-9]{1,18}'), try_cast(parts[1] AS BIGINT), NULL) AS locationid,
+    if(regexp_full_match(parts[1], '[0-9]{1,18}'), try_cast(parts[1] AS BIGINT), NULL)
+        AS locationid,
     parts[2] AS borough, parts[3] AS zone, parts[4] AS service_zone
 FROM split

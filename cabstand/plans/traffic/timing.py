@@ -122,7 +122,7 @@ def waits_for_next_fare(
 def pooling_potential(
     trips: DataFrame, max_gap_seconds: int = 300, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Per pick-up location and month, the trips with partners on their route at about their time."""
+    """Per pick-up location and month, the trips that another on their route starts close to."""
     pickups = (
         clean(trips, period)
         .where(has_route() & F.isnotnull(PICKUP))

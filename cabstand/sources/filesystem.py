@@ -20,6 +20,9 @@ class Folder:
         self._path = self._path_type(path)
         self._filesystem = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def has(self, name: str) -> bool:
+        return self._filesystem.exists(self._child(name))
+
     def has_file(self, name: str) -> bool:
         return self._filesystem.isFile(self._child(name))
 
@@ -38,7 +41,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has_file(name) or not self._filesystem.rename(draft, self._child(name)):
+        if self.has(name) or not self._filesystem.rename(draft, self._child(name)):
             raise FileExistsError(f"Another writer has created {self._child(name)}")
 
     def _child(self, name: str):

@@ -5,8 +5,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from cabstand.sources.filesystem import Folder
+
 FORMATS = ("parquet", "csv")
 
+# Beside the results, a folder with one empty file for each that was saved from here.
+_CLAIMS = "_results"
+
 # Quotes are doubled inside quoted fields. An empty field is null, and "" is empty text.
 _CSV_DIALECT = {
     "header": "true",
@@ -36,11 +41,13 @@ def save_result(
 ) -> DataFrame:
     """Save ``df`` as ``output_dir/name``, in place of an earlier run's, and read it back.
 
-    The files of a sorted result are numbered in its order.
+    The files of a sorted result are numbered in its order. Anything else that already has this
+    path is left alone, and raises ``FileExistsError``.
     """
     if file_format not in FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}")
     path = result_path(output_dir, name)
+    _claim(Folder(df.sparkSession, output_dir), name, path)
     writer = df.write.format(file_format).partitionBy(*partition_by).mode("overwrite")
     # Whatever the session says: no partition of the earlier result may survive.
     writer = writer.option("partitionOverwriteMode", "static")
@@ -58,3 +65,13 @@ def lossless_csv_reader(spark: SparkSession) -> DataFrameReader:
     # Spark reads "" as null unless null has another spelling; this one occurs in no file.
     null_spelling = uuid.uuid4().hex
     return spark.read.format("csv").options(**_CSV_DIALECT, multiLine=True, nullValue=null_spelling)
+
+
+def _claim(output: Folder, name: str, path: str) -> None:
+    """Note that a name belongs to a result, before the first write, which may fail halfway."""
+    claim = f"{_CLAIMS}/{name}"
+    if output.has(claim):
+        return
+    if output.has(name):
+        raise FileExistsError(f"{path} is not an earlier result, so it will not be replaced")
+    output.create_text(claim, "")

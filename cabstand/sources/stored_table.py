@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.functions.names import quoted
-from cabstand.operators.joins import broadcast_if_small, join_null_safe
+from cabstand.operators.joins import broadcast_within_limit, join_null_safe, measure_bytes
 from cabstand.sources.filesystem import Folder
-from cabstand.sources.workspace import materialize
+from cabstand.sources.workspace import checkpoint, materialize
 
 # A part's name in a file's URI: the folder of one write, and a file or a key's folder within it.
 _PART_IN_URI = r".*/_data/([^/]+/[^/]+)"
@@ -40,6 +40,7 @@ class _Version:
     number: int = 0
     parts: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
+    schema: dict | None = None
 
     def includes(self, change: Change | None) -> bool:
         return change is not None and self.applied.get(change.source, -1) >= change.number
@@ -70,6 +71,14 @@ class StoredTable:
         self._versions = Folder(spark, f"{self._path}/_versions")
         self._version = _Version()
 
+    @classmethod
+    def read_from(cls, spark: SparkSession, path: str) -> DataFrame:
+        """Read any stored table, knowing nothing but its path."""
+        schema = cls(spark, path, StructType())._current().schema
+        if schema is None:
+            raise ValueError(f"There is no stored table in {path}")
+        return cls(spark, path, StructType.fromJson(schema)).read()
+
     def read(self) -> DataFrame:
         """The table as it is now; later changes don't affect the returned DataFrame."""
         return self._read(self._current().parts)
@@ -136,9 +145,16 @@ class StoredTable:
         if not version.parts:
             return set()
         stored = self._read(version.parts).select(*self._keys, "_metadata.file_path")
-        wanted = broadcast_if_small(rows.select(*self._keys).distinct())
-        files = join_null_safe(stored, wanted, self._keys, "left_semi").select("file_path")
-        return {_part_of(row.file_path) for row in files.distinct().collect()}
+        wanted, leading = checkpoint(rows.select(*self._keys).distinct()), self._keys[0]
+        # This range reaches the Parquet reader, which then skips the parts that lie outside it.
+        low, high = (wanted.agg(extreme(leading)).scalar() for extreme in (F.min, F.max))
+        matches = join_null_safe(
+            stored.where(F.col(leading).between(low, high) | F.isnull(leading)),
+            broadcast_within_limit(wanted, measure_bytes(wanted)),
+            self._keys,
+            "left_semi",
+        )
+        return {_part_of(row.file_path) for row in matches.select("file_path").distinct().collect()}
 
     def _write(self, rows: DataFrame) -> set[str]:
         folder = self._locate(uuid.uuid4().hex)
@@ -159,7 +175,7 @@ class StoredTable:
     ) -> None:
         parts = sorted(set(base.parts).difference(replaced) | self._write(rows))
         applied = {**base.applied, change.source: change.number} if change else base.applied
-        version = _Version(base.number + 1, parts, applied)
+        version = _Version(base.number + 1, parts, applied, self._schema.jsonValue())
         self._versions.create_text(_file_name(version.number), json.dumps(asdict(version)))
         self._version = version
 
@@ -167,7 +183,7 @@ class StoredTable:
         # Versions are numbered without gaps, so doubling steps find the last in few lookups.
         number, step = self._version.number, 1
         while step:
-            if self._versions.has_file(_file_name(number + step)):
+            if self._versions.has(_file_name(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2

@@ -23,8 +23,8 @@ _READABLE_AS = {
 _FEW_FILES = 8
 _FOOTERS_PER_TASK = 256
 
-# As in trips_2022-03.parquet, 2022-03/part-0.parquet or file_month=2022-03-01/part-0.parquet.
-_MONTH_IN_PATH = r".*[/_=]([0-9]{4}-[0-9]{2})(?:-[0-9]{2})?[/_.]"
+# As in file_month=2022-03-01/part-0.parquet, or else trips_2022-03.parquet or 2022-03/a.parquet.
+_MONTH_PATTERNS = (r"/file_month=([^/]+)/", r".*[/_=]([0-9]{4}-[0-9]{2})(?:-[0-9]{2})?[/_.]")
 
 
 class TripFileError(ValueError):
@@ -54,8 +54,9 @@ def write_monthly_files(trips: DataFrame, path: str) -> None:
 
 
 def file_month_from_path(column: str) -> Column:
-    """The first day of the last ``yyyy-mm`` in a file's path; null if it has none."""
-    return F.regexp_extract(column, _MONTH_IN_PATH, 1).try_cast("date")
+    """The month that a file's path shows, as its first day; null if it shows none."""
+    found = [F.regexp_extract(column, pattern, 1) for pattern in _MONTH_PATTERNS]
+    return F.coalesce(*(text.try_cast("date") for text in found))
 
 
 def with_file_month(trips: DataFrame) -> DataFrame:

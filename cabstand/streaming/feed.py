@@ -43,7 +43,7 @@ def current_rides(messages: DataFrame, output_dir: str) -> StreamJob:
 def hourly_delays(messages: DataFrame, output_dir: str, late_seconds: int = 7200) -> StreamJob:
     """Count the distinct messages per drop-off hour as sent early, on time or late.
 
-    The late ones are also written, once each, below ``output_dir/late_messages``.
+    The late ones are also appended, once each, to the table ``output_dir/late_messages``.
     """
     timed = messages.where(f"NOT withdrawn AND {DROPOFF} IS NOT NULL")
     delay, limit = micros_between(DROPOFF, "sent_at"), late_seconds * SECOND
@@ -59,11 +59,10 @@ def hourly_delays(messages: DataFrame, output_dir: str, late_seconds: int = 7200
         return rows.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _DELAY_COUNTS))
 
     table = result_table(count(timed), output_dir, ["hour_start"])
+    late = StoredTable(timed.sparkSession, result_path(output_dir, "late_messages"), timed.schema)
 
     def tally(new: DataFrame, _: DataFrame, change: Change) -> None:
-        # A repeated batch replaces its own folder.
-        folder = f"{result_path(output_dir, 'late_messages')}/batch={change.number}"
-        new.where(delay > limit).write.mode("overwrite").parquet(folder)
+        late.append(new.where(delay > limit), change)
         table.merge(count(new), add_up, change)
 
     writer = _each_message_once(timed, output_dir, ["message_id"], tally)

@@ -48,6 +48,7 @@ _BORDERS = [
 _STRAY_TIMES = [at("1500-02-28 10:00"), at("1969-12-31 23:59:59.5"), at("2999-01-01")]
 _SECONDS = [0, -30, 0.5, 59.999999, 60, 300, 301, 10_800, 10_800.5, 21_600, 21_601, 10**9]
 
+# These lookup files are made up for the tests, and corrupted on purpose.
 _ZONE_EDITIONS = {
     "2022-02-15": [
         None,
@@ -170,6 +171,7 @@ def _feed(rng: random.Random) -> list[dict]:
 
 def _trip_lines(rng: random.Random) -> list[dict]:
     good = "1,2022-03-13 02:30:00,2022-03-13 02:45:00,1.0,2.5,1,N,1,2,1,10,0,0.5,2,0,0.3,12.8,,0"
+    # Made-up field values, most of them corrupted on purpose.
     fields = [
         *("", " 1", "+1", "-0", "1.", ".5", "1e3", "nAn", "-nan", "inf", "1.5", '"1"', "١"),
         *("9" * 18, "9" * 19, "0." + "3" * 40, "1\n", "2022-02-30 10:00:00", "2024-02-29 23:59:59"),

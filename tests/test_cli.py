@@ -74,20 +74,23 @@ def test_profile_also_saves_the_column_types(spark, run, folder):
 
 
 def test_scan_and_clean(spark, run, folder):
-    assert [row[:2] for row in run("scan --trips @trips")] == [["2022-03-01", "3"], ["2022-04-01", "1"]]
+    months = run("scan --trips @trips")
+    assert [row[:2] for row in months] == [["2022-03-01", "3"], ["2022-04-01", "1"]]
     assert len(run("clean --trips @trips --output @out")) == 3
     rejected = spark.read.parquet(f"{folder}/out/rejected_trips")
     assert values(rejected, "file_month", "reasons") == [(date(2022, 3, 1), "fare_amount_negative")]
 
 
 def test_csv_in_and_out(run):
-    assert sorted(run("import-csv --input @csv --output @out")) == [["field_count", "1"], ["ok", "1"]]
+    statuses = run("import-csv --input @csv --output @out")
+    assert sorted(statuses) == [["field_count", "1"], ["ok", "1"]]
     assert len(run("export-csv --trips @trips --zones @zones.csv --output @out")) == 3
 
 
 def test_updates_of_stored_tables(run):
+    march = "--trips @trips/trips_2022-03.parquet --file-id march"
     for _ in range(2):
-        summary = run("update-summary --trips @trips/trips_2022-03.parquet --file-id a --output @out")
+        summary = run(f"update-summary {march} --output @out")
         assert [row[:3] for row in summary] == [["2022-03-15", "2", "2"]]
     assert run("update-archive --trips @trips --reissues @reissue.parquet --output @out") == [
         ["2022-03-01", "1", "4", "1"],
@@ -95,6 +98,7 @@ def test_updates_of_stored_tables(run):
     ]
     lookup = run("update-zones --zones @zones.csv --editions @editions --output @out")
     assert lookup[0] == ["1", "N", "Quay", "Core", "2022-04-01"]
+    assert sorted(run("show-table --table @out/zone_lookup")) == lookup
 
 
 def test_stream_and_query(run, awkward_dir):
@@ -107,6 +111,7 @@ def test_stream_and_query(run, awkward_dir):
     [
         ("report max_tip_trips_in_zone --trips @trips --output @out", "zone lookup"),
         ("scan --trips @nowhere", "does not exist"),
+        ("show-table --table @trips", "no stored table"),
     ],
 )
 def test_failure_is_explained_in_the_exit_status(spark, folder, capsys, line, complaint):

@@ -13,7 +13,7 @@ from cabstand.plans.estimates import measures, queries
 from cabstand.schema import DROPOFF, TRIP_COLUMNS
 from cabstand.sources.tables import read_table
 from tests import brute_force
-from tests.builders import columns, frame, trip, values, write_tables
+from tests.builders import frame, trip, values, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 

@@ -21,7 +21,7 @@ def lines_of(spark, editions):
 
 
 def test_ingest_stores_good_lines_as_trip_files_and_quarantines_the_rest(spark, tmp_path):
-    # The second and third lines are corrupted on purpose.
+    # Made up for the test; the second and third lines are corrupted on purpose.
     texts = [GOOD_LINE, GOOD_LINE[:30], GOOD_LINE.replace("03-08", "02-30"), "VendorID,x", ""]
     rows = [{"line_id": i, "file_name": "a.csv", "raw_line": text} for i, text in enumerate(texts)]
     trip_batches.ingest_trip_lines(frame(spark, rows, "trip_lines"), str(tmp_path))
@@ -46,6 +46,7 @@ def test_storing_clean_trips_again_leaves_no_earlier_month(spark, configure, tmp
 
 
 def test_zone_entries_are_neither_trimmed_nor_repaired(spark):
+    # Made up for the test, with a bad id and an unclosed quote on purpose.
     texts = [" ", "header", '007, a ,"b,""c"""', "x,a,b,c,d", '1,"open,b,c']
     assert values(entries(lines_of(spark, {"2022-02-01": texts})), *ZONE_COLUMNS) == [
         (7, " a ", 'b,"c"', None),

@@ -35,8 +35,9 @@ def plausible(trips: pd.DataFrame) -> pd.DataFrame:
 
 def test_tariff_equals_ordinary_least_squares(spark, data_dir):
     trips = plausible(brute_force.clean_trips(data_dir))
+    metered = trips.query("ratecodeid == 1 and 0 < fare_amount <= 200")
     expected = []
-    for month, part in trips.query("ratecodeid == 1 and 0 < fare_amount <= 200").groupby("dropoff_month"):
+    for month, part in metered.groupby("dropoff_month"):
         design = np.column_stack([np.ones(len(part)), part.trip_distance, part.duration / 60])
         solution, (squares,), *_ = np.linalg.lstsq(design, part.fare_amount)
         expected.append(pytest.approx((month, len(part), *solution, (squares / len(part)) ** 0.5)))
@@ -62,7 +63,8 @@ def test_durations_have_under_half_the_error_of_the_median(spark, sample_dir):
 def test_generous_tips_are_ranked_well_and_calibrated(spark, sample_dir):
     trips = brute_force.clean_trips(sample_dir)
     found = queries.generous_tip_prediction(spark, sample_dir).toPandas()
-    assert len(found) == len(trips.query("dropoff_month == 6 & payment_type == 1 & fare_amount > 0"))
+    by_card = trips.query("dropoff_month == 6 and payment_type == 1 and fare_amount > 0")
+    assert len(found) == len(by_card)
     assert area_under_roc(found.generous_chance, found.generous) > 0.8
     assert found.generous_chance.mean() == pytest.approx(found.generous.mean(), abs=0.03)
 
@@ -115,7 +117,8 @@ def test_predicted_duration_ignores_the_actual_one_and_copes_with_unseen_ids(spa
     june = [trip("2022-06-10 12:10", 600, **odd), trip("2022-06-10 14:00", 7200, **odd)]
     found = values(predictions.predict_durations(frame(spark, history + june)), "predicted_seconds")
     assert found == pytest.approx([6000, 6000])
-    assert values(predictions.predict_durations(frame(spark, june)), "predicted_seconds") == [None] * 2
+    untrained = predictions.predict_durations(frame(spark, june))
+    assert values(untrained, "predicted_seconds") == [None, None]
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -156,7 +159,7 @@ def test_planted_faults_get_high_anomaly_scores_for_the_right_reason(spark, samp
     def billed(row, name, amount):
         return {name: amount, "total_amount": row["total_amount"] + amount - row[name]}
 
-    # Each fault is planted in a few real trips, marked with its name in the flag column.
+    # The faults are made up for the test. Each is planted in a few trips, flagged with its name.
     faults = {
         "distance": lambda row: {"trip_distance": 100_000 * row["trip_distance"]},
         "duration": lambda row: {PICKUP: row[PICKUP] - timedelta(hours=23)},

@@ -72,7 +72,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 def test_strong_components_of_cycles_linked_one_way(spark):
     links = {(node, (node + 1) % 25): 1 for node in range(25)}
-    links |= {(node, node + 1): 1 for node in range(24, 40)} | {(28, 26): 1, (33, 32): 1, (35, 35): 1}
+    links |= {(node, node + 1): 1 for node in range(24, 40)}
+    links |= {(28, 26): 1, (33, 32): 1, (35, 35): 1}
     reach = brute_force.closure(as_matrix(links) > 0)
     expected = {frozenset(np.flatnonzero(row)) for row in reach & reach.T}
     assert groups_of(strong_components(graph(spark, links))) == expected

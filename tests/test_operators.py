@@ -9,7 +9,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import floor_div
 from cabstand.functions.times import epoch_micros, from_epoch_micros, hour_start
@@ -19,7 +18,7 @@ from cabstand.operators.cumulative import exact_quantiles, with_running_totals
 from cabstand.operators.proximity import chain_clusters
 from cabstand.operators.ranking import extreme_rows
 from tests.brute_force import closure
-from tests.builders import NAN, at, columns, values
+from tests.builders import INF, NAN, at, columns, values
 
 
 @pytest.fixture
@@ -76,7 +75,8 @@ def test_extreme_rows_without_broadcast(spark, rng):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_running_totals_carry_across_slices(spark, rng, by):
-    rows = pd.DataFrame({"key": skewed_keys(rng, 900), "at": range(900), "x": rng.integers(-9, 9, 900)})
+    keys, amounts = skewed_keys(rng, 900), rng.integers(-9, 9, 900)
+    rows = pd.DataFrame({"key": keys, "at": range(900), "x": amounts})
     groups = rows.groupby(by or np.zeros(len(rows))).x
     with_null_key = columns(spark, **rows.sample(frac=1, random_state=1)).replace(0, None, ["key"])
     found = with_running_totals(with_null_key, ["x"], ["at"], by)
@@ -88,9 +88,8 @@ def test_running_totals_carry_across_slices(spark, rng, by):
 @pytest.mark.usefixtures("as_if_large")
 def test_exact_quantiles_pick_by_position(spark, rng):
     keys, numbers = skewed_keys(rng, 2000), rng.integers(0, 500, 2000)
-    found = exact_quantiles(
-        columns(spark, key=keys, x=numbers), ["key"], "x", {"a": Fraction(1, 4), "b": Fraction(9, 10)}
-    )
+    quantiles = {"low": Fraction(1, 4), "high": Fraction(9, 10)}
+    found = exact_quantiles(columns(spark, key=keys, x=numbers), ["key"], "x", quantiles)
     groups = {key: np.sort(numbers[keys == key]) for key in range(6)}
     assert values(found) == [
         (key, len(xs), xs[math.ceil(len(xs) / 4) - 1], xs[math.ceil(len(xs) * 9 / 10) - 1])
@@ -99,8 +98,8 @@ def test_exact_quantiles_pick_by_position(spark, rng):
 
 
 def test_peak_level_is_found_across_buckets(spark, rng):
-    keys, times, changes = skewed_keys(rng, 800), rng.integers(-90, 90, 800), rng.integers(-1, 2, 800)
-    events = pd.DataFrame({"key": keys, "at": times, "change": changes})
+    keys, times = skewed_keys(rng, 800), rng.integers(-90, 90, 800)
+    events = pd.DataFrame({"key": keys, "at": times, "change": rng.integers(-1, 2, 800)})
     levels = {k: g.groupby("at").change.sum().cumsum() for k, g in events.groupby("key")}
     found = temporal.peak_level(columns(spark, **events), ["key"], bucket_length=7)
     assert values(found) == [(key, level.max(), level.idxmax()) for key, level in levels.items()]
@@ -161,7 +160,7 @@ def test_sigma_clipping_equals_the_plain_loop(spark, rng):
 
 
 def test_only_nulls_and_floating_nan_are_missing(spark):
-    table = columns(spark, **{"the flag": ["N", "NaN", "", None], "x.y": [NAN, None, math.inf, 0.0]})
+    table = columns(spark, **{"the flag": ["N", "NaN", "", None], "x.y": [NAN, None, INF, 0.0]})
     assert values(profiling.missing_profile(table)) == [
         ("the flag", "string", 4, 1),
         ("x.y", "double", 4, 2),

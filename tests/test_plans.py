@@ -36,7 +36,8 @@ def shuffles(plan: str) -> list[str]:
 
 def test_cross_zone_report_scans_once_and_shuffles_only_partial_means(trips, zones):
     plan = physical_plan(core.cross_zone_averages(trips, zones))
-    assert (len(trip_scans(plan)), plan.count("BroadcastHashJoin"), len(shuffles(plan))) == (1, 2, 1)
+    assert len(trip_scans(plan)) == len(shuffles(plan)) == 1
+    assert plan.count("BroadcastHashJoin") == 2
     assert "partial_avg" in plan
 
 

@@ -140,20 +140,25 @@ def test_tip_average_is_a_mean_of_ratios_without_zero_fares(spark):
 
 
 def test_nan_tip_average_ranks_first_and_null_last(spark):
-    rows = [trip("2022-01-02", fare_amount=0.0), trip("2022-01-03"), trip("2022-01-04", tip_amount=NAN)]
+    rows = [
+        trip("2022-01-02", fare_amount=0.0),
+        trip("2022-01-03"),
+        trip("2022-01-04", tip_amount=NAN),
+    ]
     ranked = values(core.top_tip_days(frame(spark, rows), k=2))
     assert [day for _, day, _ in ranked] == [2, 3]
     assert math.isnan(ranked[1][2])
 
 
 def test_longer_period_pools_the_years(spark):
-    trips = frame(spark, [trip(f"{year}-01-10", tolls_amount=year - 2020.0) for year in (2021, 2022)])
+    januaries = [trip("2021-01-10", tolls_amount=1.0), trip("2022-01-10", tolls_amount=2.0)]
+    trips = frame(spark, januaries)
     two_years = Period(date(2021, 1, 1), date(2023, 1, 1))
     assert values(core.max_toll_trips(trips, two_years), "tolls_amount") == [2.0]
 
 
 @pytest.mark.parametrize("name", ["cross_zone_window_averages_local", "peak_passenger_hours"])
-def test_session_zone_and_partitioning_change_nothing(spark, configure, awkward_dir, tmp_path, name):
+def test_session_settings_change_nothing(spark, configure, awkward_dir, tmp_path, name):
     inputs = InputFiles.from_tables(spark, awkward_dir)
     usual = jobs.run_report(name, inputs, str(tmp_path)).toArrow()
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.shuffle.partitions": "3"})
@@ -179,9 +184,9 @@ def test_publishing_again_replaces_the_earlier_reports(spark, awkward_dir, tmp_p
     assert values(receipts) == [(names[0], 0, None), (names[1], 1, 20.0)]
 
 
-def test_publishing_stops_at_the_first_failure_and_keeps_what_it_saved(spark, awkward_dir, tmp_path):
+def test_publishing_stops_at_a_failure_and_keeps_what_it_saved(spark, awkward_dir, tmp_path):
     names = ["peak_passenger_hours", "max_tip_trips_in_zone", "top_tip_weekdays"]
     without_lookup = InputFiles.from_tables(spark, awkward_dir, zones=False)
     with pytest.raises(jobs.ReportError, match="max_tip_trips_in_zone"):
         jobs.publish_reports(without_lookup, str(tmp_path), names=names)
-    assert [folder.name for folder in tmp_path.iterdir()] == names[:1]
+    assert [folder.name for folder in tmp_path.glob("[!_]*")] == names[:1]

@@ -86,7 +86,7 @@ CELLS = st.tuples(
 @given(rows=st.lists(CELLS, min_size=60, max_size=60))
 @example(rows=[])
 def test_csv_result_reads_back_exactly(spark, tmp_path_factory, rows):
-    schema = pa.schema({"a": pa.string(), "b": pa.float64(), "c": pa.timestamp("us"), "d": pa.string()})
+    schema = pa.schema({"a": "string", "b": "double", "c": "timestamp[us]", "d": "string"})
     table = pa.Table.from_pylist([dict(zip("abcd", row, strict=True)) for row in rows], schema)
     written = spark.createDataFrame(table, "a string, b double, c timestamp_ntz, d string")
     read = save_result(written, str(tmp_path_factory.mktemp("csv")), "cells", "csv")
@@ -131,6 +131,22 @@ def test_result_cannot_replace_anything_but_its_own_folder(spark, tmp_path, name
         save_result(spark.range(1), str(tmp_path), name)
 
 
+def test_result_does_not_replace_a_folder_that_it_did_not_write(spark, tmp_path):
+    precious = tmp_path / "zones" / "original.csv"
+    precious.parent.mkdir()
+    precious.write_text("keep me")
+    with pytest.raises(FileExistsError, match="not an earlier result"):
+        save_result(spark.range(1), str(tmp_path), "zones")
+    assert precious.read_text() == "keep me"
+
+
+def test_result_can_be_saved_again_after_a_failed_write(spark, tmp_path):
+    failing = spark.range(1).selectExpr("if(id = 0, raise_error('stopped by the test'), 1) AS n")
+    with pytest.raises(Exception, match="stopped by the test"):
+        save_result(failing, str(tmp_path), "counts")
+    assert save_result(spark.range(3), str(tmp_path), "counts").count() == 3
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = workspace.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert workspace.shared_folder(spark).removeprefix("file:") in file

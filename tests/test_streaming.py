@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabstand.schema import FEED_SCHEMA, TRIP_SCHEMA
+from cabstand.sources.stored_table import StoredTable
 from cabstand.sources.tables import read_table, table_path
 from cabstand.streaming import feed, trips
 from cabstand.streaming.runner import read_file_stream
@@ -85,7 +86,8 @@ def test_each_late_message_is_set_aside_once_despite_a_failure(spark, tmp_path,
     landing.deliver([late, message(3, 2, "2022-03-15 11:59"), message(4, 3, "2022-03-20")])
 
     assert values(landing.job().catch_up()) == [(at("2022-03-15 12:00"), 1, 1, 2)]
-    assert values(spark.read.parquet(str(landing.output / "late_messages")), "message_id") == [1, 4]
+    set_aside = StoredTable.read_from(spark, str(landing.output / "late_messages"))
+    assert values(set_aside, "message_id") == [1, 4]
 
 
 @pytest.mark.parametrize("point", STOP_POINTS)
@@ -94,7 +96,8 @@ def test_reversal_finds_its_later_charge_once_despite_a_failure(spark, tmp_path,
     reversal = message(1, 1, "2022-03-16 12:00", total_amount=-12.75)
     landing.deliver([reversal])
     landing.job().catch_up()
-    landing.deliver([reversal, message(2, 2, "2022-03-15 12:00"), message(3, 3, "2022-03-17 12:01")])
+    in_reach, too_late = message(2, 2, "2022-03-15 12:00"), message(3, 3, "2022-03-17 12:01")
+    landing.deliver([reversal, in_reach, too_late])
     with stopped(point):
         landing.job().catch_up()
     assert values(landing.job().catch_up()) == [(2, 1, at("2022-03-15 12:00"), 12.75)]
