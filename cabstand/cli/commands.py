@@ -9,7 +9,7 @@ from cabstand.cli import options
 from cabstand.plans.loading import trip_batches
 from cabstand.plans.loading.daily_summary import DailySummary
 from cabstand.plans.loading.reissues import TripArchive
-from cabstand.plans.loading.zone_editions import ZoneLookup
+from cabstand.plans.loading.zone_editions import ZoneLookup, inferred_types
 from cabstand.plans.profiling.overview import run_profile
 from cabstand.plans.reports.jobs import REPORTS, publish_reports, run_report
 from cabstand.schema import DELIVERY, FEED_SCHEMA, ISSUE_SCHEMA, TRIP_SCHEMA
@@ -61,6 +61,11 @@ def scan(spark: SparkSession, args: Namespace) -> DataFrame:
     return trip_batches.folder_inventory(spark, args.trips).orderBy("file_month")
 
 
+def scan_zones(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Infer the column types of each lookup edition, to see whether a bad id has changed one."""
+    return inferred_types(read_editions(spark, args.editions)).orderBy("edition", "column_name")
+
+
 def clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the clean trips by month, and quarantine the others with the reasons."""
     raw, period = with_file_month(read_trips(spark, args.trips)), options.period(args)
@@ -149,6 +154,7 @@ def build_parser() -> ArgumentParser:
     add(publish, ("trips", "zones", "output"), *reporting)
     add(profile, ("trips", "zones", "output"), "format", *options.PERIOD)
     add(scan, ("trips",))
+    add(scan_zones, ("editions",))
     add(clean, ("trips", "output"), *options.PERIOD)
     add(import_csv, ("input", "output"))
     add(export_csv, ("trips", "zones", "output"), *options.PERIOD)

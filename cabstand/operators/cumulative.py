@@ -42,9 +42,12 @@ def with_running_totals(
         overall[running] = F.col(running) + F.coalesce(f"_before_{name}", F.lit(0))
         overall[total] = F.coalesce(f"_all_{name}", total)
 
-    carried = _sums_across_slices(sliced, columns, by)
+    # One task for each slice; partitioning by hash would give some tasks several.
+    n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    summed = sliced.repartitionById(n_tasks, "_slice").withColumns(local)
     # Only a slice's first and last group can reach into another: two rows per shuffle partition.
-    joined = join_null_safe(sliced.withColumns(local), F.broadcast(carried), piece, "left")
+    carried = F.broadcast(_sums_across_slices(sliced, columns, by))
+    joined = join_null_safe(summed, carried, piece, "left")
     return joined.withColumns(overall).select(*df.columns, *overall)
 
 

@@ -1,12 +1,18 @@
 """Scores and distances in a directed graph with links ``src``, ``dst`` and ``weight``."""
 
+from bisect import bisect_right
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.fixed_point import find_fixed_point
-from cabstand.operators.joins import broadcast_within_limit, measure_bytes
+from cabstand.operators.joins import broadcast_within_limit
 from cabstand.sources.workspace import checkpoint, materialize
 
+# Four columns and the null flags, a word each.
+_PATH_BYTES = 40
+
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node`` with its weighted PageRank ``score``; the scores add up to 1.
@@ -38,34 +44,45 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     return scores.select(F.col("key").alias("node"), (F.col("value") / total).alias("score"))
 
 
-def shortest_paths(links: DataFrame) -> DataFrame:
+def shortest_paths(links: DataFrame, max_tails: int = 250_000) -> DataFrame:
     """For each ``src`` and other ``dst`` that it reaches: the least ``weight`` and ``n_links``.
 
     Of equally light paths, that with the fewest links counts. Weights must be positive whole
-    numbers, and a pair may be linked only once. Every best path starts with a best path, so each
-    pass need only extend those of the greatest length yet tried, and doubles that length.
+    numbers, and a pair may be linked only once.
+
+    Every best path starts with a best path, so a pass need only extend those of the greatest length
+    yet tried. It appends all known paths to them, which doubles that length. Beyond ``max_tails``
+    known paths it appends only the short ones, which takes more passes but far less work in each.
     """
     paths = links.where("src != dst").selectExpr("src", "dst", "weight", "1 AS n_links")
-    n_tasks = links.sparkSession.sparkContext.defaultParallelism
     reach = 1
-    while not (longest := paths.where(F.col("n_links") == reach)).isEmpty():
-        heads = longest.selectExpr("src", "dst AS via", "weight AS head")
-        tails = paths.withColumnRenamed("src", "via")
-        # The join yields far more rows than it reads, so its input's size is no guide to the tasks.
-        extended = (
-            heads.repartition(n_tasks, "src")
-            .join(broadcast_within_limit(tails, measure_bytes(tails)), "via")
-            .where("src != dst")
-            .selectExpr("src", "dst", "head + weight", f"{reach} + n_links")
-        )
-        reach *= 2
-        # One number that orders by weight and then by length keeps the minimum a hash aggregate.
-        base = reach + 1
-        paths = materialize(
-            paths.union(extended)
-            .groupBy("src", "dst")
-            .agg(F.expr(f"min(weight * {base}L + n_links) AS best"))
-            .selectExpr("src", "dst", f"best div {base}", f"int(best % {base})")
-            .toDF(*paths.columns)
+    while reach in (counts := dict(paths.groupBy("n_links").count().collect())):
+        n_tails = list(accumulate(counts.get(length, 0) for length in range(1, reach + 1)))
+        stride = max(1, bisect_right(n_tails, max_tails))
+        tails = broadcast_within_limit(
+            paths.where(F.col("n_links") <= stride), n_tails[stride - 1] * _PATH_BYTES
         )
+        extended = _concatenate(paths.where(F.col("n_links") == reach), tails)
+        reach += stride
+        paths = materialize(_best_per_pair(paths.union(extended), reach))
     return paths
+
+
+def _concatenate(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    # The join yields far more rows than it reads, so its input's size is no guide to the tasks.
+    spread = heads.repartition(heads.sparkSession.sparkContext.defaultParallelism, "src")
+    return (
+        spread.toDF("origin", "via", "head_weight", "head_links")
+        .join(tails, F.expr("via = src AND origin != dst"))
+        .selectExpr("origin", "dst", "head_weight + weight", "head_links + n_links")
+    )
+
+
+def _best_per_pair(paths: DataFrame, max_links: int) -> DataFrame:
+    # One number that orders by weight and then by length keeps the minimum a hash aggregate.
+    base = max_links + 1
+    return (
+        paths.groupBy("src", "dst")
+        .agg(F.expr(f"min(weight * {base}L + n_links) AS best"))
+        .selectExpr("src", "dst", f"best div {base} AS weight", f"int(best % {base}) AS n_links")
+    )

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
@@ -66,12 +67,9 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def column_types(df: DataFrame) -> DataFrame:
     """The schema as a table: ``position`` from 1, ``column_name`` and ``data_type``."""
-    rows = [
-        F.struct(F.lit(position), F.lit(name), F.lit(data_type))
-        for position, (name, data_type) in enumerate(df.dtypes, start=1)
-    ]
-    described = df.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
-    return described.toDF("position", "column_name", "data_type")
+    names, types = zip(*df.dtypes, strict=True)
+    described = {"position": range(1, len(names) + 1), "column_name": names, "data_type": types}
+    return df.sparkSession.createDataFrame(pa.table(described))
 
 
 def missing_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

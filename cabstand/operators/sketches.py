@@ -19,13 +19,19 @@ _LANES = 64
 _LOG_REGISTERS = 14
 
 
-def distinct_sketch(*columns: str) -> Column:
-    """An aggregate for a HyperLogLog sketch of the rows in which none of the columns is null."""
+def fingerprint(*columns: str) -> Column:
+    """A number to sketch in place of values of any type; null if any of them is.
+
+    It is the same for -0.0 and 0.0, and for all NaN values.
+    """
     names = [quoted(name) for name in columns]
     present = " AND ".join(f"{name} IS NOT NULL" for name in names)
-    # Hashing admits every type, and makes -0.0 equal to 0.0 and all NaN values one.
-    value = f"if({present}, xxhash64({', '.join(names)}), NULL)"
-    return F.expr(f"hll_sketch_agg({value}, {_LOG_REGISTERS})")
+    return F.expr(f"if({present}, xxhash64({', '.join(names)}), NULL)")
+
+
+def distinct_sketch(fingerprints: Column | str) -> Column:
+    """An aggregate for a HyperLogLog sketch of the non-null fingerprints."""
+    return F.hll_sketch_agg(fingerprints, _LOG_REGISTERS)
 
 
 def distinct_estimate(sketch: str) -> Column:
@@ -42,7 +48,9 @@ def column_cardinalities(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def summarise(name: str) -> dict[str, Column]:
         return {"n": F.count(name), "sketch": distinct_sketch(name)}
 
-    lanes = aggregate_each_column(_with_lane(df), columns, summarise, by=["_lane"]).drop("_lane")
+    # Hashing in a step of its own keeps it in compiled code, which sketch aggregates are not.
+    hashed = df.select(_lane(), *(fingerprint(name).alias(name) for name in columns))
+    lanes = aggregate_each_column(hashed, columns, summarise, by=["_lane"]).drop("_lane")
     # An empty table has no lanes, but still has its columns.
     nothing = df.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(columns))), F.lit(0), F.lit(None)
@@ -78,7 +86,7 @@ def approximate_percentiles(
     group = [*by, "column_name"]
     so_far = Window.partitionBy(*group).orderBy("point")
     points = (
-        aggregate_each_column(_with_lane(df), columns, summarise, by=[*by, "_lane"])
+        aggregate_each_column(df.select("*", _lane()), columns, summarise, by=[*by, "_lane"])
         .select(*group, "n", F.explode("points").alias("point"))
         .select(
             *group,
@@ -95,5 +103,5 @@ def approximate_percentiles(
     )
 
 
-def _with_lane(df: DataFrame) -> DataFrame:
-    return df.withColumn("_lane", F.spark_partition_id() % _LANES)
+def _lane() -> Column:
+    return (F.spark_partition_id() % _LANES).alias("_lane")

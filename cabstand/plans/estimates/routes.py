@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.trips import has_route
 from cabstand.operators.cleaning import clean
 from cabstand.operators.cumulative import with_grand_total
-from cabstand.operators.sketches import distinct_estimate, distinct_sketch
+from cabstand.operators.sketches import distinct_estimate, distinct_sketch, fingerprint
 from cabstand.period import DEFAULT_PERIOD, Period
 from cabstand.schema import ROUTE
 
@@ -17,7 +17,7 @@ def daily_route_sketches(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> D
         clean(trips, period)
         .where(has_route())
         .groupBy(period.dropoff("date"))
-        .agg(F.count("*").alias("n_trips"), distinct_sketch(*ROUTE).alias("sketch"))
+        .agg(F.count("*").alias("n_trips"), distinct_sketch(fingerprint(*ROUTE)).alias("sketch"))
     )
 
 

@@ -34,6 +34,8 @@ def monthly_tariff(
             F.col("fare_amount").alias("f"),
         )
     )
+    # From here on d, t and f are the means of distance, time and fare, and a pair such as dt is
+    # their covariance. The two normal equations are solved by Cramer's rule.
     moments = metered.groupBy("dropoff_month").agg(
         F.count("*").alias("n_trips"),
         F.expr("min(d) < max(d) AND min(t) < max(t) AS varies"),

@@ -25,32 +25,9 @@ def input_profile(trips: DataFrame, zones: DataFrame, period: Period = DEFAULT_P
     their items. ``year`` and ``month`` list the drop-off years and months that occur, and
     ``zone_name`` the five names with the most ids.
     """
-    counters = {
-        ("rows", "trips"): F.count("*"),
-        **{
-            ("missing", field.name): count_missing(field)
-            for field in TRIP_SCHEMA
-            if field.name not in (PICKUP, DROPOFF)
-        },
-        ("all_null", "trips"): count_all_null(OPTIONAL_DETAILS),
-        **{("negative", name): count_negative(name) for name in MEASURES},
-        ("clean", "trips"): F.count_if(is_clean(period)),
-    }
-    months = trips.groupBy(period.dropoff("year"), period.dropoff("month")).agg(
-        F.array(*counters.values(), F.count("*"), F.count("*")).alias("counts")
-    )
-    fixed = [f"('{section}', '{item}')" for section, item in counters]
-    calendar = ["('year', string(dropoff_year))", "('month', string(dropoff_month))"]
-    counted = _lines(months, [*fixed, *calendar], F.col("counts"))
-    # Without any trips there are no months, but the fixed items are still reported.
-    zeros = _lines(
-        trips.sparkSession.range(1, numPartitions=1), fixed, F.array_repeat(F.lit(0), len(fixed))
-    )
-    trip_lines = counted.union(zeros).groupBy("section", "item").agg(F.sum("n").alias("n_rows"))
-
     zone_count = zones.agg(F.lit("rows"), F.lit("zones"), F.count("*"))
     zone_names = frequent_values(zones, ["zone"]).select(F.lit("zone_name"), "value_text", "n_rows")
-    return trip_lines.union(zone_count).union(zone_names)
+    return _trip_counts(trips, period).union(zone_count).union(zone_names)
 
 
 def run_profile(
@@ -69,7 +46,35 @@ def run_profile(
     return save_result(counts, output_dir, "input_profile", file_format)
 
 
-def _lines(df: DataFrame, labels: list[str], counts: Column) -> DataFrame:
-    """One row per row of ``df`` and label, with the count at the label's position."""
-    pairs = F.arrays_zip(F.expr(f"array({', '.join(labels)})").alias("label"), counts.alias("n"))
-    return df.select(F.inline(pairs)).select("label.*", "n").toDF("section", "item", "n")
+def _counters(period: Period) -> list[tuple[str, str, Column]]:
+    """The section, item and aggregate of each line that the trips always get."""
+    valued = [field for field in TRIP_SCHEMA if field.name not in (PICKUP, DROPOFF)]
+    return [
+        ("rows", "trips", F.count("*")),
+        *(("missing", field.name, count_missing(field)) for field in valued),
+        ("all_null", "trips", count_all_null(OPTIONAL_DETAILS)),
+        *(("negative", name, count_negative(name)) for name in MEASURES),
+        ("clean", "trips", F.count_if(is_clean(period))),
+    ]
+
+
+def _trip_counts(trips: DataFrame, period: Period) -> DataFrame:
+    """Count everything per calendar month, and let each month add to all the lines it bears on."""
+    counters = _counters(period)
+    months = trips.groupBy(period.dropoff("year"), period.dropoff("month")).agg(
+        F.count("*").alias("n"), F.array(*(counter for _, _, counter in counters)).alias("counts")
+    )
+    labels = [f"'{section}', '{item}'" for section, item, _ in counters]
+    shares = _stack(
+        months,
+        *(f"{label}, counts[{position}]" for position, label in enumerate(labels)),
+        "'year', string(dropoff_year), n",
+        "'month', string(dropoff_month), n",
+    )
+    # Without any trips there are no months, but the counters are still reported.
+    zeros = _stack(trips.sparkSession.sql("SELECT 1"), *(f"{label}, 0L" for label in labels))
+    return shares.union(zeros).groupBy("section", "item").agg(F.sum("n").alias("n_rows"))
+
+
+def _stack(df: DataFrame, *lines: str) -> DataFrame:
+    return df.selectExpr(f"stack({len(lines)}, {', '.join(lines)}) AS (section, item, n)")

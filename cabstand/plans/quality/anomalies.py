@@ -3,16 +3,17 @@
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import is_finite, log_band
 from cabstand.functions.trips import billing_gap, duration_seconds
 from cabstand.operators.cleaning import clean
 from cabstand.operators.cumulative import exact_quantiles
-from cabstand.operators.joins import broadcast_if_small
+from cabstand.operators.joins import broadcast_within_limit, measure_bytes
 from cabstand.period import DEFAULT_PERIOD, Period
 from cabstand.schema import ROUTE, TRIP_COLUMNS
+from cabstand.sources.workspace import checkpoint
 
 # The score of a value that is NaN or infinite, and the highest there is.
 MAX_SCORE = 100.0
@@ -63,28 +64,30 @@ def anomaly_scores(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFra
         *(aspect.value.alias(f"{aspect.name}_value") for aspect in aspects),
         *(F.xxhash64(F.lit(a.name), *a.peers).alias(f"{a.name}_peers") for a in aspects),
     )
-    norms = broadcast_if_small(_norms(scored, [aspect.name for aspect in aspects]))
+    norms = checkpoint(_norms(scored, [aspect.name for aspect in aspects]))
     overall = {row.aspect: row for row in norms.where("peers IS NULL").collect()}
-
+    norms = broadcast_within_limit(norms, measure_bytes(norms))
     for index, aspect in enumerate(aspects):
-        fallback = overall.get(index, {"centre": None, "spread": None})
-        centre, spread = (F.coalesce(name, F.lit(fallback[name])) for name in ("centre", "spread"))
-        value = f"{aspect.name}_value"
-        deviation = F.abs(F.col(value) - centre) / F.greatest(spread, F.lit(aspect.min_spread))
-        scored = (
-            scored.join(norms, F.expr(f"{aspect.name}_peers = peers"), "left")
-            .withColumn(
-                f"{aspect.name}_score",
-                F.when(F.isnull(value), 0.0).otherwise(F.least(deviation, F.lit(MAX_SCORE))),
-            )
-            .drop(*norms.columns)
-        )
+        scored = _with_score(scored, aspect, norms, overall.get(index, Row(centre=0, spread=0)))
 
     score = F.greatest(*(f"{aspect.name}_score" for aspect in aspects))
     worst = F.coalesce(*(F.when(F.col(f"{a.name}_score") == score, a.name) for a in aspects))
     return scored.select(*TRIP_COLUMNS, score.alias("anomaly_score"), worst.alias("worst_aspect"))
 
 
+def _with_score(trips: DataFrame, aspect: _Aspect, norms: DataFrame, overall: Row) -> DataFrame:
+    """Add one aspect's score, going by the ``overall`` norm where the peers have none."""
+    value = F.col(f"{aspect.name}_value")
+    centre = F.coalesce("centre", F.lit(overall.centre))
+    spread = F.greatest(F.coalesce("spread", F.lit(overall.spread)), F.lit(aspect.min_spread))
+    deviation = F.least(F.abs(value - centre) / spread, F.lit(MAX_SCORE))
+    return (
+        trips.join(norms, F.expr(f"{aspect.name}_peers = peers"), "left")
+        .withColumn(f"{aspect.name}_score", F.when(value.isNull(), 0.0).otherwise(deviation))
+        .drop(*norms.columns)
+    )
+
+
 def _norms(measured: DataFrame, names: list[str]) -> DataFrame:
     """The ``centre`` and ``spread`` of each set of ``peers``; null peers stand for all trips."""
     cells = ", ".join(f"{i}, {name}_peers, {name}_value" for i, name in enumerate(names))

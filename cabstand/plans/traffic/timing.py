@@ -66,23 +66,24 @@ def peak_concurrency(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataF
 
     A trip that runs over midnight starts again there, which makes the days independent.
     """
-    spans = (
-        clean(trips, period)
-        .withColumn("midnight", day_start(DROPOFF, period.tz))
-        .select(
-            F.to_date(period.local(PICKUP)).alias("first_day"),
-            F.to_date(period.local(DROPOFF)).alias("last_day"),
-            epoch_micros(PICKUP).alias("start"),
-            epoch_micros(DROPOFF).alias("stop"),
-            "midnight",
+    spans = clean(trips, period).select(
+        F.to_date(period.local(PICKUP)).alias("first_day"),
+        F.to_date(period.local(DROPOFF)).alias("last_day"),
+        epoch_micros(PICKUP).alias("start"),
+        epoch_micros(DROPOFF).alias("stop"),
+        day_start(DROPOFF, period.tz).alias("midnight"),
+    )
+    # As a filter, the test of the duration would be pushed down and convert the times again.
+    weight = F.when(F.expr(f"stop - start BETWEEN 1 AND {_LONGEST_TRIP}"), 1)
+    restart = F.when(F.expr("first_day < last_day"), epoch_micros("midnight"))
+    changes = (
+        spans.withColumns({"weight": weight, "restart": restart})
+        .selectExpr(
+            "stack(3, first_day, start, weight, last_day, restart, weight, last_day, stop, -weight)"
+            " AS (calendar_date, at, change)"
         )
-        .where(f"stop - start BETWEEN 1 AND {_LONGEST_TRIP}")
-        .withColumn("restart", F.when(F.expr("first_day < last_day"), epoch_micros("midnight")))
+        .where("at IS NOT NULL AND change IS NOT NULL")
     )
-    changes = spans.selectExpr(
-        "stack(3, first_day, start, 1, last_day, restart, 1, last_day, stop, -1)"
-        " AS (calendar_date, at, change)"
-    ).where("at IS NOT NULL")
     return (
         peak_level(changes, ["calendar_date"], MINUTE)
         .where("peak > 0")

@@ -1,6 +1,7 @@
 """Folders of Parquet trip files."""
 
 import math
+from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -87,12 +88,18 @@ def _check_layout(file: str, layout: StructType) -> None:
 def _one_file_per_layout(spark: SparkSession, files: list[str]) -> list[str]:
     """Read all footers on the executors and return one example of each distinct schema."""
 
-    # Nested, so that it travels by value and executors need not have this package.
-    def describe(batches):
+    # Nested, so that they travel by value and executors need not have this package.
+    def layout_of(uri: str) -> str:
+        try:
+            schema = pq.read_schema(uri.replace("s3a://", "s3://", 1))
+        except (OSError, pa.ArrowException):
+            # Arrow knows fewer file systems than Spark, which then checks this file itself.
+            return uri
+        return str([(field.name, field.type) for field in schema])
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
-            uris = batch["file"].to_pylist()
-            schemas = [pq.read_schema(uri.replace("s3a://", "s3://", 1)) for uri in uris]
-            layouts = [str([(field.name, field.type) for field in schema]) for schema in schemas]
+            layouts = [layout_of(uri) for uri in batch["file"].to_pylist()]
             yield batch.append_column("layout", pa.array(layouts))
 
     examples = (

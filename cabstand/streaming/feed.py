@@ -129,7 +129,7 @@ def _each_message_once(
     ``output_dir/seen_messages``, and a batch reads back only its own drop-off days. A state store
     would have to hold them for ever, and would send every copy of a message through one task.
     """
-    dated = messages.withColumn("day", F.to_date(DROPOFF))
+    dated = messages.withColumn("day", F.unix_date(F.to_date(DROPOFF)))
     log = StoredTable(
         messages.sparkSession,
         result_path(output_dir, "seen_messages"),

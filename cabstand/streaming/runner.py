@@ -25,8 +25,9 @@ def read_file_stream(
     if Folder(spark, parent or ".").has_file(name):
         # The file source takes folders and patterns only.
         path = f"{parent or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    # By default Spark ignores a file whose date is a week behind the newest, as a copy's may be.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)

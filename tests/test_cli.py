@@ -76,6 +76,7 @@ def test_profile_also_saves_the_column_types(spark, run, folder):
 def test_scan_and_clean(spark, run, folder):
     months = run("scan --trips @trips")
     assert [row[:2] for row in months] == [["2022-03-01", "3"], ["2022-04-01", "1"]]
+    assert ["2022-04-01", "locationid", "int", "1"] in run("scan-zones --editions @editions")
     assert len(run("clean --trips @trips --output @out")) == 3
     rejected = spark.read.parquet(f"{folder}/out/rejected_trips")
     assert values(rejected, "file_month", "reasons") == [(date(2022, 3, 1), "fare_amount_negative")]

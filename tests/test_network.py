@@ -59,9 +59,11 @@ def test_fastest_connections_are_the_shortest_paths_over_median_times(spark, dat
     assert values(queries.zone_fastest_connections(spark, data_dir)) == expected
 
 
-def test_shortest_paths_follow_long_chains_and_prefer_fewer_links(spark):
+@pytest.mark.parametrize("max_tails", [70, 1000])
+def test_shortest_paths_follow_long_chains_and_prefer_fewer_links(spark, max_tails):
     links = {(node, (node + 1) % 21): 10 for node in range(21)} | {(0, 3): 30, (5, 9): 41}
-    assert values(shortest_paths(graph(spark, links))) == brute_force.shortest_paths(links)
+    found = shortest_paths(graph(spark, links), max_tails)
+    assert values(found) == brute_force.shortest_paths(links)
 
 
 def test_components_of_a_long_chain_and_a_star(spark):

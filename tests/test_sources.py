@@ -4,6 +4,7 @@ import csv
 import io
 from datetime import date
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -61,6 +62,15 @@ def test_faulty_trip_file_is_named(spark, tmp_path, faulty, complaint, n_good_fi
         read_trips(spark, str(tmp_path))
 
 
+def test_many_files_are_checked_once_for_each_layout(spark, tmp_path):
+    for number in range(12):
+        table = retyped(ONE_TRIP, vendorid=pa.int32()) if number % 2 else ONE_TRIP
+        pq.write_table(table, tmp_path / f"part {number}.parquet")
+    with mock.patch("cabstand.sources.trip_files._check_layout") as check:
+        assert read_trips(spark, str(tmp_path)).count() == 12
+    assert check.call_count == 2
+
+
 def test_malformed_zone_id_becomes_null(spark, tmp_path):
     path = tmp_path / "zones.csv"
     header = '"LocationID","Borough","Zone","service_zone"\r\n'

@@ -1,5 +1,6 @@
 """The streams, fed in several batches with restarts, against the SQL over all their input."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -41,12 +42,14 @@ class Landing:
         stream = read_file_stream(spark, str(self._input), schema, files_per_batch=1)
         self.job = lambda: build(stream, *static_inputs, str(self.output))
 
-    def deliver(self, *files) -> None:
+    def deliver(self, *files, modified: float | None = None) -> None:
         for rows in files:
             table = arrow_table(self._table, rows) if isinstance(rows, list) else rows
             # A running stream must not see the file before it is complete.
             draft = self._input / ".draft"
             pq.write_table(table, draft)
+            if modified is not None:
+                os.utime(draft, (modified, modified))
             draft.rename(self._input / f"{len(list(self._input.iterdir()))}.parquet")
 
     def forget_last_commit(self) -> None:
@@ -123,6 +126,14 @@ def test_late_trip_joins_two_spells(spark, tmp_path):
     ]
 
 
+def test_file_with_an_old_date_is_not_overlooked(spark, tmp_path):
+    landing = Landing(spark, tmp_path, trips.peak_hours, "trips")
+    landing.deliver([trip(passenger_count=1.0)])
+    landing.job().catch_up()
+    landing.deliver([trip(passenger_count=6.0)], modified=at("2022-04-01").timestamp())
+    assert values(landing.job().catch_up(), "max_passenger_count") == [6.0]
+
+
 def test_running_job_stores_each_batch_as_it_comes(spark, tmp_path):
     landing = Landing(spark, tmp_path, trips.max_toll_trips, "trips")
     job = landing.job()
