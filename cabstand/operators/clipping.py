@@ -1,12 +1,10 @@
 """Sigma clipping: trimming outliers again and again until none is left."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.names import quoted
 from cabstand.operators.joins import broadcast_within_limit, join_null_safe, measure_bytes
 from cabstand.sources.workspace import checkpoint
 
@@ -20,58 +18,61 @@ def sigma_clip(df: DataFrame, by: Sequence[str], value: str, sigmas: float = 3.0
     The input is read once, into counts of distinct values. What is left of a group is always an
     interval, so a pass is one filtered aggregation of those counts.
     """
+    if sigmas <= 1:
+        raise ValueError(f"Clipping at {sigmas} standard deviations could remove a whole group")
     counts = checkpoint(df.groupBy(*by, F.col(value).alias("x")).agg(F.count("*").alias("n")))
     state = checkpoint(
         counts.groupBy(*by).agg(
-            F.sum("n").alias("n_values"),
-            F.sum("n").alias("n_kept"),
-            F.lit(0).alias("n_passes"),
+            F.expr("sum(n) AS n_values"),
+            F.expr("sum(n) AS n_kept"),
+            F.expr("0 AS n_passes"),
             F.expr("sum(n * x) / sum(n) AS mean"),
-            F.lit(math.inf).alias("stddev"),
-            F.min("x").alias("low"),
-            F.max("x").alias("high"),
+            F.expr("double(NULL) AS stddev"),
+            F.expr("min(x) AS low"),
+            F.expr("max(x) AS high"),
         )
     )
     n_bytes = measure_bytes(state)
-    is_open = f"stddev = double('inf') OR greatest(mean - low, high - mean) > {sigmas}D * stddev"
-    while not state.where(is_open).isEmpty():
+    unfinished = f"stddev IS NULL OR greatest(mean - low, high - mean) > {sigmas}D * stddev"
+    while not state.where(unfinished).isEmpty():
         state = checkpoint(_clip_once(counts, broadcast_within_limit(state, n_bytes), by, sigmas))
     return state.drop("low", "high")
 
 
 def _clip_once(counts: DataFrame, state: DataFrame, by: Sequence[str], sigmas: float) -> DataFrame:
-    """Apply each group's limits, and describe the values that remain.
+    """Apply each group's limits, if it has a ``stddev``, and describe the values that remain.
 
     Deviations are summed around the previous mean. If the mean has moved by far more than the new
-    spread, that sum is imprecise; an infinite ``stddev`` then makes the next pass measure again
-    without removing anything.
+    spread, that sum is imprecise, so ``stddev`` is left null for the next pass to measure.
     """
+    within_limits = f"stddev IS NULL OR abs(x - mean) <= {sigmas}D * stddev"
+    stddev = F.expr(
+        """CASE WHEN low = high THEN 0
+                WHEN clipped AND shift * shift > 0.9999 * square THEN NULL
+                ELSE sqrt(square - shift * shift) END"""
+    )
     return (
         join_null_safe(counts, state, by)
-        .where(f"x BETWEEN low AND high AND abs(x - mean) <= {sigmas}D * stddev")
+        .where("x BETWEEN low AND high")
+        .where(within_limits)
         .groupBy(*by)
         .agg(
             F.expr("first(n_values) AS n_values"),
             F.expr("sum(n) AS n_kept"),
-            F.expr("first(n_passes) + int(sum(n) < first(n_kept)) AS n_passes"),
+            F.expr("sum(n) < first(n_kept) AS clipped"),
+            F.expr("first(n_passes) AS n_passes"),
             F.expr("sum(n * x) / sum(n) AS mean"),
             F.expr("sum(n * (x - mean)) / sum(n) AS shift"),
             F.expr("sum(n * (x - mean) * (x - mean)) / sum(n) AS square"),
-            F.expr("sum(n) < first(n_kept) AS clipped"),
             F.expr("min(x) AS low"),
             F.expr("max(x) AS high"),
         )
-        .selectExpr(
-            *map(quoted, by),
-            "n_values",
-            "n_kept",
-            "n_passes",
-            "if(low = high, low, mean) AS mean",
-            """CASE WHEN low = high THEN 0
-                    WHEN clipped AND shift * shift > 0.9999 * square THEN double('inf')
-                    WHEN square < double('inf') THEN sqrt(square - shift * shift)
-                    ELSE double('nan') END AS stddev""",
-            "low",
-            "high",
+        .withColumns(
+            {
+                "n_passes": F.expr("n_passes + int(clipped)"),
+                "mean": F.expr("if(low = high, low, mean)"),
+                "stddev": stddev,
+            }
         )
+        .select(*state.columns)
     )

@@ -18,7 +18,7 @@ from cabstand.sources.workspace import materialize
 
 _LINK = ("src", "dst")
 
-_CELLS_PER_TASK = 4_000_000
+_CELLS_PER_TASK = 1_000_000
 
 
 def route_links(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:

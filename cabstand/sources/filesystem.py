@@ -1,4 +1,4 @@
-"""Small text files on the cluster's file system, for which PySpark has no API of its own."""
+"""Listings and small text files on the cluster's file system, for which PySpark has no API."""
 
 import re
 import uuid
@@ -26,6 +26,11 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._filesystem.isFile(self._child(name))
 
+    def names(self) -> list[str]:
+        """The files and folders directly inside, except those that Spark treats as hidden."""
+        found = [status.getPath().getName() for status in self._filesystem.listStatus(self._path)]
+        return [name for name in found if not name.startswith(("_", "."))]
+
     def read_text(self, name: str) -> str:
         stream = self._filesystem.open(self._child(name))
         try:

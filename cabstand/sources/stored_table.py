@@ -154,10 +154,12 @@ class StoredTable:
             self._keys,
             "left_semi",
         )
-        return {_part_of(row.file_path) for row in matches.select("file_path").distinct().collect()}
+        files = matches.select("file_path").distinct().collect()
+        return {re.match(_PART_IN_URI, row.file_path)[1] for row in files}
 
     def _write(self, rows: DataFrame) -> set[str]:
-        folder = self._locate(uuid.uuid4().hex)
+        write_id = uuid.uuid4().hex
+        folder = self._locate(write_id)
         rows = rows.selectExpr(*map(quoted, self._schema.names))
         if self._partitioned:
             # The keys stay in the files; this column only keeps their rows apart.
@@ -167,8 +169,7 @@ class StoredTable:
             rows.repartitionByRange(*self._keys).write.parquet(folder)
         else:
             rows.write.parquet(folder)
-        written = self._spark.read.schema(self._schema).parquet(folder, recursiveFileLookup=True)
-        return {_part_of(uri) for uri in written.inputFiles()}
+        return {f"{write_id}/{name}" for name in Folder(self._spark, folder).names()}
 
     def _publish(
         self, base: _Version, rows: DataFrame, replaced: Collection[str], change: Change | None
@@ -194,7 +195,3 @@ class StoredTable:
 
 def _file_name(version: int) -> str:
     return f"{version:012d}.json"
-
-
-def _part_of(uri: str) -> str:
-    return re.match(_PART_IN_URI, uri)[1]

@@ -1,12 +1,14 @@
-"""Stopping a job at the worst moments."""
+"""Stopping a job at the worst moments, and losing part of its work."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame
 
 from cabstand.sources.filesystem import Folder
+from tests.comparison import assert_same_rows
 
 STOP_POINTS = ["before publishing", "after publishing"]
 
@@ -24,3 +26,19 @@ def stopped(point: str) -> Iterator[None]:
     with mock.patch.object(Folder, "create_text", fail):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+def assert_survives_lost_shuffle_output(df: DataFrame) -> None:
+    """Run a plan, forget one map task's output in each of its shuffles, and finish it again.
+
+    That is what the loss of an executor comes to: some tasks run again, and others' output stays.
+    """
+    context = df.sparkSession.sparkContext._jsc.sc()
+    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager()
+    first_id = context.newShuffleId()
+    undisturbed = df.toArrow()
+    shuffles = list(filter(tracker.containsShuffle, range(first_id, context.newShuffleId())))
+    assert shuffles
+    for shuffle in shuffles:
+        tracker.unregisterMapOutput(shuffle, 0, executor.shuffleServerId())
+    assert_same_rows(df, undisturbed)
