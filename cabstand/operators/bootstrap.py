@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import hashed_normal
 from cabstand.operators.joins import broadcast_if_small, join_null_safe
+from cabstand.sources.workspace import checkpoint
 
 
 def bootstrap_means(
@@ -27,7 +28,7 @@ def bootstrap_means(
         f" AND pow(x - mean, 2) * {n_draws} > n_values * variance)"
     )
     groups = (
-        join_null_safe(df, broadcast_if_small(moments), by)
+        join_null_safe(df, broadcast_if_small(checkpoint(moments)), by)
         .withColumn("stands_out", stands_out)
         .groupBy(*by, "n_values", "mean")
         .agg(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.joins import broadcast_if_small, join_null_safe
-from cabstand.sources.workspace import materialize
+from cabstand.sources.workspace import checkpoint, materialize
 
 # The change in log-odds when a chance of _before moves by _step.
 _LOG_ODDS_STEP = "ln(1 + try_divide(_step, _before)) - ln(1 - try_divide(_step, 1 - _before))"
@@ -53,7 +53,8 @@ class EffectsModel:
                 )
                 .select(feature, F.expr(_LOG_ODDS_STEP if logistic else "_step").alias("_effect"))
             )
-            model = cls(intercept, {**model.effects, feature: broadcast_if_small(effect)}, logistic)
+            effects = {**model.effects, feature: broadcast_if_small(checkpoint(effect))}
+            model = cls(intercept, effects, logistic)
         return model
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:

@@ -1,9 +1,8 @@
-"""Joins of a large table with a summary of unknown size.
+"""Joins of a large table with a lookup or summary of unknown size.
 
-Spark decides on a broadcast from file sizes, which is right for stored tables such as the zone
-lookup. For an aggregate it only has a guess, and learns better after it has shuffled the large
-side. These helpers measure the summary first. One that is too big to broadcast is joined by
-shuffle, where adaptive execution splits the hot keys.
+Unless a table comes straight from files, Spark can only guess its size, and learns better after it
+has shuffled the large side. These helpers measure it first. One that is too big to broadcast is
+joined by shuffle, where adaptive execution splits the hot keys.
 """
 
 from collections.abc import Sequence
@@ -12,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.names import quoted
-from cabstand.sources.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _WORD = 8
@@ -36,9 +34,11 @@ def measure_bytes(df: DataFrame) -> int:
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Compute and measure ``df`` now, and mark it for broadcast if it is small."""
-    saved = checkpoint(df)
-    return broadcast_within_limit(saved, measure_bytes(saved))
+    """Measure ``df`` now, and mark it for broadcast if it is small.
+
+    The join reads it again, so checkpoint it first if it is costly to compute.
+    """
+    return broadcast_within_limit(df, measure_bytes(df))
 
 
 def join_null_safe(

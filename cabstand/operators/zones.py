@@ -1,8 +1,8 @@
 """Lookups of a trip's two ends in the zone table. All work on streams too.
 
 A zone is its name, not its id: some names have several ids. Ids must be unique in the lookup.
-No join here carries a hint. Spark broadcasts the lookup while its files are smaller than
-``spark.sql.autoBroadcastJoinThreshold``, and shuffles beyond that.
+The lookup is measured when a function is called. While it is small it is broadcast, so that the
+trips stay where they are, whatever Spark can or cannot guess about its size.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.operators.joins import broadcast_if_small
+
 TripEnd = Literal["pickup", "dropoff"]
 
 LOCATION_COLUMN = {"pickup": "pulocationid", "dropoff": "dolocationid"}
@@ -27,16 +29,15 @@ def with_zone(
 
     An inner join drops the trips with a null or unknown id; a left join gives them nulls.
     """
-    lookup = zones.selectExpr(
-        "locationid AS _locationid", *(f"{name} AS {end}_{name}" for name in attributes)
-    )
-    matched = F.expr(f"{LOCATION_COLUMN[end]} = _locationid")
-    return trips.join(lookup, matched, how).drop("_locationid")
+    return _look_up(trips, broadcast_if_small(zones), end, attributes, how)
 
 
 def with_zone_names(trips: DataFrame, zones: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``pickup_zone`` and ``dropoff_zone``."""
-    return with_zone(with_zone(trips, zones, "pickup", how=how), zones, "dropoff", how=how)
+    lookup = broadcast_if_small(zones)
+    for end in LOCATION_COLUMN:
+        trips = _look_up(trips, lookup, end, ["zone"], how)
+    return trips
 
 
 def named(zones: DataFrame) -> DataFrame:
@@ -56,3 +57,13 @@ def changing_zone(trips: DataFrame, zones: DataFrame, null_safe: bool = False) -
     """
     same_name = "pickup_zone <=> dropoff_zone" if null_safe else "pickup_zone = dropoff_zone"
     return with_zone_names(trips, zones).where(f"NOT ({same_name})")
+
+
+def _look_up(
+    trips: DataFrame, zones: DataFrame, end: TripEnd, attributes: Sequence[str], how: str
+) -> DataFrame:
+    lookup = zones.selectExpr(
+        "locationid AS _locationid", *(f"{name} AS {end}_{name}" for name in attributes)
+    )
+    matched = F.expr(f"{LOCATION_COLUMN[end]} = _locationid")
+    return trips.join(lookup, matched, how).drop("_locationid")

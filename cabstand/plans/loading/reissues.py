@@ -7,6 +7,7 @@ from cabstand.operators.joins import broadcast_if_small, join_null_safe
 from cabstand.schema import DELIVERY, ISSUE_SCHEMA
 from cabstand.sources.results import result_path
 from cabstand.sources.stored_table import Change, StoredTable
+from cabstand.sources.workspace import checkpoint
 
 
 class TripArchive:
@@ -22,7 +23,7 @@ class TripArchive:
     def start_from(self, trips: DataFrame) -> None:
         """Store the trips as first delivered, unless that has been done. Reissues stay."""
         if self._table.paths():
-            corrected = broadcast_if_small(self._stored_issues())
+            corrected = broadcast_if_small(checkpoint(self._stored_issues()))
             trips = join_null_safe(trips, corrected, DELIVERY, "left_anti")
         self._table.replace_partitions(
             trips.withColumn("issue_no", F.lit(None).cast("int")), Change("first delivery")
@@ -34,9 +35,8 @@ class TripArchive:
         All of them change at once, and the files of other deliveries are not rewritten.
         """
         offered = reissues.groupBy(*DELIVERY).agg(F.max("issue_no").alias("issue_no"))
-        due = join_null_safe(offered, self._stored_issues(), DELIVERY, "left").where(
-            "stored_issue IS NULL OR issue_no > stored_issue"
-        )
+        compared = join_null_safe(offered, self._stored_issues(), DELIVERY, "left")
+        due = checkpoint(compared.where("stored_issue IS NULL OR issue_no > stored_issue"))
         self._table.replace_partitions(
             join_null_safe(reissues, broadcast_if_small(due), [*DELIVERY, "issue_no"], "left_semi")
         )

@@ -13,6 +13,7 @@ from cabstand.operators.cumulative import exact_quantiles, with_running_totals
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.period import DEFAULT_PERIOD, Period
 from cabstand.schema import CONTINUOUS_MEASURES, DELIVERY, DROPOFF, ROUTE
+from cabstand.sources.workspace import checkpoint
 
 
 def reconcile_totals(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -51,7 +52,7 @@ def fare_outliers(
     )
     allowance = spreads * (F.col("q3_fare") - F.col("q1_fare"))
     usual = F.col("fare_amount").between(F.col("q1_fare") - allowance, F.col("q3_fare") + allowance)
-    return fares.join(broadcast_if_small(routes), list(ROUTE)).where(~usual)
+    return fares.join(broadcast_if_small(checkpoint(routes)), list(ROUTE)).where(~usual)
 
 
 def normal_fare_per_mile(

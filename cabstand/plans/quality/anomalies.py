@@ -10,7 +10,7 @@ from cabstand.functions.numbers import is_finite, log_band
 from cabstand.functions.trips import billing_gap, duration_seconds
 from cabstand.operators.cleaning import clean
 from cabstand.operators.cumulative import exact_quantiles
-from cabstand.operators.joins import broadcast_within_limit, measure_bytes
+from cabstand.operators.joins import broadcast_if_small
 from cabstand.period import DEFAULT_PERIOD, Period
 from cabstand.schema import ROUTE, TRIP_COLUMNS
 from cabstand.sources.workspace import checkpoint
@@ -66,7 +66,7 @@ def anomaly_scores(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFra
     )
     norms = checkpoint(_norms(scored, [aspect.name for aspect in aspects]))
     overall = {row.aspect: row for row in norms.where("peers IS NULL").collect()}
-    norms = broadcast_within_limit(norms, measure_bytes(norms))
+    norms = broadcast_if_small(norms)
     for index, aspect in enumerate(aspects):
         scored = _with_score(scored, aspect, norms, overall.get(index, Row(centre=0, spread=0)))
 

@@ -11,6 +11,7 @@ from cabstand.operators.cumulative import exact_quantiles
 from cabstand.operators.joins import broadcast_if_small, join_null_safe
 from cabstand.operators.ranking import top_k_per_group
 from cabstand.schema import DELIVERY, DROPOFF, TRIP_COLUMNS
+from cabstand.sources.workspace import checkpoint
 
 
 def reissue_changes(trips: DataFrame, reissues: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def reissue_changes(trips: DataFrame, reissues: DataFrame) -> DataFrame:
     ``revenue_change`` is the change in the sum of the finite totals.
     """
     issue = [*DELIVERY, "issue_no"]
-    newest = broadcast_if_small(reissues.groupBy(*DELIVERY).agg(F.max("issue_no")).toDF(*issue))
+    highest = reissues.groupBy(*DELIVERY).agg(F.max("issue_no").alias("issue_no"))
+    newest = broadcast_if_small(checkpoint(highest))
     old = join_null_safe(trips, newest, DELIVERY).withColumn("is_new", F.lit(False))
     new = join_null_safe(reissues, newest, issue, "left_semi").withColumn("is_new", F.lit(True))
     total = F.when(is_finite("total_amount"), F.col("total_amount")).otherwise(0.0)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.functions.names import quoted
-from cabstand.operators.joins import broadcast_within_limit, join_null_safe, measure_bytes
+from cabstand.operators.joins import broadcast_if_small, join_null_safe
 from cabstand.sources.filesystem import Folder
 from cabstand.sources.workspace import checkpoint, materialize
 
@@ -148,12 +148,8 @@ class StoredTable:
         wanted, leading = checkpoint(rows.select(*self._keys).distinct()), self._keys[0]
         # This range reaches the Parquet reader, which then skips the parts that lie outside it.
         low, high = (wanted.agg(extreme(leading)).scalar() for extreme in (F.min, F.max))
-        matches = join_null_safe(
-            stored.where(F.col(leading).between(low, high) | F.isnull(leading)),
-            broadcast_within_limit(wanted, measure_bytes(wanted)),
-            self._keys,
-            "left_semi",
-        )
+        in_range = stored.where(F.col(leading).between(low, high) | F.isnull(leading))
+        matches = join_null_safe(in_range, broadcast_if_small(wanted), self._keys, "left_semi")
         files = matches.select("file_path").distinct().collect()
         return {re.match(_PART_IN_URI, row.file_path)[1] for row in files}
 

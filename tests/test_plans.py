@@ -41,8 +41,10 @@ def test_cross_zone_report_scans_once_and_shuffles_only_partial_means(trips, zon
     assert "partial_avg" in plan
 
 
-def test_lookup_is_not_broadcast_beyond_spark_s_limit(configure, trips, zones):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
+def test_lookup_is_broadcast_up_to_the_limit_and_not_beyond(configure, monkeypatch, trips, zones):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert physical_plan(core.cross_zone_averages(trips, zones)).count("BroadcastHashJoin") == 2
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
     assert "Broadcast" not in physical_plan(core.cross_zone_averages(trips, zones))
 
 
