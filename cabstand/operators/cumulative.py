@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from cabstand.operators.joins import join_null_safe
 from cabstand.sources.workspace import checkpoint, materialize
 
+_SAMPLES_PER_SLICE = 50
+
 
 def with_grand_total(df: DataFrame, column: str) -> DataFrame:
     """Add ``total_<column>``, the sum over all rows. ``df`` is computed once, now."""
@@ -24,11 +26,12 @@ def with_running_totals(
     A plain window sends a whole group through one task. Here the rows are cut into slices of about
     equal size along the sort order, each slice is summed on its own, and the sums of earlier slices
     are added. Rows that tie in ``order`` share a slice, so it should be close to unique.
+
+    The rows are shuffled once, but their keys are read beforehand. So ``df`` must give the same
+    rows each time, and should be stored first if it is costly to compute.
     """
-    # The borders come from a sample. Storing the slices fixes them for both uses below.
-    sliced = materialize(
-        df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = _with_slice(df, [*by, *order], n_tasks)
     piece = ["_slice", *by]
     in_order = Window.partitionBy(*piece).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -43,7 +46,6 @@ def with_running_totals(
         overall[total] = F.coalesce(f"_all_{name}", total)
 
     # One task for each slice; partitioning by hash would give some tasks several.
-    n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     summed = sliced.repartitionById(n_tasks, "_slice").withColumns(local)
     # Only a slice's first and last group can reach into another: two rows per shuffle partition.
     carried = F.broadcast(_sums_across_slices(sliced, columns, by))
@@ -51,6 +53,26 @@ def with_running_totals(
     return joined.withColumns(overall).select(*df.columns, *overall)
 
 
+def _with_slice(df: DataFrame, keys: Sequence[str], n_slices: int) -> DataFrame:
+    """Add ``_slice``, the number of borders at or below a row's keys.
+
+    The borders are taken from a sample, once. Any would give right totals; these give even tasks.
+    """
+    key = F.struct(*keys)
+    fraction = min(1.0, _SAMPLES_PER_SLICE * n_slices / max(df.count(), 1))
+    sample = df.select(key.alias("key")).sample(fraction=fraction, seed=0)
+    in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    picks = f"transform(sequence(1L, {n_slices}), i -> get(keys, int(size(keys) * i / {n_slices})))"
+    as_json = in_order.selectExpr(f"to_json(array_compact({picks}))").first()[0]
+    borders = F.sort_array(F.from_json(F.lit(as_json), in_order.schema["keys"].dataType))
+
+    df, found = df.withColumn("_slice", F.lit(0)), F.col("_slice")
+    for bit in reversed(range((n_slices - 1).bit_length())):
+        is_beyond = F.get(borders, found + (2**bit - 1)) <= key
+        df = df.withColumn("_slice", found + F.when(is_beyond, 2**bit).otherwise(0))
+    return df
+
+
 def _sums_across_slices(sliced: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """For the groups that span several slices: the sums before each slice, and over all."""
     in_order = Window.partitionBy(*by).orderBy("_slice")
@@ -92,7 +114,7 @@ def exact_quantiles(
         for name, q in quantiles.items()
     ]
     return (
-        with_running_totals(histogram, ["n"], [value], by)
+        with_running_totals(materialize(histogram), ["n"], [value], by)
         .groupBy(*by)
         .agg(F.sum("n").alias("n_values"), *picks)
     )

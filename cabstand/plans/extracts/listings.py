@@ -18,17 +18,18 @@ def tip_percentages(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFr
 
 
 def ledger(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """All clean trips, numbered by drop-off time and then total, with the running revenue."""
+    """All clean trips, numbered by drop-off time and then total, with the running revenue.
+
+    ``trips`` must fall into the same partitions whenever it is read, as files do.
+    """
     order = [DROPOFF, "total_amount"]
-    # A serial number lets a long run of equal trips spread over several tasks. Sorting first
-    # makes a retried task hand out the same numbers again.
+    # Ordered by the partition they come from, a long run of equal trips spreads over many tasks.
     entries = (
         clean(trips, period)
         .select(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"serial": F.monotonically_increasing_id(), "trips": F.lit(1)})
+        .withColumns({"origin": F.spark_partition_id(), "trips": F.lit(1)})
     )
-    return with_running_totals(entries, ["trips", "total_amount"], [*order, "serial"]).select(
+    return with_running_totals(entries, ["trips", "total_amount"], [*order, "origin"]).select(
         F.col("running_trips").alias("trip_no"),
         *order,
         F.col("running_total_amount").alias("running_total"),

@@ -13,7 +13,7 @@ from cabstand.operators.cumulative import exact_quantiles, with_running_totals
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.period import DEFAULT_PERIOD, Period
 from cabstand.schema import CONTINUOUS_MEASURES, DELIVERY, DROPOFF, ROUTE
-from cabstand.sources.workspace import checkpoint
+from cabstand.sources.workspace import checkpoint, materialize
 
 
 def reconcile_totals(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -97,7 +97,7 @@ def measure_drift(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFram
         .agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
     )
     return (
-        with_running_totals(side_by_side, ["new", "old"], ["value"], pair)
+        with_running_totals(materialize(side_by_side), ["new", "old"], ["value"], pair)
         .where("total_new > 0 AND total_old > 0")
         .groupBy(*pair)
         .agg(
