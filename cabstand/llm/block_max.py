@@ -31,9 +31,11 @@ class SparseRows:
         cells = ranges(self.terms.offsets[rows], lengths)
         return SparseRows(Ragged.from_lengths(self.terms.values[cells], lengths), self.weights[cells])
 
+    def norms(self) -> np.ndarray:
+        return np.sqrt(self.terms.with_values(self.weights**2).sums())
+
     def normalised(self) -> "SparseRows":
-        norms = np.sqrt(self.terms.with_values(self.weights**2).sums())
-        return SparseRows(self.terms, self.weights / np.repeat(norms, self.terms.lengths))
+        return SparseRows(self.terms, self.weights / np.repeat(self.norms(), self.terms.lengths))
 
 
 class BlockMaxIndex:

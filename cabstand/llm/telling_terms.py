@@ -21,10 +21,10 @@ from cabstand.llm.words import Words, blocks, pieces, window_hashes, word_hashes
 _STEM_BYTES = (4, 5, 6)
 _SKETCH_SIZE = 32
 _BLOCK_BYTES = 8 * 1024 * 1024
-# A telling term is at least so many times more common with label 1 than with label 0.
-_MIN_LIFT = 4
-# About so many terms may pass for telling by chance.
-_FALSE_TERMS = 1.0
+# A telling term is at least so many times more common with label 1 than with label 0. A stem lumps
+# words together, and would blur those that it covers unless nearly all of them are telling.
+_MIN_WORD_LIFT = 4
+_MIN_STEM_LIFT = 30
 
 
 class TermCounter:
@@ -69,7 +69,10 @@ def without_copies(sample: DataFrame) -> DataFrame:
 
 
 def telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The hashes of at most ``max_terms`` terms that mark label 1, the surest first, by G-test."""
+    """The hashes of at most ``max_terms`` terms that mark label 1, the surest first.
+
+    A term's tie with the labels must make them likelier by a factor of the number of examples.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, _BLOCK_BYTES):
@@ -95,9 +98,10 @@ def telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
         + _log_likelihood(all_ones - ones, n_all - n)
         - _log_likelihood(F.lit(all_ones), F.lit(n_all))
     )
+    min_lift = F.when(F.col("term") % 2 == 0, _MIN_WORD_LIFT).otherwise(_MIN_STEM_LIFT)
     chosen = (
-        counts.where(ones / all_ones >= _MIN_LIFT * (n - ones) / (n_all - all_ones))
-        .where(surprise >= math.log(n_all / _FALSE_TERMS))
+        counts.where(ones / all_ones >= min_lift * (n - ones) / (n_all - all_ones))
+        .where(surprise >= math.log(n_all))
         .orderBy(F.desc(surprise), "term")
         .limit(max_terms)
     )
@@ -105,8 +109,10 @@ def telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
 
 
 def _terms(texts: Sequence[bytes]) -> list[Ragged]:
-    words = Words.split(texts, at_punctuation=True)
-    return [words.hashes(), *map(words.stem_hashes, _STEM_BYTES)]
+    """The hashes of the words, which are even, and those of each length of stem, which are odd."""
+    words, one = Words.split(texts, at_punctuation=True), np.uint64(1)
+    whole, stems = words.hashes(), map(words.stem_hashes, _STEM_BYTES)
+    return [whole.with_values(whole.values & ~one), *(s.with_values(s.values | one) for s in stems)]
 
 
 def _term_sets(texts: Sequence[bytes]) -> list[np.ndarray]:

@@ -39,12 +39,16 @@ class _Examples:
     labels: np.ndarray
 
     def nearest(self, counts: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        return self.index.search(_tf_idf(counts, self.idf), k)
+        return self.index.search(_tf_idf(counts, self.idf).normalised(), k)
 
-    def vote(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """The share of label 1 in each text's votes, which are weighted by their cosine."""
-        in_favour = np.append(self.labels, 0)[rows] * cosines
-        return in_favour.sum(axis=1) / (cosines.sum(axis=1) + _DOUBT)
+    def vote(self, counts: SparseRows, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """How strongly each text's neighbours, weighted by their squared cosines, are for label 1.
+
+        A cosine cannot tell one stray term from many, so their share counts by the vector's length.
+        """
+        weights = cosines**2
+        share = (np.append(self.labels, 0)[rows] * weights).sum(1) / (weights.sum(1) + _DOUBT)
+        return np.log1p(share * _tf_idf(counts, self.idf).norms() / self.idf.max(initial=1))
 
     def evidence(self, rows: np.ndarray, cosines: np.ndarray) -> pa.ListArray:
         found = rows >= 0
@@ -84,7 +88,8 @@ class ToxicityClassifier:
         counter = TermCounter(telling_terms(sample, max_terms))
         idf = _inverse_document_frequencies(docs.select(text), counter)
         doc_ids, known, counts = _counted_examples(sample, counter)
-        examples = _Examples(counter, idf, BlockMaxIndex(_tf_idf(counts, idf)), doc_ids, known)
+        index = BlockMaxIndex(_tf_idf(counts, idf).normalised())
+        examples = _Examples(counter, idf, index, doc_ids, known)
         return cls(examples, k, *_calibration(_votes_of_the_others(examples, counts, k), known))
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -99,8 +104,9 @@ class ToxicityClassifier:
 
         @F.arrow_udf(_SCORE_FIELDS)
         def judge(texts: pa.Array) -> pa.Array:
-            nearest = examples.nearest(examples.counter.count(texts), k)
-            scores = sigmoid(intercept + slope * examples.vote(*nearest))
+            counts = examples.counter.count(texts)
+            nearest = examples.nearest(counts, k)
+            scores = sigmoid(intercept + slope * examples.vote(counts, *nearest))
             fields = [scores, (scores >= threshold).astype(np.int32), examples.evidence(*nearest)]
             return pa.StructArray.from_arrays(fields, ["score", "predicted", "evidence"])
 
@@ -109,7 +115,7 @@ class ToxicityClassifier:
 
 def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     weights = (1 + np.log(counts.weights)) * idf[counts.terms.values]
-    return SparseRows(counts.terms, weights).normalised()
+    return SparseRows(counts.terms, weights)
 
 
 def _inverse_document_frequencies(texts: DataFrame, counter: TermCounter) -> np.ndarray:
@@ -148,7 +154,7 @@ def _votes_of_the_others(examples: _Examples, counts: SparseRows, k: int) -> np.
     """The vote on each example by its ``k`` nearest, not counting itself."""
     rows, cosines = examples.nearest(counts, k + 1)
     is_other = rows != np.arange(len(rows))[:, None]
-    return examples.vote(rows, cosines * (is_other & (np.cumsum(is_other, axis=1) <= k)))
+    return examples.vote(counts, rows, cosines * (is_other & (np.cumsum(is_other, axis=1) <= k)))
 
 
 def _calibration(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

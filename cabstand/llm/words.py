@@ -67,10 +67,10 @@ class Words:
         return Ragged(hash_spans(self.data, self.starts, self.lengths), self.offsets)
 
     def stem_hashes(self, n_bytes: int) -> Ragged:
-        """Hashes of the first bytes of all words that have so many; none equals a word's hash."""
+        """Hashes of the first bytes of all words that have so many."""
         starts = Ragged(self.starts, self.offsets).where(self.lengths >= n_bytes)
         lengths = np.full(len(starts.values), n_bytes)
-        return starts.with_values(~hash_spans(self.data, starts.values, lengths))
+        return starts.with_values(hash_spans(self.data, starts.values, lengths))
 
 
 def word_hashes(texts: pa.Array | pa.ChunkedArray, at_punctuation: bool = False) -> Ragged:
