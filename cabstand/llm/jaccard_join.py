@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cabstand.llm.components import connected_components, contracted, renamed
 from cabstand.llm.frames import ceil_div, computed_once, let, stored
-from cabstand.llm.shingle_sets import shingle_sets
+from cabstand.llm.shingle_sets import PARITY_WORDS, shingle_sets
 
 _MAX_MATCHES = 8
 # Verifying a candidate costs as much as joining one list entry for so many of its shingles.
@@ -58,7 +58,7 @@ class JaccardJoin:
         classes = stored(
             sets.where(F.isnotnull("set_key"))
             .groupBy("set_key", "size", _cheapest_matches(exact).alias("matches"))
-            .agg(F.min("doc_id").alias("id"), F.first("shared").alias("shared"))
+            .agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("shared", "parity")))
         )
         rows = sets.select("doc_id", F.col("size").alias("n_shingles"), "set_key")
         linkable = rows.join(classes.selectExpr("set_key", "id AS class_id"), "set_key")
@@ -72,7 +72,7 @@ class JaccardJoin:
         use ``components``, which does not list them.
         """
         entries = self._prefix_entries(self.classes.withColumn("group", F.col("id")))
-        return self._verified(_pairs_across_groups(entries))
+        return self._verified(_pairs_across_groups(entries, self.threshold))
 
     def components(self) -> DataFrame:
         """``members`` with ``component_id``, the lowest id that can be reached over links.
@@ -84,7 +84,8 @@ class JaccardJoin:
         entries = self._prefix_entries(self.classes.withColumn("group", F.col("id")))
         groups = stored(connected_components(self._verified(_pairs_with_leaders(entries))))
         grouped = renamed(self.classes.withColumn("group", F.col("id")), "group", groups)
-        remaining = self._verified(_pairs_across_groups(self._prefix_entries(grouped)))
+        entries = self._prefix_entries(grouped)
+        remaining = self._verified(_pairs_across_groups(entries, self.threshold))
 
         result = self.members.withColumn("component_id", F.col("class_id"))
         result = renamed(result, "component_id", groups)
@@ -94,23 +95,23 @@ class JaccardJoin:
 
     def _prefix_entries(self, classes: DataFrame) -> DataFrame:
         """A row for each shared shingle in each prefix; a set's own shingles come before them."""
-        n_own = F.col("size") - F.size("shared")
-        n_listed = F.size("shared") - _least_overlap(self.threshold) + F.col("matches")
-        prefixes = classes.select(
-            "id", "group", "size", "matches", n_own.alias("n_own"), F.slice("shared", 1, n_listed)
-        ).toDF("id", "group", "size", "matches", "n_own", "prefix")
-        return prefixes.select("*", F.posexplode("prefix").alias("place", "shingle")).selectExpr(
-            "shingle", "id", "group", "size", "matches", "n_own + place AS position"
+        n_shared = F.size("shared")
+        n_listed = n_shared - _least_overlap(self.threshold) + F.col("matches")
+        return (
+            classes.withColumns({"n_shared": n_shared, "prefix": F.slice("shared", 1, n_listed)})
+            .select("*", F.posexplode("prefix").alias("place", "shingle"))
+            .withColumn("position", F.expr("size - n_shared + place"))
+            .select("shingle", "id", "size", "n_shared", "matches", "position", "group", "parity")
         )
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The links among ``pairs``, which has the entries ``x`` and ``y`` of common shingles."""
         x, y = F.col("x"), F.col("y")
         t = self.threshold
-        overlap = ceil_div((x["size"] + y["size"]) * t.numerator, t.numerator + t.denominator)
+        overlap = _overlap(x["size"], y["size"], t)
         needed = F.least(x.matches, y.matches)
         candidates = (
-            pairs.where(overlap <= F.least(x["size"], y["size"]))
+            pairs.where(overlap <= F.least(x.n_shared, y.n_shared))
             .where(x.position < x["size"] - overlap + needed)
             .where(y.position < y["size"] - overlap + needed)
             .groupBy(F.least(x.id, y.id).alias("a"), F.greatest(x.id, y.id).alias("b"))
@@ -142,6 +143,12 @@ def drop_near_duplicates(
     return docs.join(duplicates, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
+def _overlap(size: Column, other_size: Column, threshold: Fraction) -> Column:
+    """How many shingles two sets of these sizes must share to be similar."""
+    share = threshold / (1 + threshold)
+    return ceil_div((size + other_size) * share.numerator, share.denominator)
+
+
 def _least_overlap(threshold: Fraction) -> Column:
     """How many shingles a set shares with any set that is similar to it, at least."""
     return ceil_div(F.col("size") * threshold.numerator, threshold.denominator)
@@ -171,8 +178,8 @@ def _cheapest_matches(threshold: Fraction) -> Column:
     return F.array_min(options)["m"]
 
 
-def _entry() -> Column:
-    return F.struct("id", "group", "size", "matches", "position")
+def _entry(*more: str) -> Column:
+    return F.struct("id", "size", "n_shared", "matches", "position", *more)
 
 
 def _pairs_with_leaders(entries: DataFrame) -> DataFrame:
@@ -187,35 +194,49 @@ def _pairs_with_leaders(entries: DataFrame) -> DataFrame:
     return pairs.where("x.id != y.id")
 
 
-def _pairs_across_groups(entries: DataFrame) -> DataFrame:
+def _pairs_across_groups(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair the entries of a list that are in different groups, each pair once.
 
     Only entries outside a list's largest group look for partners, so that group is never compared
     with itself. Long lists are cut into tiles, which spreads their pairs over many tasks.
+
+    A big group has many near misses around it. Those that cannot match even the smallest set on a
+    list leave it, and the parities (Sandes et al., 2020) rule out most others inside the join.
     """
     lists = stored(
         entries.groupBy("shingle", "group")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("size").alias("size"))
         .groupBy("shingle")
         .agg(
+            F.min("size").alias("least_size"),
             F.max_by("group", "count").alias("largest"),
             ceil_div(F.sum("count") - F.max("count"), _TILE).alias("n_rows"),
             ceil_div(F.sum("count"), _TILE).alias("n_columns"),
         )
         .where("n_rows > 0")
     )
-    contested = stored(entries.join(lists, "shingle"))
+    at_best = _overlap(F.col("size"), F.col("least_size"), threshold)
+    contested = stored(
+        entries.join(lists, "shingle")
+        .where(at_best <= F.col("n_shared"))
+        .where(F.col("position") < F.col("size") - at_best + F.col("matches"))
+    )
 
     def tiled(side: DataFrame, name: str, own: str, every: str) -> DataFrame:
         return side.select(
             "shingle",
             "largest",
-            _entry().alias(name),
+            _entry("group", "parity").alias(name),
             F.pmod(F.xxhash64("id"), F.col(f"n_{own}s")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every),
         )
 
     outsiders = tiled(contested.where("group != largest"), "x", "row", "column")
     everyone = tiled(contested, "y", "column", "row").drop("largest")
-    pairs = outsiders.join(everyone, ["shingle", "row", "column"])
-    return pairs.where("y.group = largest OR x.group < y.group")
+    flips = " + ".join(f"bit_count(x.parity[{n}] ^ y.parity[{n}])" for n in range(PARITY_WORDS))
+    most_common = F.expr(f"(x.n_shared + y.n_shared - ({flips})) DIV 2")
+    return (
+        outsiders.join(everyone, ["shingle", "row", "column"])
+        .where("y.group = largest OR x.group < y.group")
+        .where(most_common >= _overlap(F.col("x.size"), F.col("y.size"), threshold))
+    )

@@ -38,7 +38,12 @@ _PACKET_COLUMNS = "bucket int, block long, kind string, records binary"
 _PACKET_SCHEMA = pa.schema(
     {"bucket": pa.int32(), "block": pa.int64(), "kind": pa.string(), "records": pa.binary()}
 )
-_SET_COLUMNS = "doc_id long, size long, set_key binary, shared array<long>, counts array<float>"
+_SET_COLUMNS = (
+    "doc_id long, size long, set_key binary, "
+    "shared array<long>, counts array<float>, parity array<long>"
+)
+
+PARITY_WORDS = 8
 
 
 def shingle_sets(
@@ -48,7 +53,8 @@ def shingle_sets(
 
     If at least ``min_shared`` of a set is also in other documents, ``shared`` lists those shingles
     from the rarest on, ``counts`` has the number of documents with each, and ``set_key`` is equal
-    for equal sets. Otherwise the lists are empty and the key is null.
+    for equal sets. Otherwise the lists are empty and the key is null. Each listed shingle flips one
+    bit of ``parity``, so two lists differ in at least as many shingles as their parities in bits.
 
     A task needs about 20 times ``block_bytes`` of memory. Packets get small as the corpus grows, so
     choose at least 20 times the square root of its bytes: 16 MB up to 600 GB, 200 MB for 100 TB.
@@ -165,10 +171,19 @@ def _sets_of_block(packets: pa.Table, min_shared: Fraction) -> pa.Table:
             "set_key": pa.array(keys, pa.binary()),
             "shared": shared.to_arrow(),
             "counts": shared.with_values(counts[order].astype(np.float32)).to_arrow(),
+            "parity": _parities(shared).to_arrow(),
         }
     )
 
 
+def _parities(sets: Ragged) -> Ragged:
+    lengths = np.where(sets.lengths > 0, PARITY_WORDS, 0)
+    parities = Ragged.from_lengths(np.zeros(lengths.sum(), np.int64), lengths)
+    words, bits = np.divmod(sets.values.view(np.int64) % (64 * PARITY_WORDS), 64)
+    np.bitwise_xor.at(parities.values, parities.offsets[sets.owners()] + words, 1 << bits)
+    return parities
+
+
 def _pack(kind: str, fields: list[np.ndarray], borders: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """The number and the bytes of each stretch of records that is not empty.
 
