@@ -41,7 +41,7 @@ class JaccardJoin:
         docs: DataFrame,
         threshold: float = 0.75,
         shingle_words: int = 5,
-        block_bytes: int = 16 * 1024 * 1024,
+        block_bytes: int = 8 * 1024 * 1024,
     ) -> "JaccardJoin":
         """Index the whole ``text`` of each ``doc_id``; other columns are ignored.
 

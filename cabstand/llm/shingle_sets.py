@@ -57,7 +57,7 @@ def shingle_sets(
     bit of ``parity``, so two lists differ in at least as many shingles as their parities in bits.
 
     A task needs about 20 times ``block_bytes`` of memory. Packets get small as the corpus grows, so
-    choose at least 20 times the square root of its bytes: 16 MB up to 600 GB, 200 MB for 100 TB.
+    choose at least 20 times the square root of its bytes: 8 MB up to 170 GB, 200 MB for 100 TB.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
