@@ -1,7 +1,5 @@
 """Numeric expressions that are explicit about nulls, NaN and negative values."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,9 +35,3 @@ def hashed_uniform(*identity: Column | str) -> Column:
     Unlike ``rand``, it is the same in a retried task and under any partitioning.
     """
     return (F.shiftrightunsigned(F.xxhash64(*identity), 12) + 0.5) / float(2**52)
-
-
-def hashed_normal(*identity: Column | str) -> Column:
-    """A standard normal number that depends only on ``identity`` (Box-Muller transform)."""
-    radius = F.sqrt(-2 * F.log(hashed_uniform(*identity, F.lit("radius"))))
-    return radius * F.cos(math.tau * hashed_uniform(*identity, F.lit("angle")))

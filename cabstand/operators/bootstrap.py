@@ -2,61 +2,53 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.numbers import hashed_normal
 from cabstand.operators.joins import broadcast_if_small, join_null_safe
 from cabstand.sources.workspace import checkpoint
 
+# So many cells span one standard deviation around the mean, and also one doubling of a value.
+_CELLS_PER_UNIT = 64
+
 
 def bootstrap_means(
-    df: DataFrame, by: Sequence[str], value: str, n_replicates: int = 500, n_draws: int = 400
+    df: DataFrame, by: Sequence[str], value: str, n_replicates: int = 1000
 ) -> DataFrame:
     """Per group and ``replicate``: ``n_values``, the ``mean`` and a ``resampled_mean``.
 
-    A group of up to ``n_draws`` values is redrawn literally. In a larger one, only the values that
-    each carry over 1 / ``n_draws`` of its variance are, and there can't be more than ``n_draws`` of
-    them. All its other values enter by their sum, which is close to normal because none stands out.
+    Spark counts a group's values in narrow cells, of which there are some hundreds at any size. A
+    replicate redraws all n values from the cells in one exact multinomial draw. Where the values
+    in a cell differ, a normal term adds their spread, which is under 0.02% of the variance.
     """
-    df = df.select(*by, F.col(value).alias("x"))
+    df = df.select(*by, F.col(value).cast("double").alias("x"))
     moments = df.groupBy(*by).agg(
-        F.count("*").alias("n_values"), F.avg("x").alias("mean"), F.var_pop("x").alias("variance")
+        F.count("*").alias("n_values"), F.avg("x").alias("mean"), F.stddev_pop("x").alias("stddev")
     )
-    stands_out = F.expr(
-        f"n_values <= {n_draws} OR (variance > pow(1e-12 * mean, 2)"
-        f" AND pow(x - mean, 2) * {n_draws} > n_values * variance)"
+    cell = F.struct(
+        F.rint(F.expr("asinh(try_divide(x - mean, stddev))") * _CELLS_PER_UNIT),
+        F.rint(F.expr("log2(abs(x))") * _CELLS_PER_UNIT),
     )
-    groups = (
+    kept = [*by, "n_values", "mean"]
+    cells = (
         join_null_safe(df, broadcast_if_small(checkpoint(moments)), by)
-        .withColumn("stands_out", stands_out)
-        .groupBy(*by, "n_values", "mean")
-        .agg(
-            F.expr("sort_array(collect_list(x) FILTER (WHERE stands_out)) AS singles"),
-            F.expr("coalesce(avg(x) FILTER (WHERE NOT stands_out), 0) AS bulk_mean"),
-            F.expr("coalesce(var_pop(x) FILTER (WHERE NOT stands_out), 0) AS bulk_variance"),
-        )
+        .groupBy(*kept, cell.alias("cell"))
+        .agg(F.count("*").alias("n"), F.avg("x").alias("centre"), F.var_pop("x").alias("variance"))
+        .select(*kept, "n", "centre", "variance", F.xxhash64(*by, F.lit(0)).alias("seed"))
     )
 
-    # Among n draws from n values a given one comes up about equally often for any large n. A draw
-    # that lands beyond the single values stands for one from the bulk.
-    slots = f"int(least(n_values, {n_draws}))"
-    draw = f"get(singles, int(pmod(xxhash64(seed, i), {slots})))"
-    hits = f"transform(sequence(1, {slots}), i -> {draw})"
-    return (
-        groups.withColumn("replicate", F.expr(f"explode(sequence(1, {n_replicates}))"))
-        .withColumn("seed", F.xxhash64(*by, "replicate"))
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, "seed")
-        .withColumn("hits", F.expr(f"if(size(singles) > 0, array_compact({hits}), singles)"))
-        .withColumns({"n_bulk": F.expr("n_values - size(hits)"), "noise": hashed_normal("seed")})
-        .select(
-            *by,
-            "replicate",
-            "n_values",
-            "mean",
-            F.expr(
-                "(aggregate(hits, 0D, (total, hit) -> total + hit) + n_bulk * bulk_mean"
-                " + sqrt(n_bulk * bulk_variance) * noise) / n_values AS resampled_mean"
-            ),
-        )
-    )
+    # Spark has no multinomial draw. Nested, so that executors need not have this package.
+    def redraw(group: pa.Table) -> pa.Table:
+        group = group.sort_by("centre")
+        counts, centres, variances = (group[c].to_numpy() for c in ("n", "centre", "variance"))
+        chance, n = np.random.default_rng(group["seed"][0].as_py() % 2**64), counts.sum()
+        drawn = chance.multinomial(n, counts / n, n_replicates)
+        sums = drawn @ centres + np.sqrt(drawn @ variances) * chance.normal(size=n_replicates)
+        rows = group.select(kept).take(np.zeros(n_replicates, int))
+        rows = rows.append_column("replicate", pa.array(range(n_replicates), pa.int32()))
+        return rows.append_column("resampled_mean", pa.array(sums / n))
+
+    schema = f"{cells.select(kept).schema.toDDL()}, replicate int, resampled_mean double"
+    return cells.groupBy(*by).applyInArrow(redraw, schema.replace(" NOT NULL", ""))

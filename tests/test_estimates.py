@@ -135,3 +135,15 @@ def test_ranking_chances_match_a_literal_bootstrap(spark):
         np.testing.assert_allclose(month.avg_tip_pct, [tips.mean() for tips in groups])
         np.testing.assert_allclose(month.chance, literal_bootstrap(groups, 5), atol=0.1)
         assert month.chance.sum() == pytest.approx(min(5, len(groups)))
+
+
+def test_a_small_lead_in_rare_tips_is_not_taken_for_a_sure_one(spark):
+    # Four sure leaders, and two weekdays of 20,000 trips of which 385 and 372 tip 20%.
+    n_tipped = F.lit([20_000] * 4 + [385, 372])[F.col("day")]
+    trips = (
+        frame(spark, [trip(f"2022-03-{6 + day:02}") for day in range(6)])
+        .withColumns({"day": F.dayofweek(DROPOFF) - 1, "n": F.expr("explode(sequence(1, 20000))")})
+        .withColumn("tip_amount", F.when(F.col("n") <= n_tipped, 2.0).otherwise(0.0))
+    )
+    chances = dict(values(measures.tip_ranking_chances(trips), "dropoff_day", "chance"))
+    assert chances == pytest.approx({1: 1, 2: 1, 3: 1, 4: 1, 5: 0.69, 6: 0.31}, abs=0.06)
