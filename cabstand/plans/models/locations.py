@@ -1,6 +1,6 @@
 """Models of whole pick-up locations."""
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from cabstand.operators.clustering import k_means
 from cabstand.operators.cumulative import with_grand_total
 from cabstand.period import DEFAULT_PERIOD, Period
 from cabstand.plans.traffic.demand import daily_counts_by_location
-from cabstand.sources.workspace import materialize
+from cabstand.sources.workspace import checkpoint, materialize
 
 # A day counts towards a location's share with at most this multiple of its daily mean, plus
 # this many trips, so that one event doesn't raise the forecast for every day.
@@ -18,25 +18,20 @@ _SPIKE_LIMIT = 2
 
 
 def forecast_demand(
-    trips: DataFrame, recent_weeks: int = 8, period: Period = DEFAULT_PERIOD
+    trips: DataFrame, half_life_days: float = 28, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Actual and forecast trips for each day of the last month and each location seen before it.
 
-    The expected count is the location's share of the city, times the city's median on that weekday
-    in the recent weeks. The forecast is the median of a Poisson count with that mean, which is the
-    number with the least expected absolute error.
+    The expected count is the location's share of the city, times the city's level on that weekday.
+    The forecast is the median of a Poisson count with that mean, which is the number with the least
+    expected absolute error. All earlier days count, and by half less for each ``half_life_days``.
     """
     history, _ = period.split_last_month()
     days = materialize(daily_counts_by_location(trips, period)).withColumn(
         "weekday", F.weekday("dropoff_date")
     )
     past = days.where(F.col("dropoff_date") < history.end)
-    city = past.groupBy("dropoff_date", "weekday").agg(F.sum("n_trips").alias("city_trips"))
-    levels = (
-        city.where(F.col("dropoff_date") >= history.end - timedelta(weeks=recent_weeks))
-        .groupBy("weekday")
-        .agg(F.median("city_trips").alias("level"))
-    )
+    levels = _weekday_levels(past, history.end, half_life_days)
     return (
         days.where(F.col("dropoff_date") >= history.end)
         .join(_usual_shares(past), "pulocationid")
@@ -69,6 +64,29 @@ def rhythm_clusters(
     )
 
 
+def _weekday_levels(days: DataFrame, today: date, half_life_days: float) -> DataFrame:
+    """The city's ``level`` on each weekday: the weighted median of its daily totals.
+
+    A day far below the usual total is a gap in the deliveries, at most with a few late trips in it,
+    and says nothing of demand. Its weight fades to none.
+    """
+    totals = days.groupBy("dropoff_date", "weekday").agg(F.sum("n_trips").alias("n"))
+    city = checkpoint(totals.where("n > 0"))
+    usual = city.agg(F.percentile("n", 0.75)).scalar()
+    age = F.datediff(F.lit(today), "dropoff_date")
+    weight = F.pow(0.5, age / half_life_days) * F.pow(F.least(2 * F.col("n") / usual, F.lit(1)), 4)
+    weekday = Window.partitionBy("weekday")
+    share_so_far = F.sum("weight").over(weekday.orderBy("n")) / F.sum("weight").over(weekday)
+    return (
+        city.withColumn("weight", weight)
+        .where("weight > 0")
+        .withColumn("share_so_far", share_so_far)
+        .where("share_so_far >= 0.5")
+        .groupBy("weekday")
+        .agg(F.min("n").alias("level"))
+    )
+
+
 def _usual_shares(days: DataFrame) -> DataFrame:
     """The ``share`` of all trips that each location has, leaving its spikes aside."""
     limit = _SPIKE_LIMIT * (F.avg("n_trips").over(Window.partitionBy("pulocationid")) + 1)

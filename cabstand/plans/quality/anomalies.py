@@ -15,10 +15,15 @@ from cabstand.period import DEFAULT_PERIOD, Period
 from cabstand.schema import ROUTE, TRIP_COLUMNS
 from cabstand.sources.workspace import checkpoint
 
-# The score of a value that is NaN or infinite, and the highest there is.
+# The score of a value that is NaN or infinite. Those of all others approach it from below.
 MAX_SCORE = 100.0
 
-_MIN_PEERS = 8
+_SURCHARGES = ("extra", "mta_tax", "improvement_surcharge", "congestion_surcharge", "airport_fee")
+# No surcharge is ever rightly negative, so their scale leaps by this much just below zero.
+_NEGATIVE_LEAP = 10
+
+# With so many peers, their norm and that of all trips count the same.
+_HALF_TRUST_PEERS = 4
 _STEPS_PER_UNIT = 25
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 
@@ -46,17 +51,23 @@ def _aspects() -> list[_Aspect]:
         _Aspect("tip", F.expr("log1p(tip_amount / (fare_amount + 1))"), ("payment_type",), 0.15),
         _Aspect("tolls", F.expr("log1p(tolls_amount / 10)"), (length,), 0.3),
         _Aspect("total", F.log1p(F.abs(billing_gap())), ("vendorid",), 0.4),
+        *(_Aspect(name, _signed_log(F.col(name)), ("ratecodeid",), 0.5) for name in _SURCHARGES),
     ]
 
 
+def _signed_log(charge: Column) -> Column:
+    return F.when(charge < 0, -_NEGATIVE_LEAP - F.log1p(-charge)).otherwise(F.log1p(charge))
+
+
 def anomaly_scores(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each clean trip with an ``anomaly_score`` from 0 to 100 and its ``worst_aspect``.
 
     The distance is compared with the route's, the duration and tolls with trips of that length,
-    the fare with that length and tariff, the tip with the payment type's, and the gap between
-    total and charges with the vendor's. The score is the largest deviation from the peers' median,
-    in standard deviations as their quartiles suggest them; above 5 is worth a look. A trip with
-    too few peers is compared with all trips.
+    the fare with that length and tariff, the tip with the payment type's, each surcharge with the
+    tariff's, and the gap between total and charges with the vendor's. The score is about the
+    largest deviation from the peers' median, in standard deviations as their quartiles suggest
+    them, and bends smoothly towards 100. Above 5 is worth a look. The fewer peers a trip has, the
+    more it is compared with all trips.
     """
     aspects = _aspects()
     scored = clean(trips, period).select(
@@ -76,14 +87,17 @@ def anomaly_scores(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFra
 
 
 def _with_score(trips: DataFrame, aspect: _Aspect, norms: DataFrame, overall: Row) -> DataFrame:
-    """Add one aspect's score, going by the ``overall`` norm where the peers have none."""
+    """Add one aspect's score, by a blend of the peers' norm and the ``overall`` one."""
     value = F.col(f"{aspect.name}_value")
-    centre = F.coalesce("centre", F.lit(overall.centre))
-    spread = F.greatest(F.coalesce("spread", F.lit(overall.spread)), F.lit(aspect.min_spread))
-    deviation = F.least(F.abs(value - centre) / spread, F.lit(MAX_SCORE))
+    centre, spread = (
+        overall[name] + F.coalesce(F.col("trust") * (F.col(name) - overall[name]), F.lit(0))
+        for name in ("centre", "spread")
+    )
+    deviation = F.abs(value - centre) / F.greatest(spread, F.lit(aspect.min_spread))
+    score = F.nanvl(MAX_SCORE - MAX_SCORE**2 / (MAX_SCORE + deviation), F.lit(MAX_SCORE))
     return (
         trips.join(norms, F.expr(f"{aspect.name}_peers = peers"), "left")
-        .withColumn(f"{aspect.name}_score", F.when(value.isNull(), 0.0).otherwise(deviation))
+        .withColumn(f"{aspect.name}_score", F.when(value.isNull(), 0.0).otherwise(score))
         .drop(*norms.columns)
     )
 
@@ -99,13 +113,10 @@ def _norms(measured: DataFrame, names: list[str]) -> DataFrame:
         .withColumn("peers", F.expr("explode(array(peers, NULL))"))
     )
     quartiles = {"q1": Fraction(1, 4), "q2": Fraction(1, 2), "q3": Fraction(3, 4)}
-    return (
-        exact_quantiles(counts, ["aspect", "peers"], "step", quartiles, weight="n_trips")
-        .where(f"peers IS NULL OR n_values >= {_MIN_PEERS}")
-        .selectExpr(
-            "aspect",
-            "peers",
-            f"q2 / {_STEPS_PER_UNIT} AS centre",
-            f"(q3 - q1) / {_STEPS_PER_UNIT} / {_QUARTILE_RANGE_IN_SIGMAS} AS spread",
-        )
+    return exact_quantiles(counts, ["aspect", "peers"], "step", quartiles, "n_trips").selectExpr(
+        "aspect",
+        "peers",
+        f"1 / (1 + pow({_HALF_TRUST_PEERS} / n_values, 2)) AS trust",
+        f"q2 / {_STEPS_PER_UNIT} AS centre",
+        f"(q3 - q1) / {_STEPS_PER_UNIT} / {_QUARTILE_RANGE_IN_SIGMAS} AS spread",
     )

@@ -93,6 +93,19 @@ def test_demand_forecast_beats_the_daily_mean(spark, sample_dir):
     assert abs(found.actual_trips - found.forecast_trips).sum() < 0.95 * baseline
 
 
+@pytest.mark.parametrize("column", [DROPOFF, "file_month"])
+@pytest.mark.parametrize("month", range(1, 6))
+def test_demand_forecast_withstands_a_missing_month(spark, sample_dir, column, month):
+    trips = brute_force.clean_trips(sample_dir)
+    trips = trips[(trips.dropoff_month < 6) & (pd.to_datetime(trips[column]).dt.month != month)]
+    daily_mean = trips.groupby("pulocationid").size() / 151
+
+    delivered = read_table(spark, sample_dir, "trips").where(F.month(column) != month)
+    found = locations.forecast_demand(delivered).toPandas()
+    baseline = abs(found.actual_trips - found.pulocationid.map(daily_mean)).sum()
+    assert abs(found.actual_trips - found.forecast_trips).sum() < 0.95 * baseline
+
+
 @pytest.mark.parametrize(
     ("predict", "output", "bounds", "target", "tampered"),
     [
@@ -181,6 +194,22 @@ def test_planted_faults_get_high_anomaly_scores_for_the_right_reason(spark, samp
     assert (found[~planted].anomaly_score > 5).mean() < 0.05
 
 
+def test_huge_or_negative_surcharge_stands_out_though_the_total_adds_up(spark, sample_dir):
+    def billed(name, amount):
+        total = 12.75 + amount - trip()[name]
+        return trip(**{name: amount}, total_amount=total, store_and_fwd_flag=name)
+
+    # The faults are made up for the test, and flagged with their names.
+    names = ["extra", "mta_tax", "improvement_surcharge", "congestion_surcharge", "airport_fee"]
+    rows = [billed(name, amount) for name in names for amount in (900.0, -0.3)]
+    rows += [trip(store_and_fwd_flag="sound")] * 30
+    scored = anomaly_scores(read_table(spark, sample_dir, "trips").union(frame(spark, rows)))
+    found = scored.where("length(store_and_fwd_flag) > 1").toPandas()
+    planted = found[found.store_and_fwd_flag != "sound"]
+    assert list(planted.worst_aspect) == list(planted.store_and_fwd_flag)
+    assert list(found.anomaly_score > 5) == list(found.store_and_fwd_flag != "sound")
+
+
 def test_every_clean_trip_has_an_anomaly_score(spark, awkward_dir):
     found = anomaly_scores(read_table(spark, awkward_dir, "trips")).toPandas()
     assert len(found) == len(brute_force.clean_trips(awkward_dir))
