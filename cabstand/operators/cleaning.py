@@ -13,7 +13,10 @@ def is_clean(period: Period = DEFAULT_PERIOD) -> Column:
     A null fails, also in a measure that the report at hand doesn't use. NaN passes, since Spark
     orders it above every number.
     """
-    return period.covers() & F.expr(" AND ".join(f"{name} >= 0" for name in MEASURES))
+    # A bare comparison would reach the Parquet reader, whose statistics may leave NaN out and put
+    # -0.0 below 0.0, so it would skip row groups that hold clean trips. isnan keeps it in Spark.
+    tests = [f"{name} IS NOT NULL AND ({name} >= 0 OR isnan({name}))" for name in MEASURES]
+    return period.covers() & F.expr(" AND ".join(tests))
 
 
 def clean(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -23,6 +26,12 @@ def clean(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
 
 def rejected(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The trips that ``clean`` drops, with all the ``reasons`` why, joined by commas."""
+    reasons = F.concat_ws(",", rejection_reasons(period))
+    return trips.where(~is_clean(period).eqNullSafe(True)).withColumn("reasons", reasons)
+
+
+def rejection_reasons(period: Period = DEFAULT_PERIOD) -> Column:
+    """An array with an entry for each test of the rule: why a trip fails it, or null."""
     time_reason = F.when(F.isnull(DROPOFF), "dropoff_null").when(
         ~period.covers(), "dropoff_outside"
     )
@@ -33,6 +42,4 @@ def rejected(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
         )
         for name in MEASURES
     ]
-    return trips.where(~is_clean(period).eqNullSafe(True)).withColumn(
-        "reasons", F.concat_ws(",", time_reason, *measure_reasons)
-    )
+    return F.array(time_reason, *measure_reasons)

@@ -56,6 +56,15 @@ class Period:
         start, end = (to_stored(midnight(day), self.tz) for day in (self.start, self.end))
         return in_range(column, start, end)
 
+    def covers_month(self, month: int) -> Column:
+        """Whether a drop-off lies in the period and in a month of this number, as plain ranges."""
+        covered = F.lit(False)
+        for year in range(self.start.year, self.end.year + 1):
+            first, after = date(year, month, 1), date(year + month // 12, month % 12 + 1, 1)
+            if first < self.end and after > self.start:
+                covered |= Period(max(first, self.start), min(after, self.end), self.tz).covers()
+        return covered
+
     def local(self, column: str) -> Column:
         """A stored time on the period's wall clock."""
         return to_local(column, self.tz)

@@ -1,5 +1,6 @@
 """The reports as functions of DataFrames. Each takes raw trips and cleans them first."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Literal
 
@@ -32,15 +33,25 @@ def max_tip_trips(
     month: int = TIP_MONTH,
     period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
-    """The trips with the highest tip among a month's drop-offs in a zone, with all ties."""
-    in_month = clean(trips, period).where(period.dropoff("month") == month)
+    """The trips with the highest tip among a month's drop-offs in a zone, with all ties.
+
+    Where trips lie in ``dropoff_month`` folders by their stored time, other months are not read.
+    """
+    in_month = clean(trips, period).where(period.covers_month(month))
+    if "dropoff_month" in trips.columns:
+        # A local month reaches a few hours into its neighbours.
+        reached = [(month - 1 + step) % 12 + 1 for step in ((-1, 0, 1) if period.tz else (0,))]
+        in_month = in_month.where(F.col("dropoff_month").isin(reached))
     return extreme_rows(ending_in_zone(in_month.select(*TRIP_COLUMNS), zones, zone), "tip_amount")
 
 
-def tolled_trips(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def tolled_trips(
+    trips: DataFrame, period: Period = DEFAULT_PERIOD, columns: Sequence[str] = TRIP_COLUMNS
+) -> DataFrame:
     """The clean trips that paid a toll, led by ``dropoff_month``."""
-    tolled = clean(trips, period).where("tolls_amount != 0")
-    return tolled.select(period.dropoff("month"), *TRIP_COLUMNS)
+    # As in cleaning, isnan keeps the test away from Parquet statistics that leave NaN out.
+    tolled = clean(trips, period).where("tolls_amount != 0 OR isnan(tolls_amount)")
+    return tolled.select(period.dropoff("month"), *columns)
 
 
 def highest_tolls(tolled: DataFrame) -> DataFrame:

@@ -59,6 +59,23 @@ def test_cleaning_drops_negative_and_null_but_keeps_zero_and_nan(spark, measure)
     assert values(rejected(trips), "reasons") == [f"{measure}_negative", f"{measure}_null"]
 
 
+@pytest.mark.parametrize("measure", MEASURES)
+@pytest.mark.parametrize("last_row_group", [(-1.0, NAN), (-0.0, -0.0)])
+def test_cleaning_does_not_depend_on_row_groups(spark, tmp_path, measure, last_row_group):
+    rows = [trip()] * 500 + [trip(**{measure: amount}) for amount in last_row_group]
+    trips = read_table(spark, write_tables(tmp_path, trips=rows), "trips")
+    n_negative = last_row_group.count(-1.0)
+    assert (clean(trips).count(), rejected(trips).count()) == (502 - n_negative, n_negative)
+
+
+def test_nan_holds_the_records_also_in_a_row_group_of_its_own(spark, zones, tmp_path):
+    rows = [trip(tolls_amount=1.0)] * 500
+    rows += [trip(tip_amount=x, tolls_amount=x) for x in (-1.0, NAN)]
+    trips = read_table(spark, write_tables(tmp_path, trips=rows), "trips")
+    for records in (core.max_tip_trips(trips, zones), core.max_toll_trips(trips)):
+        assert values(records.selectExpr("isnan(tip_amount)")) == [(True,)]
+
+
 def test_clean_and_rejected_trips_make_up_the_input(spark, awkward_dir):
     trips = read_table(spark, awkward_dir, "trips")
     assert_same_rows(clean(trips).union(rejected(trips).drop("reasons")), trips)
