@@ -33,19 +33,24 @@ def sigma_clip(df: DataFrame, by: Sequence[str], value: str, sigmas: float = 3.0
         )
     )
     n_bytes = measure_bytes(state)
-    unfinished = f"stddev IS NULL OR greatest(mean - low, high - mean) > {sigmas}D * stddev"
+    unfinished = f"stddev IS NULL OR greatest(mean - low, high - mean) > {_reach(sigmas)}"
     while not state.where(unfinished).isEmpty():
         state = checkpoint(_clip_once(counts, broadcast_within_limit(state, n_bytes), by, sigmas))
     return state.drop("low", "high")
 
 
+def _reach(sigmas: float) -> str:
+    """How far from the mean a value may lie, with slack so that rounding tips none over."""
+    return f"({sigmas}D * stddev * (1 + 1e-12) + 1e-15 * abs(mean))"
+
+
 def _clip_once(counts: DataFrame, state: DataFrame, by: Sequence[str], sigmas: float) -> DataFrame:
     """Apply each group's limits, if it has a ``stddev``, and describe the values that remain.
 
     Deviations are summed around the previous mean. If the mean has moved by far more than the new
     spread, that sum is imprecise, so ``stddev`` is left null for the next pass to measure.
     """
-    within_limits = f"stddev IS NULL OR abs(x - mean) <= {sigmas}D * stddev"
+    within_limits = f"stddev IS NULL OR abs(x - mean) <= {_reach(sigmas)}"
     stddev = F.expr(
         """CASE WHEN low = high THEN 0
                 WHEN clipped AND shift * shift > 0.9999 * square THEN NULL

@@ -159,6 +159,12 @@ def test_sigma_clipping_equals_the_plain_loop(spark, rng):
     ]
 
 
+def test_value_at_exactly_three_deviations_stays_despite_rounding(spark):
+    pairs = [(6.3, 8.1), (0.7, 0.1), (1000.1, 1000.2)]
+    rows = columns(spark, key=np.repeat(range(3), 10), v=np.repeat(pairs, [9, 1], axis=1).ravel())
+    assert values(sigma_clip(rows, ["key"], "v"), "n_kept", "n_passes") == [(10, 0)] * 3
+
+
 def test_only_nulls_and_floating_nan_are_missing(spark):
     table = columns(spark, **{"the flag": ["N", "NaN", "", None], "x.y": [NAN, None, INF, 0.0]})
     assert values(profiling.missing_profile(table)) == [
