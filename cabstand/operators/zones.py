@@ -1,6 +1,8 @@
 """Lookups of a trip's two ends in the zone table. All work on streams too.
 
-A zone is its name, not its id: some names have several ids. Ids must be unique in the lookup.
+A zone is its name, not its id: some names have several ids. Ids must be unique in the lookup, as
+``read_zones`` makes them.
+
 The lookup is measured when a function is called. While it is small it is broadcast, so that the
 trips stay where they are, whatever Spark can or cannot guess about its size.
 """

@@ -20,6 +20,10 @@ class Folder:
         self._path = self._path_type(path)
         self._filesystem = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def depth(self) -> int:
+        """How many folders lie between the file system's root and this one, itself included."""
+        return self._filesystem.makeQualified(self._path).depth()
+
     def has(self, name: str) -> bool:
         return self._filesystem.exists(self._child(name))
 
@@ -28,6 +32,8 @@ class Folder:
 
     def names(self) -> list[str]:
         """The files and folders directly inside, except those that Spark treats as hidden."""
+        if not self._filesystem.exists(self._path):
+            return []
         found = [status.getPath().getName() for status in self._filesystem.listStatus(self._path)]
         return [name for name in found if not name.startswith(("_", "."))]
 
@@ -49,5 +55,12 @@ class Folder:
         if self.has(name) or not self._filesystem.rename(draft, self._child(name)):
             raise FileExistsError(f"Another writer has created {self._child(name)}")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Move a file or folder to a name that is free."""
+        target = self._child(new_name)
+        self._filesystem.mkdirs(target.getParent())
+        if self.has(new_name) or not self._filesystem.rename(self._child(name), target):
+            raise FileExistsError(f"Cannot move {self._child(name)} to {target}")
+
     def _child(self, name: str):
         return self._path_type(self._path, name)

@@ -11,6 +11,9 @@ FORMATS = ("parquet", "csv")
 
 # Beside the results, a folder with one empty file for each that was saved from here.
 _CLAIMS = "_results"
+# Also beside them: results that are still being written or never were, and those of earlier runs.
+_DRAFTS = "_drafts"
+_REPLACED = "_replaced"
 
 # Quotes are doubled inside quoted fields. An empty field is null, and "" is empty text.
 _CSV_DIALECT = {
@@ -41,22 +44,23 @@ def save_result(
 ) -> DataFrame:
     """Save ``df`` as ``output_dir/name``, in place of an earlier run's, and read it back.
 
+    The earlier result stays until the new one is complete, and then moves to ``_replaced``. Nothing
+    is deleted, so give that folder and ``_drafts`` a retention rule.
+
     The files of a sorted result are numbered in its order. Anything else that already has this
     path is left alone, and raises ``FileExistsError``.
     """
     if file_format not in FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}")
-    path = result_path(output_dir, name)
-    _claim(Folder(df.sparkSession, output_dir), name, path)
-    writer = df.write.format(file_format).partitionBy(*partition_by).mode("overwrite")
-    # Whatever the session says: no partition of the earlier result may survive.
-    writer = writer.option("partitionOverwriteMode", "static")
+    path, output = result_path(output_dir, name), Folder(df.sparkSession, output_dir)
+    _claim(output, name, path)
+    attempt = f"{name}-{uuid.uuid4().hex}"
+    writer = df.write.format(file_format).partitionBy(*partition_by)
+    reader = df.sparkSession.read.format(file_format)
     if file_format == "csv":
-        writer.options(**_CSV_DIALECT).save(path)
-        reader = lossless_csv_reader(df.sparkSession)
-    else:
-        writer.save(path)
-        reader = df.sparkSession.read.format(file_format)
+        writer, reader = writer.options(**_CSV_DIALECT), lossless_csv_reader(df.sparkSession)
+    writer.save(f"{output_dir.rstrip('/')}/{_DRAFTS}/{attempt}")
+    _swap_in(output, name, attempt)
     return reader.schema(df.schema).load(path)
 
 
@@ -75,3 +79,15 @@ def _claim(output: Folder, name: str, path: str) -> None:
     if output.has(name):
         raise FileExistsError(f"{path} is not an earlier result, so it will not be replaced")
     output.create_text(claim, "")
+
+
+def _swap_in(output: Folder, name: str, attempt: str) -> None:
+    had_earlier = output.has(name)
+    if had_earlier:
+        output.rename(name, f"{_REPLACED}/{attempt}")
+    try:
+        output.rename(f"{_DRAFTS}/{attempt}", name)
+    except BaseException:
+        if had_earlier:
+            output.rename(f"{_REPLACED}/{attempt}", name)
+        raise

@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,9 @@ from cabstand.sources.workspace import checkpoint, materialize
 # A part's name in a file's URI: the folder of one write, and a file or a key's folder within it.
 _PART_IN_URI = r".*/_data/([^/]+/[^/]+)"
 
+# So many appended writes of one level are compacted into one of the next.
+WRITES_PER_LEVEL = 8
+
 
 class Change(NamedTuple):
     """Names a change, so that the table takes it only once.
@@ -90,16 +93,42 @@ class StoredTable:
     def has_applied(self, change: Change) -> bool:
         return self._current().includes(change)
 
-    def append(self, rows: DataFrame, change: Change | None = None) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        change: Change | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add rows, and compact the writes that have piled up, passing them through ``condense``.
+
+        Writes are only compacted with those that have been as often, so both the number of files
+        and the times that a row is rewritten grow with the logarithm of the number of appends.
+        """
         version = self._current()
         if not version.includes(change):
-            self._publish(version, rows, (), change)
+            self._publish(version, self._write(rows), (), change)
+        for level in range(self._current().number.bit_length()):
+            parts = [part for part in self._version.parts if part.startswith(f"{level}-")]
+            if len({part.partition("/")[0] for part in parts}) >= WRITES_PER_LEVEL:
+                compacted = self._write(condense(self._read(parts)), level + 1)
+                self._publish(self._version, compacted, parts, None)
+
+    def append_files(self, writer: DataFrameWriter, change: Change | None = None) -> None:
+        """Add files just as ``writer`` lays them out."""
+        version = self._current()
+        if not version.includes(change):
+            self._publish(version, self._save(writer), (), change)
+
+    def replace_files(self, writer: DataFrameWriter) -> None:
+        """Make the files that ``writer`` lays out the whole table."""
+        version = self._current()
+        self._publish(version, self._save(writer), version.parts, None)
 
     def replace(self, rows: DataFrame, change: Change | None = None) -> None:
         """Make ``rows`` the whole table. Replacing a table by itself compacts its files."""
         version = self._current()
         if not version.includes(change):
-            self._publish(version, rows, version.parts, change)
+            self._publish(version, self._write(rows), version.parts, change)
 
     def replace_partitions(self, rows: DataFrame, change: Change | None = None) -> None:
         """Let ``rows`` take the place of all stored rows that share a key with them."""
@@ -107,7 +136,8 @@ class StoredTable:
             raise ValueError("Only a partitioned table has partitions to replace")
         version = self._current()
         if not version.includes(change):
-            self._publish(version, rows, self._parts_with_keys(version, rows), change)
+            replaced = self._parts_with_keys(version, rows)
+            self._publish(version, self._write(rows), replaced, change)
 
     def merge(
         self,
@@ -130,7 +160,7 @@ class StoredTable:
             updates = materialize(updates)
             affected = self._parts_with_keys(version, updates)
         rows = self._read(affected).unionByName(updates, allowMissingColumns=True)
-        self._publish(version, combine(rows), affected, change)
+        self._publish(version, self._write(combine(rows)), affected, change)
 
     def _locate(self, part: str) -> str:
         return f"{self._path}/_data/{part}"
@@ -139,7 +169,8 @@ class StoredTable:
         if not parts:
             # The limit lets the optimizer see that there is nothing to scan.
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*map(self._locate, sorted(parts)))
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._locate, sorted(parts)))
 
     def _parts_with_keys(self, version: _Version, rows: DataFrame) -> set[str]:
         if not version.parts:
@@ -153,24 +184,28 @@ class StoredTable:
         files = matches.select("file_path").distinct().collect()
         return {re.match(_PART_IN_URI, row.file_path)[1] for row in files}
 
-    def _write(self, rows: DataFrame) -> set[str]:
-        write_id = uuid.uuid4().hex
-        folder = self._locate(write_id)
+    def _write(self, rows: DataFrame, level: int = 0) -> set[str]:
         rows = rows.selectExpr(*map(quoted, self._schema.names))
         if self._partitioned:
             # The keys stay in the files; this column only keeps their rows apart.
             part = F.hex(F.struct(*self._keys).cast("string"))
-            rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
-        elif self._keys:
-            rows.repartitionByRange(*self._keys).write.parquet(folder)
-        else:
-            rows.write.parquet(folder)
+            return self._save(rows.withColumn("part", part).write.partitionBy("part"), level)
+        if self._keys:
+            rows = rows.repartitionByRange(*self._keys)
+        elif level:
+            rows = rows.hint("rebalance")
+        return self._save(rows.write, level)
+
+    def _save(self, writer: DataFrameWriter, level: int = 0) -> set[str]:
+        write_id = f"{level}-{uuid.uuid4().hex}"
+        folder = self._locate(write_id)
+        writer.parquet(folder)
         return {f"{write_id}/{name}" for name in Folder(self._spark, folder).names()}
 
     def _publish(
-        self, base: _Version, rows: DataFrame, replaced: Collection[str], change: Change | None
+        self, base: _Version, added: set[str], replaced: Collection[str], change: Change | None
     ) -> None:
-        parts = sorted(set(base.parts).difference(replaced) | self._write(rows))
+        parts = sorted(set(base.parts).difference(replaced) | added)
         applied = {**base.applied, change.source: change.number} if change else base.applied
         version = _Version(base.number + 1, parts, applied, self._schema.jsonValue())
         self._versions.create_text(_file_name(version.number), json.dumps(asdict(version)))

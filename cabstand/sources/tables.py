@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.schema import TABLE_SCHEMAS
+from cabstand.sources.parquet_files import read_parquet
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -10,8 +11,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One table under its declared schema. A file that does not fit raises ``LayoutError``."""
+    return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,52 +1,21 @@
 """Folders of Parquet trip files."""
 
-import math
-from collections.abc import Iterable
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cabstand.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from cabstand.sources.filesystem import literal_path
-
-# Declared type -> the other stored types that the Parquet reader turns into it without loss.
-# A zoned timestamp is read as its UTC wall-clock time.
-_READABLE_AS = {
-    "bigint": {"tinyint", "smallint", "int"},
-    "double": {"tinyint", "smallint", "int", "float"},
-    "timestamp_ntz": {"timestamp"},
-}
-
-# Up to this many files are checked one by one; more are first sorted into layouts by executors.
-_FEW_FILES = 8
-_FOOTERS_PER_TASK = 256
+from cabstand.sources.parquet_files import read_parquet
 
 # As in file_month=2022-03-01/part-0.parquet, or else trips_2022-03.parquet or 2022-03/a.parquet.
 _MONTH_PATTERNS = (r"/file_month=([^/]+)/", r".*[/_=]([0-9]{4}-[0-9]{2})(?:-[0-9]{2})?[/_.]")
 
 
-class TripFileError(ValueError):
-    """A trip file lacks a column or stores it under an incompatible type."""
-
-
 def read_trips(spark: SparkSession, path: str, check: bool = True) -> DataFrame:
-    """Read a file or folder of trip files as one table under the declared schema.
+    """Read a trip file, or all of them in and below a folder, under the declared schema.
 
-    Column names match in any case, and ``name=value`` folders become further columns. Spark would
-    read a missing column as nulls, and cleaning would then silently drop the whole file, so the
-    footers are checked first unless ``check`` is false.
+    A file that does not fit raises ``LayoutError``, unless ``check`` is false.
     """
-    trips = spark.read.schema(TRIP_SCHEMA).parquet(path)
-    if check:
-        files = trips.inputFiles()
-        if len(files) > _FEW_FILES:
-            files = _one_file_per_layout(spark, files)
-        for file in files:
-            _check_layout(file, spark.read.parquet(literal_path(file)).schema)
-    return trips
+    return read_parquet(spark, path, TRIP_SCHEMA, check)
 
 
 def write_monthly_files(trips: DataFrame, path: str) -> None:
@@ -70,43 +39,3 @@ def with_file_month(trips: DataFrame) -> DataFrame:
 def row_position() -> Column:
     """The file and row that a record was read from, which tells repeated records apart."""
     return F.struct("_metadata.file_name", "_metadata.row_index")
-
-
-def _check_layout(file: str, layout: StructType) -> None:
-    stored_types = {field.name.lower(): field.dataType.simpleString() for field in layout}
-    faults = []
-    for field in TRIP_SCHEMA:
-        stored, declared = stored_types.get(field.name), field.dataType.simpleString()
-        if stored is None:
-            faults.append(f"column {field.name} is missing")
-        elif stored != declared and stored not in _READABLE_AS.get(declared, ()):
-            faults.append(f"column {field.name} is {stored}, expected {declared}")
-    if faults:
-        raise TripFileError(f"{file} does not fit the trip schema: {'; '.join(faults)}")
-
-
-def _one_file_per_layout(spark: SparkSession, files: list[str]) -> list[str]:
-    """Read all footers on the executors and return one example of each distinct schema."""
-
-    # Nested, so that they travel by value and executors need not have this package.
-    def layout_of(uri: str) -> str:
-        try:
-            schema = pq.read_schema(uri.replace("s3a://", "s3://", 1))
-        except (OSError, pa.ArrowException):
-            # Arrow knows fewer file systems than Spark, which then checks this file itself.
-            return uri
-        return str([(field.name, field.type) for field in schema])
-
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for batch in batches:
-            layouts = [layout_of(uri) for uri in batch["file"].to_pylist()]
-            yield batch.append_column("layout", pa.array(layouts))
-
-    examples = (
-        spark.createDataFrame(pa.table({"file": files}))
-        .repartition(math.ceil(len(files) / _FOOTERS_PER_TASK))
-        .mapInArrow(describe, "file string, layout string")
-        .groupBy("layout")
-        .agg(F.min("file").alias("file"))
-    )
-    return sorted(row.file for row in examples.collect())

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cabstand.operators.ranking import latest_per_key
 from cabstand.schema import ZONE_COLUMNS
 from cabstand.sources.results import lossless_csv_reader, result_path, save_result
+from cabstand.sources.workspace import materialize
 
 _AS_TEXT = StructType([StructField(name, StringType()) for name in ZONE_COLUMNS])
 
@@ -13,12 +15,26 @@ _AS_TEXT = StructType([StructField(name, StringType()) for name in ZONE_COLUMNS]
 def read_zones(spark: SparkSession, path: str, exported: bool = False) -> DataFrame:
     """Read the lookup as text and turn its ids into numbers; a malformed id becomes null.
 
+    Columns are found by their header, in any case and order, and all files of a folder must agree
+    in it. Of a repeated id the last line wins, taking the files in the order of their paths.
+
     In a delivered file an empty field is null whether it is quoted or not. Set ``exported`` for
-    the files of ``export_zones``, which keep empty text apart from null.
+    the files of ``export_zones``, which keep empty text apart from null and need no settling.
     """
-    reader = lossless_csv_reader(spark) if exported else _delivered_reader(spark)
-    zones = reader.schema(_AS_TEXT).load(path)
-    return zones.withColumn("locationid", F.col("locationid").try_cast("bigint"))
+    as_number = {"locationid": F.col("locationid").try_cast("bigint")}
+    if exported:
+        return lossless_csv_reader(spark).schema(_AS_TEXT).load(path).withColumns(as_number)
+
+    lines = _delivered_reader(spark).load(path)
+    if missing := set(ZONE_COLUMNS).difference(map(str.lower, lines.columns)):
+        raise ValueError(f"The header of {path} needs exactly one {', '.join(sorted(missing))}")
+    place = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
+    zones = lines.select(*ZONE_COLUMNS, place.alias("line")).withColumns(as_number)
+    # Lines without an id are no repeats of each other.
+    zones = zones.withColumn("own", F.when(F.isnull("locationid"), F.col("line")))
+    return materialize(latest_per_key(zones, ["locationid", "own"], ["line"]).select(*ZONE_COLUMNS))
 
 
 def read_zones_inferred(spark: SparkSession, path: str, exported: bool = False) -> DataFrame:
@@ -34,4 +50,4 @@ def export_zones(zones: DataFrame, output_dir: str) -> str:
 
 
 def _delivered_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.format("csv").options(header=True, escape='"')
+    return spark.read.format("csv").options(header=True, enforceSchema=False, escape='"')

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cabstand.session import temporary_settings
 from cabstand.sources.filesystem import Folder
+from cabstand.sources.parquet_files import stream_parquet
 from cabstand.sources.results import result_path
 from cabstand.sources.stored_table import Change, StoredTable
 
@@ -20,14 +22,19 @@ _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 def read_file_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that land in a folder, or one single file, under a declared schema."""
+    """The Parquet files that land in or below a folder, or one file, under a declared schema.
+
+    A file that lacks a column which the job uses fails its batch, before anything is committed.
+    """
+    has_columns_in_paths = any("=" in name for name in Folder(spark, path).names())
     parent, _, name = path.rstrip("/").rpartition("/")
     if Folder(spark, parent or ".").has_file(name):
         # The file source takes folders and patterns only.
         path = f"{parent or '.'}/{{{name}}}"
     # By default Spark ignores a file whose date is a week behind the newest, as a copy's may be.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.schema(schema).parquet(path)
+    reader = reader.option("recursiveFileLookup", not has_columns_in_paths)
+    return stream_parquet(reader, path, schema)
 
 
 @dataclass(frozen=True)
@@ -52,12 +59,8 @@ class StreamJob:
         if self.state_partitions is None:
             return writer.start()
         # A query takes a copy of the session's settings as it starts.
-        usual = self.spark.conf.get(_PARTITIONS_SETTING)
-        self.spark.conf.set(_PARTITIONS_SETTING, self.state_partitions)
-        try:
+        with temporary_settings(self.spark, {_PARTITIONS_SETTING: self.state_partitions}):
             return writer.start()
-        finally:
-            self.spark.conf.set(_PARTITIONS_SETTING, usual)
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the stored result."""

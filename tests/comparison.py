@@ -1,14 +1,18 @@
 """Comparing results with each other and with DuckDB, in any row order."""
 
 import io
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from cabstand.catalog import sql_definition
 from cabstand.schema import TABLE_SCHEMAS
@@ -36,6 +40,31 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[DataFrame]]:
+    """The DataFrames that the block writes or checkpoints, which its result no longer shows."""
+    plans, write, checkpoint = [], DataFrame.write.fget, DataFrame.checkpoint
+
+    def recording(action: Callable) -> Callable:
+        return lambda df: plans.append(df) or action(df)
+
+    with mock.patch.multiple(
+        DataFrame, write=property(recording(write)), checkpoint=recording(checkpoint)
+    ):
+        yield plans
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:

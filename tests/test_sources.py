@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.csv_text import split_fields
 from cabstand.schema import DROPOFF, TRIP_COLUMNS
-from cabstand.sources import workspace
+from cabstand.sources import stored_table, workspace
+from cabstand.sources.parquet_files import LayoutError
 from cabstand.sources.results import save_result
 from cabstand.sources.stored_table import Change, StoredTable
+from cabstand.sources.tables import read_table
 from cabstand.sources.text_files import read_editions, read_lines
-from cabstand.sources.trip_files import TripFileError, read_trips, with_file_month
+from cabstand.sources.trip_files import read_trips, with_file_month
 from cabstand.sources.zone_files import read_zones, read_zones_inferred
 from tests.builders import arrow_table, at, trip, values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, count_jobs
 
 ONE_TRIP = arrow_table("trips", [trip("2022-03-13 02:30")]).select(TRIP_COLUMNS)
 FEW_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -58,17 +60,85 @@ def test_faulty_trip_file_is_named(spark, tmp_path, faulty, complaint, n_good_fi
     for number in range(n_good_files):
         pq.write_table(ONE_TRIP, tmp_path / f"good-{number}.parquet")
     pq.write_table(faulty, tmp_path / "the faulty.parquet")
-    with pytest.raises(TripFileError, match=f"faulty.parquet.*{complaint}"):
+    with pytest.raises(LayoutError, match=f"faulty.parquet.*{complaint}"):
         read_trips(spark, str(tmp_path))
 
 
-def test_many_files_are_checked_once_for_each_layout(spark, tmp_path):
+def test_many_files_are_checked_once_for_each_other_layout(spark, tmp_path):
     for number in range(12):
         table = retyped(ONE_TRIP, vendorid=pa.int32()) if number % 2 else ONE_TRIP
         pq.write_table(table, tmp_path / f"part {number}.parquet")
-    with mock.patch("cabstand.sources.trip_files._check_layout") as check:
+    with mock.patch("cabstand.sources.parquet_files._check_layout") as check:
         assert read_trips(spark, str(tmp_path)).count() == 12
-    assert check.call_count == 2
+    assert check.call_count == 1
+
+
+def test_files_that_only_spark_can_open_are_checked_in_a_fixed_number_of_jobs(spark, tmp_path):
+    mount = f"fs.viewfs.mounttable.trips.link./{tmp_path.name}"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+
+    def deliver(name: str, files: list[pa.Table]) -> str:
+        (tmp_path / name).mkdir()
+        for number, table in enumerate(files):
+            pq.write_table(table, tmp_path / name / f"{number}.parquet")
+        return f"viewfs://trips/{tmp_path.name}/{name}"
+
+    some, many = deliver("some", [ONE_TRIP] * 10), deliver("many", [ONE_TRIP] * 100)
+    assert count_jobs(spark, lambda: read_trips(spark, some)) == count_jobs(
+        spark, lambda: read_trips(spark, many)
+    )
+    faults = {
+        "tip_amount is missing": ONE_TRIP.drop_columns("tip_amount"),
+        f"{DROPOFF} is missing": ONE_TRIP.drop_columns(DROPOFF),
+        "fare_amount is string": retyped(ONE_TRIP, fare_amount=pa.string()),
+    }
+    for number, (complaint, faulty) in enumerate(faults.items()):
+        with pytest.raises(LayoutError, match=f"/10.parquet.*{complaint}"):
+            read_trips(spark, deliver(f"faulty{number}", [ONE_TRIP] * 10 + [faulty]))
+
+
+def test_table_with_a_file_that_lacks_a_column_is_refused(spark, tmp_path):
+    folder, whole = tmp_path / "trips.parquet", arrow_table("trips", [trip()])
+    folder.mkdir()
+    pq.write_table(whole, folder / "a.parquet")
+    pq.write_table(whole.drop_columns("tip_amount"), folder / "b.parquet")
+    with pytest.raises(LayoutError, match="b.parquet.*tip_amount is missing"):
+        read_table(spark, str(tmp_path), "trips")
+
+
+def test_plain_sub_folders_are_read_and_none_is_skipped_beside_named_ones(spark, tmp_path):
+    def deliver(folder: str) -> None:
+        (tmp_path / "city=x" / folder).mkdir(parents=True)
+        pq.write_table(ONE_TRIP, tmp_path / "city=x" / folder / "a.parquet")
+
+    deliver("2022-03")
+    deliver("2022-04/late")
+    trips = with_file_month(read_trips(spark, f"{tmp_path}/city=x"))
+    assert values(trips, "file_month") == [date(2022, 3, 1), date(2022, 4, 1)]
+    deliver("file_month=2022-05-01")
+    with pytest.raises(LayoutError, match="2022-03/a.parquet lies outside"):
+        read_trips(spark, f"{tmp_path}/city=x")
+
+
+def test_zone_columns_are_found_by_name_and_the_last_line_of_an_id_wins(spark, tmp_path):
+    header = "Zone,extra,LOCATIONID,service_zone,Borough\n"
+    (tmp_path / "a.csv").write_text(header + "Old,,1,Core,N\nDraft,,2,Core,N\nQuay,,02,Core,N\n")
+    (tmp_path / "b.csv").write_text(header + "Park,,1,Core,S\nLost,,x,Core,S\nLost,,,Core,S\n")
+    assert values(read_zones(spark, str(tmp_path))) == [
+        (1, "S", "Park", "Core"),
+        (2, "N", "Quay", "Core"),
+        *[(None, "S", "Lost", "Core")] * 2,
+    ]
+    (tmp_path / "c.csv").write_text("Borough,extra,LocationID,service_zone,Zone\nN,,3,Core,Dock\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_zones(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("zone_columns", ["Name", "Zone,zone"])
+def test_zone_file_without_exactly_one_name_column_is_refused(spark, tmp_path, zone_columns):
+    (tmp_path / "a.csv").write_text(f"LocationID,Borough,service_zone,{zone_columns}\n")
+    with pytest.raises(ValueError, match="exactly one zone"):
+        read_zones(spark, str(tmp_path))
 
 
 def test_malformed_zone_id_becomes_null(spark, tmp_path):
@@ -150,10 +220,12 @@ def test_result_does_not_replace_a_folder_that_it_did_not_write(spark, tmp_path)
     assert precious.read_text() == "keep me"
 
 
-def test_result_can_be_saved_again_after_a_failed_write(spark, tmp_path):
+def test_failed_write_leaves_the_earlier_result_and_can_be_repeated(spark, tmp_path):
     failing = spark.range(1).selectExpr("if(id = 0, raise_error('stopped by the test'), 1) AS n")
+    earlier = save_result(spark.range(2), str(tmp_path), "counts")
     with pytest.raises(Exception, match="stopped by the test"):
         save_result(failing, str(tmp_path), "counts")
+    assert values(earlier, "id") == [0, 1]
     assert save_result(spark.range(3), str(tmp_path), "counts").count() == 3
 
 
@@ -204,6 +276,14 @@ class TestStoredTable:
         assert len(before & set(table.paths())) == 2
         assert values(table.read()) == [(1, 1), (2, 1), (None, 7)]
 
+    def test_appended_writes_are_compacted_level_by_level(self, monkeypatch, open_table, rows):
+        monkeypatch.setattr(stored_table, "WRITES_PER_LEVEL", 2)
+        for number in range(1, 6):
+            table = open_table()
+            table.append(rows((1, number)), Change("feed", number), condense=self.add_up)
+            assert len({path.rpartition("/")[0] for path in table.paths()}) == number.bit_count()
+        assert values(table.read()) == [(1, 5), (1, 10)]
+
     def test_reader_keeps_the_version_it_opened(self, open_table, rows):
         table = open_table()
         table.replace(rows((1, 0)))
