@@ -7,6 +7,7 @@ from cabstand.operators.cleaning import clean
 from cabstand.period import DEFAULT_PERIOD, Period
 from cabstand.sources.results import result_path
 from cabstand.sources.stored_table import Change, StoredTable
+from cabstand.sources.workspace import materialize
 
 _KEYS = ("dropoff_date", "dolocationid")
 _SCHEMA = (
@@ -35,7 +36,21 @@ class DailySummary:
 
         The new figures and the id are published together, so a stopped load never counts twice.
         """
+        self._table.merge(self._summarise(trips), _add_up, Change(file_id))
+
+    def load_by_file_month(self, trips: DataFrame) -> None:
+        """Load each ``file_month`` of a table as one file, with an id such as ``2022-03-01``.
+
+        The table is scanned once, for the figures of all its months.
+        """
+        figures = materialize(self._summarise(trips, "file_month"))
+        for (month,) in sorted(figures.select("file_month").distinct().collect()):
+            of_month = figures.where(F.col("file_month") == month)
+            self._table.merge(of_month, _add_up, Change(month.isoformat()))
+
+    def _summarise(self, trips: DataFrame, *by: str) -> DataFrame:
         singles = clean(trips, self._period).select(
+            *by,
             self._period.dropoff("date"),
             "dolocationid",
             F.lit(1).alias("n_trips"),
@@ -43,17 +58,11 @@ class DailySummary:
             F.col("total_amount").alias("sum_total_amount"),
             F.col("tip_amount").alias("max_tip_amount"),
         )
-        self._table.merge(_add_up(singles), _add_up, Change(file_id))
-
-    def load_by_file_month(self, trips: DataFrame) -> None:
-        """Load each ``file_month`` of a table as one file, with an id such as ``2022-03-01``."""
-        months = sorted(row.file_month for row in trips.select("file_month").distinct().collect())
-        for month in months:
-            self.load(month.isoformat(), trips.where(F.col("file_month") == month))
+        return _add_up(singles, *by)
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_KEYS).agg(
+def _add_up(rows: DataFrame, *by: str) -> DataFrame:
+    return rows.groupBy(*by, *_KEYS).agg(
         F.sum("n_trips").alias("n_trips"),
         F.sum("sum_trip_distance").alias("sum_trip_distance"),
         F.sum("sum_total_amount").alias("sum_total_amount"),

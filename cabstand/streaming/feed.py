@@ -22,6 +22,8 @@ _DELAY_COUNTS = ("n_early", "n_on_time", "n_late")
 def current_rides(messages: DataFrame, output_dir: str) -> StreamJob:
     """Keep each ride's latest message, and report the rides that it doesn't withdraw.
 
+    A batch only appends its own latest messages, so it costs no more as the table grows. Those that
+    they supersede are passed over on reading, and dropped when the table compacts its writes.
     A withdrawal stays stored, so that an older message that comes late can't revive the ride.
     """
     table = result_table(messages, output_dir, ["ride_id"])
@@ -30,11 +32,11 @@ def current_rides(messages: DataFrame, output_dir: str) -> StreamJob:
         return latest_per_key(rows, ["ride_id"], ["sent_at", "message_id"])
 
     def rides() -> DataFrame:
-        standing = table.read().where("NOT withdrawn")
+        standing = latest(table.read()).where("NOT withdrawn")
         return standing.select("ride_id", "message_id", "sent_at", *TRIP_COLUMNS)
 
     def upsert(batch: DataFrame, change: Change) -> None:
-        table.merge(batch, latest, change)
+        table.append(latest(batch), change, condense=latest)
 
     writer = each_batch_once(messages, table, upsert)
     return StreamJob(messages.sparkSession, writer, output_dir, rides)

@@ -6,12 +6,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from cabstand.schema import FEED_SCHEMA, TRIP_SCHEMA
+from cabstand.schema import FEED_SCHEMA, MEASURES, TRIP_SCHEMA
+from cabstand.sources import stored_table
 from cabstand.sources.stored_table import StoredTable
 from cabstand.sources.tables import read_table, table_path
 from cabstand.streaming import feed, trips
 from cabstand.streaming.runner import read_file_stream
-from tests.builders import arrow_table, at, message, trip, values
+from tests.builders import NAN, arrow_table, at, frame, message, trip, values
 from tests.comparison import assert_same_rows, expected_rows
 from tests.faults import STOP_POINTS, stopped
 
@@ -116,6 +117,44 @@ def test_only_a_newer_message_restores_a_withdrawn_ride(spark, tmp_path):
     assert values(landing.job().catch_up(), "message_id", "tip_amount") == [(6, None)]
 
 
+def test_a_batch_of_rides_writes_only_its_own_rows(spark, tmp_path):
+    landing = Landing(spark, tmp_path, feed.current_rides, "trip_feed")
+    landing.deliver([message(n, n, "2022-06-20") for n in range(2000)])
+    landing.deliver([message(2000 + n, n, "2022-06-21") for n in range(0, 2000, 50)])
+    assert landing.job().catch_up().count() == 2000
+    written = (landing.output / "result").rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 2040
+
+
+def test_feed_logs_are_compacted(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(stored_table, "WRITES_PER_LEVEL", 2)
+    landing = Landing(spark, tmp_path, feed.hourly_delays, "trip_feed")
+    landing.deliver(*([message(n, n, "2022-03-20")] for n in range(2)))
+    assert values(landing.job().catch_up(), "n_late") == [2]
+    for name in ("seen_messages", "late_messages"):
+        log = StoredTable.read_from(spark, str(landing.output / name))
+        assert (log.count(), len(log.inputFiles())) == (2, 1)
+
+
+def test_file_that_lacks_a_column_stops_the_stream_before_its_batch_commits(spark, tmp_path):
+    landing = Landing(spark, tmp_path, trips.clean_ingest, "trips", frame(spark, [], "zones"))
+    landing.deliver(arrow_table("trips", [trip()]).drop_columns("tip_amount"))
+    with pytest.raises(Exception, match="1.parquet.*tip_amount is missing"):
+        landing.job().catch_up()
+    assert not (landing.output / "checkpoint" / "commits" / "0").exists()
+
+
+def test_stream_keeps_nan_and_negative_zero_in_files_and_folders_of_their_own(spark, tmp_path):
+    for name in MEASURES:
+        (tmp_path / "in" / name).mkdir(parents=True)
+        for number, amounts in enumerate([(-1.0, NAN), (-0.0,)]):
+            rows = arrow_table("trips", [trip(**{name: amount}) for amount in amounts])
+            pq.write_table(rows, tmp_path / "in" / name / f"{number}.parquet")
+    stream = read_file_stream(spark, f"{tmp_path}/in", TRIP_SCHEMA)
+    job = trips.clean_ingest(stream, frame(spark, [], "zones"), f"{tmp_path}/out")
+    assert job.catch_up().count() == 2 * len(MEASURES)
+
+
 def test_late_trip_joins_two_spells(spark, tmp_path):
     landing = Landing(spark, tmp_path, trips.busy_spells, "trips")
     landing.deliver([trip("2022-03-31 23:50"), trip("2022-04-01 00:10")])
