@@ -30,5 +30,6 @@ def balance(cells: DataFrame, tolerance: float = 1e-9) -> DataFrame:
         col_factors = factors_for("col", scale(seeds, "row", row_factors))
         return factors_for("row", scale(seeds, "col", col_factors))
 
-    by_row = scale(seeds, "row", find_fixed_point(sweep, factors_for("row", seeds), tolerance))
+    start = materialize(factors_for("row", seeds))
+    by_row = scale(seeds, "row", find_fixed_point(sweep, start, n_bytes, tolerance))
     return scale(by_row, "col", factors_for("col", by_row))

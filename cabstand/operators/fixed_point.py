@@ -8,40 +8,65 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.joins import broadcast_within_limit, measure_bytes
-from cabstand.sources.workspace import checkpoint, materialize
+from cabstand.operators.joins import broadcast_within_limit, may_broadcast
+from cabstand.session import temporary_settings
+from cabstand.sources.workspace import materialize
 
 _STEPS_PER_CYCLE = 6
 _MAX_CYCLES = 200
+_VECTOR_BYTES_PER_TASK = 256 * 1024
 
 
 def find_fixed_point(
-    step: Callable[[DataFrame], DataFrame], start: DataFrame, tolerance: float, linear: bool = False
+    step: Callable[[DataFrame], DataFrame],
+    start: DataFrame,
+    n_bytes: int,
+    tolerance: float,
+    linear: bool = False,
 ) -> DataFrame:
     """Apply ``step`` to a vector of ``key`` and ``value`` until it moves by at most ``tolerance``.
 
-    ``step`` must converge by itself and keep the keys. It gets the vector marked for broadcast if
-    that is small. Every step is a Spark job, so after each few the iteration jumps to the mix of
-    them whose changes cancel best (reduced rank extrapolation). Choosing the mix takes only the
-    inner products of the changes. A jump that does harm is taken back.
+    ``step`` must converge by itself and keep the keys, which are never null. It gets the vector
+    marked for broadcast if its ``n_bytes`` allow that. A few steps are chained into one stored
+    table, and the iteration then jumps to the mix of them whose changes cancel best (reduced rank
+    extrapolation). Choosing the mix takes only the inner products of the changes. A jump that does
+    harm is taken back.
     """
-    vector = checkpoint(start)
-    n_bytes = measure_bytes(vector)
-    before_jump, change_before_jump = vector, math.inf
+    # With the vector broadcast, a step shuffles only partial sums of it, whose size is known.
+    # Adaptive execution would have nothing to mend, and would run each shuffle as a job of its own.
+    planned_ahead = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": n_bytes // _VECTOR_BYTES_PER_TASK + 1,
+    }
+    with temporary_settings(start.sparkSession, planned_ahead if may_broadcast(n_bytes) else {}):
+        return _iterate(step, start, n_bytes, tolerance, linear)
+
+
+def _iterate(
+    step: Callable[[DataFrame], DataFrame],
+    start: DataFrame,
+    n_bytes: int,
+    tolerance: float,
+    linear: bool,
+) -> DataFrame:
+    vector, before_jump, change_before_jump = start, start, math.inf
     for _ in range(_MAX_CYCLES):
         iterates = [vector]
         for _ in range(_STEPS_PER_CYCLE):
-            iterates.append(checkpoint(step(broadcast_within_limit(iterates[-1], n_bytes))))
+            # The next step's join implies this filter. With it, both uses share one shuffle.
+            stepped = step(broadcast_within_limit(iterates[-1], n_bytes))
+            iterates.append(stepped.where("key IS NOT NULL"))
         history = materialize(_side_by_side(iterates))
+        last = history.selectExpr("key", f"x{_STEPS_PER_CYCLE} AS value")
         products = _products_of_changes(history)
         change = math.sqrt(products[-1, -1])
         if change <= tolerance:
-            return iterates[-1]
+            return last
         if not change < change_before_jump:
             vector, change_before_jump = before_jump, math.inf
             continue
 
-        before_jump, change_before_jump = iterates[-1], change
+        before_jump, change_before_jump = last, change
         vector, change_left = _best_mix(history, products)
         # The mix would move by just that in a linear step; otherwise up to second order.
         if change_left + (0 if linear else products[0, 0]) <= tolerance:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from cabstand.operators.fixed_point import find_fixed_point
 from cabstand.operators.joins import broadcast_within_limit
-from cabstand.sources.workspace import checkpoint, materialize
+from cabstand.sources.workspace import materialize
 
-# Four columns and the null flags, a word each.
+# A word for each column, and one for the null flags.
+_SCORE_BYTES = 24
 _PATH_BYTES = 40
 
 
@@ -21,14 +22,14 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     same to every node, so it only changes the scale and can wait until the scores are normalised.
     Iteration ends when a step changes a typical score by no more than the relative ``tolerance``.
     """
-    links = checkpoint(links)
+    links = materialize(links)
     nodes = materialize(
         links.selectExpr("stack(2, src, weight, dst, NULL) AS (src, weight)")
         .groupBy("src")
         .agg(F.sum("weight").alias("out"))
     )
     # A link without a share from each node to itself keeps those that nothing leads to.
-    moves = checkpoint(
+    moves = materialize(
         links.join(nodes, "src")
         .select("src", "dst", (damping * F.col("weight") / F.col("out")).alias("share"))
         .union(nodes.selectExpr("src", "src", "0"))
@@ -39,7 +40,10 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         return received.agg(F.expr(f"{1 - damping}D + sum(share * value) AS value"))
 
     start = nodes.selectExpr("src AS key", "1D AS value")
-    scores = find_fixed_point(step, start, tolerance * nodes.count() ** 0.5, linear=True)
+    n_nodes = nodes.count()
+    scores = find_fixed_point(
+        step, start, _SCORE_BYTES * n_nodes, tolerance * n_nodes**0.5, linear=True
+    )
     total = scores.agg(F.sum("value")).scalar()
     return scores.select(F.col("key").alias("node"), (F.col("value") / total).alias("score"))
 

@@ -24,9 +24,13 @@ def total_bytes(df: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({row_size}), 0)")
 
 
+def may_broadcast(n_bytes: int) -> bool:
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_within_limit(df: DataFrame, n_bytes: int) -> DataFrame:
     """Mark ``df`` for broadcast if its known size allows that."""
-    return F.broadcast(df) if n_bytes <= MAX_BROADCAST_BYTES else df
+    return F.broadcast(df) if may_broadcast(n_bytes) else df
 
 
 def measure_bytes(df: DataFrame) -> int:

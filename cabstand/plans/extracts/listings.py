@@ -23,13 +23,15 @@ def ledger(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     ``trips`` must fall into the same partitions whenever it is read, as files do.
     """
     order = [DROPOFF, "total_amount"]
-    # Ordered by the partition they come from, a long run of equal trips spreads over many tasks.
+    # A serial number lets a long run of equal trips spread over several tasks. Sorting first
+    # makes every reading, and every retried task, hand out the same numbers again.
     entries = (
         clean(trips, period)
         .select(*order)
-        .withColumns({"origin": F.spark_partition_id(), "trips": F.lit(1)})
+        .sortWithinPartitions(*order)
+        .withColumns({"serial": F.monotonically_increasing_id(), "trips": F.lit(1)})
     )
-    return with_running_totals(entries, ["trips", "total_amount"], [*order, "origin"]).select(
+    return with_running_totals(entries, ["trips", "total_amount"], [*order, "serial"]).select(
         F.col("running_trips").alias("trip_no"),
         *order,
         F.col("running_total_amount").alias("running_total"),

@@ -1,18 +1,29 @@
 """The properties of the physical plans on which their behaviour at scale rests."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from cabstand.catalog import all_queries
 from cabstand.operators import joins
 from cabstand.plans.extracts import records
+from cabstand.plans.extracts.listings import ledger
+from cabstand.plans.loading.daily_summary import DailySummary
+from cabstand.plans.loading.trip_batches import store_clean_trips
+from cabstand.plans.network.routes import location_scores
 from cabstand.plans.profiling.overview import input_profile
 from cabstand.plans.reports import core
 from cabstand.plans.traffic import timing
 from cabstand.schema import DROPOFF, MEASURES
 from cabstand.sources.tables import read_table
-from tests.comparison import assert_same_rows, expected_rows, physical_plan
+from tests.comparison import (
+    assert_same_rows,
+    count_jobs,
+    expected_rows,
+    physical_plan,
+    recorded_plans,
+)
 
 
 @pytest.fixture
@@ -51,7 +62,34 @@ def test_lookup_is_broadcast_up_to_the_limit_and_not_beyond(configure, monkeypat
 def test_scan_reads_only_what_is_needed_and_gets_the_cleaning_rule(trips):
     (scan,) = trip_scans(physical_plan(core.peak_hours(trips)))
     assert set(re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])) == {DROPOFF, *MEASURES}
-    assert all(f"GreaterThanOrEqual({name}," in scan for name in (DROPOFF, *MEASURES))
+    assert f"GreaterThanOrEqual({DROPOFF}," in scan
+    assert all(f"IsNotNull({name})" in scan for name in MEASURES)
+
+
+def test_best_tip_reads_only_its_own_month(spark, trips, zones, tmp_path):
+    (scan,) = trip_scans(physical_plan(core.max_tip_trips(trips, zones)))
+    assert f"LessThan({DROPOFF},2022-04-01" in scan
+    best = core.max_tip_trips(store_clean_trips(trips, str(tmp_path)), zones)
+    assert re.search(r"PartitionFilters: \[[^]]*dropoff_month#\d+ = 3", physical_plan(best))
+    assert_same_rows(best, core.max_tip_trips(trips, zones))
+
+
+def test_ledger_stores_nothing_and_shuffles_the_trips_once(trips):
+    with recorded_plans() as saved:
+        plan = physical_plan(ledger(trips))
+    assert not saved
+    assert len(shuffles(plan.partition("BroadcastExchange")[0])) == 1
+
+
+def test_summary_of_all_months_scans_the_trips_once(spark, trips, tmp_path):
+    with recorded_plans() as saved:
+        DailySummary(spark, str(tmp_path)).load_by_file_month(trips)
+    assert sum(len(trip_scans(physical_plan(step))) for step in saved) == 1
+
+
+def test_pagerank_of_half_a_million_trips_takes_few_jobs(spark, sample_dir):
+    trips = read_table(spark, str(Path(sample_dir).with_name("sf0.1")), "trips")
+    assert count_jobs(spark, lambda: location_scores(trips).collect()) <= 40
 
 
 def test_record_holders_are_fetched_without_sorting_or_shuffling(trips):

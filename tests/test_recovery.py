@@ -2,7 +2,7 @@
 
 import pytest
 
-from cabstand.operators import cumulative, proximity
+from cabstand.operators import proximity
 from cabstand.operators.sketches import column_cardinalities
 from cabstand.plans.extracts.listings import ledger
 from cabstand.plans.quality.duplicates import near_duplicate_groups
@@ -20,10 +20,11 @@ def trips(spark, awkward_dir):
     return read_table(spark, awkward_dir, "trips").union(copies).repartition(5)
 
 
-@pytest.mark.parametrize(
-    ("analysis", "module"), [(ledger, cumulative), (near_duplicate_groups, proximity)]
-)
-def test_numbered_rows_are_stored_the_same_after_a_loss(monkeypatch, trips, analysis, module):
+def test_ledger_is_numbered_the_same_after_a_loss(trips):
+    assert_survives_lost_shuffle_output(ledger(trips))
+
+
+def test_numbered_rows_are_stored_the_same_after_a_loss(monkeypatch, trips):
     checked = []
 
     def check_and_store(df):
@@ -31,8 +32,8 @@ def test_numbered_rows_are_stored_the_same_after_a_loss(monkeypatch, trips, anal
         checked.append(df)
         return materialize(df)
 
-    monkeypatch.setattr(module, "materialize", check_and_store)
-    assert_survives_lost_shuffle_output(analysis(trips))
+    monkeypatch.setattr(proximity, "materialize", check_and_store)
+    assert_survives_lost_shuffle_output(near_duplicate_groups(trips))
     assert checked
 
 
