@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.catalog import all_queries
 from cabstand.cli import options
-from cabstand.plans.loading import trip_batches
+from cabstand.plans.loading import consolidation, trip_batches
+from cabstand.plans.loading.compaction import TripFiles
 from cabstand.plans.loading.daily_summary import DailySummary
+from cabstand.plans.loading.edition_audit import audit_editions
 from cabstand.plans.loading.reissues import TripArchive
 from cabstand.plans.loading.zone_editions import ZoneLookup, inferred_types
 from cabstand.plans.profiling.overview import run_profile
 from cabstand.plans.reports.jobs import REPORTS, publish_reports, run_report
+from cabstand.plans.reports.restatement import VersionedReports
 from cabstand.schema import DELIVERY, FEED_SCHEMA, ISSUE_SCHEMA, TRIP_SCHEMA
 from cabstand.sources.inputs import InputFiles
+from cabstand.sources.parquet_files import read_parquet
 from cabstand.sources.results import save_result
 from cabstand.sources.stored_table import StoredTable
 from cabstand.sources.text_files import read_editions, read_lines
@@ -98,7 +102,7 @@ def update_archive(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.trips:
         archive.start_from(with_file_month(read_trips(spark, args.trips)))
     if args.reissues:
-        archive.apply_reissues(spark.read.schema(ISSUE_SCHEMA).parquet(args.reissues))
+        archive.apply_reissues(read_parquet(spark, args.reissues, ISSUE_SCHEMA))
     return archive.read().groupBy(*DELIVERY, "issue_no").count().orderBy(*DELIVERY)
 
 
@@ -111,6 +115,45 @@ def update_zones(spark: SparkSession, args: Namespace) -> DataFrame:
     return lookup.read().orderBy("locationid")
 
 
+def audit_zones(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show what each new lookup edition would change, and set aside those with a bad header."""
+    inputs, lines = InputFiles(spark, args.trips, args.zones), read_editions(spark, args.editions)
+    audit = audit_editions(lines, inputs.zones, inputs.trips, args.output, options.period(args))
+    saved = save_result(audit, args.output, "zone_edition_audit")
+    return saved.where("change != 'same'").orderBy("edition", "locationid")
+
+
+def restate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the standard reports as a first version, and restate them for reissued months."""
+    reports = VersionedReports(spark, args.output)
+    if args.trips:
+        inputs = InputFiles(spark, args.trips, args.zones)
+        reports.start_from(with_file_month(inputs.trips), inputs.zones)
+    if args.reissues:
+        reports.apply_reissues(read_parquet(spark, args.reissues, ISSUE_SCHEMA))
+    return reports.changes().orderBy("report", "item")
+
+
+def consolidate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build one table of valid trips from monthly files, reissues, CSV files and the feed."""
+    pooled = consolidation.pooled_trips(
+        with_file_month(read_trips(spark, args.trips)),
+        read_parquet(spark, args.reissues, ISSUE_SCHEMA),
+        read_lines(spark, args.csv),
+        read_parquet(spark, args.feed, FEED_SCHEMA),
+    )
+    return consolidation.consolidate(pooled, args.output, options.period(args))
+
+
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add any new trips to the stored trip files, and rewrite those as few per month."""
+    table = TripFiles(spark, args.output, options.period(args))
+    if args.trips:
+        table.add(args.file_id or args.trips, with_file_month(read_trips(spark, args.trips)))
+    table.compact()
+    return table.read().groupBy("dropoff_month", "file_no").count().sort("dropoff_month", "file_no")
+
+
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job over the files that have landed since its last run."""
     build, schema, needs_zones = _STREAMS[args.name]
@@ -161,6 +204,10 @@ def build_parser() -> ArgumentParser:
     add(update_summary, ("trips", "file-id", "output"), *options.PERIOD)
     add(update_archive, ("output",), "trips", "reissues")
     add(update_zones, ("editions", "output"), "zones")
+    add(audit_zones, ("editions", "zones", "trips", "output"), *options.PERIOD)
+    add(restate, ("output",), "trips", "zones", "reissues")
+    add(consolidate, ("trips", "reissues", "csv", "feed", "output"), *options.PERIOD)
+    add(compact, ("output",), "trips", "file-id", *options.PERIOD)
     streaming = ("zones", "files-per-batch", "every", *options.PERIOD)
     add(stream, ("input", "output"), *streaming).add_argument("name", choices=_STREAMS)
     add(show_table, ("table",))

@@ -27,6 +27,8 @@ _OPTIONS = {
     "input": _path("folder in which the files land"),
     "editions": _path("folder of lookup editions, each a CSV file with its date in its path"),
     "reissues": _path("Parquet trip files with file_month and issue_no"),
+    "csv": _path("folder of CSV trip files"),
+    "feed": _path("Parquet files of feed messages"),
     "table": _path("folder of a stored table"),
     "data": _path("folder with one <table>.parquet per table"),
     "output": _path("folder in which each result gets a folder of its own"),

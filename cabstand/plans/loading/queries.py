@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.plans.loading import trip_batches, zone_editions
+from cabstand.plans.loading.compaction import TripFiles
+from cabstand.plans.loading.consolidation import consolidate, pooled_trips
 from cabstand.plans.loading.daily_summary import DailySummary
+from cabstand.plans.loading.edition_audit import audit_editions
 from cabstand.plans.loading.reissues import TripArchive
 from cabstand.schema import TRIP_COLUMNS, ZONE_COLUMNS
 from cabstand.sources.tables import read_table, read_tables
@@ -59,6 +62,20 @@ def reissued_trips_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read()
 
 
+def consolidated_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the valid trips of files, reissues, CSV deliveries and the feed, each record once."""
+    inputs = read_tables(spark, data_dir, "trips", "trip_reissues", "trip_lines", "trip_feed")
+    return consolidate(pooled_trips(*inputs), new_folder(spark, "consolidation"))
+
+
+def trip_files_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trips as small daily files, and compact them into few in time order per month."""
+    table = TripFiles(spark, new_folder(spark, "compaction"))
+    table.add("all trips", read_table(spark, data_dir, "trips"))
+    table.compact()
+    return table.read()
+
+
 def zone_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the lookup's CSV files; a malformed id is null and fails nothing."""
     return zone_editions.entries(_edition_files(spark, data_dir)).select("edition", *ZONE_COLUMNS)
@@ -77,6 +94,12 @@ def zone_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.read()
 
 
+def zone_edition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vet each lookup file by its header, and show how it would change the cross-zone trips."""
+    zones, trips = read_tables(spark, data_dir, "zones", "trips")
+    return audit_editions(_edition_files(spark, data_dir), zones, trips, new_folder(spark, "audit"))
+
+
 def _edition_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "editions")
     write_editions(read_table(spark, data_dir, "zone_lines"), folder)

@@ -10,6 +10,19 @@ from cabstand.sources.stored_table import Change, StoredTable
 from cabstand.sources.workspace import checkpoint
 
 
+def highest_issues(issued: DataFrame) -> DataFrame:
+    """Each delivery with its highest ``issue_no``; null is the lowest."""
+    return issued.groupBy(*DELIVERY).agg(F.max("issue_no").alias("issue_no"))
+
+
+def latest_deliveries(trips: DataFrame, reissues: DataFrame) -> DataFrame:
+    """The rows of each delivery's highest issue, or those first delivered, with a null issue."""
+    reissued = broadcast_if_small(checkpoint(highest_issues(reissues)))
+    corrected = join_null_safe(reissues, reissued, [*DELIVERY, "issue_no"], "left_semi")
+    untouched = join_null_safe(trips, reissued, DELIVERY, "left_anti")
+    return corrected.unionByName(untouched, allowMissingColumns=True)
+
+
 class TripArchive:
     """The table in ``output_dir/trip_archive``. ``issue_no`` is null for uncorrected rows."""
 
@@ -34,8 +47,7 @@ class TripArchive:
 
         All of them change at once, and the files of other deliveries are not rewritten.
         """
-        offered = reissues.groupBy(*DELIVERY).agg(F.max("issue_no").alias("issue_no"))
-        compared = join_null_safe(offered, self._stored_issues(), DELIVERY, "left")
+        compared = join_null_safe(highest_issues(reissues), self._stored_issues(), DELIVERY, "left")
         due = checkpoint(compared.where("stored_issue IS NULL OR issue_no > stored_issue"))
         self._table.replace_partitions(
             join_null_safe(reissues, broadcast_if_small(due), [*DELIVERY, "issue_no"], "left_semi")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.plans.reports import core
 from cabstand.plans.reports.jobs import publish_reports, run_report
+from cabstand.plans.reports.restatement import VersionedReports
 from cabstand.sources.inputs import InputFiles
-from cabstand.sources.tables import read_table
+from cabstand.sources.tables import read_table, read_tables
 from cabstand.sources.workspace import new_folder
 
 
@@ -49,6 +50,14 @@ def publish_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_reports(InputFiles.from_tables(spark, data_dir), new_folder(spark, "reports"))
 
 
+def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the six reports, restate them for the reissues, and list each figure in both."""
+    reports = VersionedReports(spark, new_folder(spark, "reports"))
+    reports.start_from(*read_tables(spark, data_dir, "trips", "zones"))
+    reports.apply_reissues(read_table(spark, data_dir, "trip_reissues"))
+    return reports.changes()
+
+
 def weekday_hour_max_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most passengers in a single trip for every weekday and hour, before any ranking."""
     return core.hourly_max_passengers(read_table(spark, data_dir, "trips"))
