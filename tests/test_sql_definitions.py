@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cabstand.catalog import all_queries, sql_definition
-from tests.comparison import assert_same_rows, expected_rows, physical_plan
+from tests.comparison import assert_same_rows, expected_rows, physical_plan, recorded_plans
 
 QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if sql_definition(name)]
@@ -13,8 +13,10 @@ WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
 def run(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+    with recorded_plans() as saved:
+        result = QUERIES[name](spark, data_dir)
+    for step in (*saved, result):
+        assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(step))
     return result
 
 
