@@ -56,7 +56,7 @@ class AdditiveModel:
         return sigmoid(log_odds)
 
     def _bins(self, features: np.ndarray) -> list[np.ndarray]:
-        return [np.searchsorted(e, column) for e, column in zip(self.edges, features.T, strict=True)]
+        return list(map(np.searchsorted, self.edges, features.T))
 
     def _boost(
         self,
@@ -73,13 +73,13 @@ class AdditiveModel:
                 log_odds += _LEARNING_RATE * tree[tuple(bins[number] for number in term)]
 
     def _histograms(
-        self, term: tuple[int, ...], bins: list[np.ndarray], labels: np.ndarray, log_odds: np.ndarray
+        self, term: Sequence[int], bins: list[np.ndarray], labels: np.ndarray, log_odds: np.ndarray
     ) -> np.ndarray:
         """The summed gradients and curvatures of the log-likelihood in each cell, stacked."""
         shape = [len(self.edges[number]) + 1 for number in term]
         cells = np.ravel_multi_index([bins[number] for number in term], shape)
         p = sigmoid(log_odds)
-        sums = [np.bincount(cells, weights, np.prod(shape)) for weights in (labels - p, p * (1 - p))]
+        sums = [np.bincount(cells, each, np.prod(shape)) for each in (labels - p, p * (1 - p))]
         return np.reshape(sums, (2, *shape))
 
 
@@ -109,5 +109,5 @@ def _best_tree(histograms: np.ndarray) -> tuple[np.ndarray, float]:
     gains = np.sum(values * gradients, axis=0)
     cut = np.unravel_index(np.argmax(gains), gains.shape)
     leaf_values = values[(slice(None), *cut)].reshape([2] * len(axes))
-    sides = [(np.arange(n_bins) > at).astype(int) for n_bins, at in zip(gains.shape, cut, strict=True)]
+    sides = [(np.arange(n) > at).astype(int) for n, at in zip(gains.shape, cut, strict=True)]
     return leaf_values[np.ix_(*sides)], float(gains[cut])

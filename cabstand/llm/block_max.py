@@ -29,7 +29,8 @@ class SparseRows:
     def take(self, rows: np.ndarray) -> "SparseRows":
         lengths = self.terms.offsets[rows + 1] - self.terms.offsets[rows]
         cells = ranges(self.terms.offsets[rows], lengths)
-        return SparseRows(Ragged.from_lengths(self.terms.values[cells], lengths), self.weights[cells])
+        terms = Ragged.from_lengths(self.terms.values[cells], lengths)
+        return SparseRows(terms, self.weights[cells])
 
     def norms(self) -> np.ndarray:
         return np.sqrt(self.terms.with_values(self.weights**2).sums())
@@ -87,8 +88,9 @@ class BlockMaxIndex:
 
     def _bounds(self, queries: SparseRows) -> np.ndarray:
         """The most that a vector of each block can score, for each query."""
-        first = np.searchsorted(self._segments, queries.terms.values * self._n_blocks)
-        n_segments = np.searchsorted(self._segments, (queries.terms.values + 1) * self._n_blocks) - first
+        lowest = queries.terms.values * self._n_blocks
+        first = np.searchsorted(self._segments, lowest)
+        n_segments = np.searchsorted(self._segments, lowest + self._n_blocks) - first
         segments = ranges(first, n_segments)
         blocks = self._segments[segments] % self._n_blocks
         return _summed_products(queries, n_segments, blocks, self._maxima[segments], self._n_blocks)
@@ -104,7 +106,11 @@ class BlockMaxIndex:
 
 
 def _summed_products(
-    queries: SparseRows, n_partners: np.ndarray, columns: np.ndarray, weights: np.ndarray, width: int
+    queries: SparseRows,
+    n_partners: np.ndarray,
+    columns: np.ndarray,
+    weights: np.ndarray,
+    width: int,
 ) -> np.ndarray:
     """Multiply each query term with its partners' weights, and sum by query and partner's column.
 

@@ -196,7 +196,8 @@ def _verified(alignments: DataFrame, rule: OverlapRule) -> DataFrame:
 
     def is_overlap(start: Column) -> Column:
         inside = F.isnotnull(agrees[start] == agrees[start + window - 1])
-        return inside & (F.size(F.array_remove(F.slice(agrees, start + 1, window), True)) <= allowed)
+        n_differing = F.size(F.array_remove(F.slice(agrees, start + 1, window), True))
+        return inside & (n_differing <= allowed)
 
     reach = F.sequence(F.array_min(starts), F.array_max(starts) + window - 1)
     first, last = F.array_min("matched"), F.array_max("matched")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.session import temporary_settings
 from cabstand.sources.workspace import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -19,13 +20,8 @@ def stored(df: DataFrame) -> DataFrame:
     Store an aggregate before joining it back to its rows: adaptive execution splits a hot key
     only if both sides of the join come straight from a shuffle.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with temporary_settings(df.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         return materialize(df)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:

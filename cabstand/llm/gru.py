@@ -23,7 +23,7 @@ _MIN_STEPS = 96
 
 
 class Weights(NamedTuple):
-    """Views of one flat vector. The gates are reset, update and candidate; outputs end in a bias."""
+    """Views of one flat vector. Gates are reset, update and candidate; outputs end in a bias."""
 
     embeddings: np.ndarray
     from_input: np.ndarray
@@ -70,7 +70,7 @@ class Network:
 
     def weights(self, parameters: np.ndarray) -> Weights:
         parts = np.split(parameters, self._borders[1:-1])
-        return Weights(*(part.reshape(shape) for part, shape in zip(parts, self._shapes, strict=True)))
+        return Weights(*map(np.reshape, parts, self._shapes))
 
     def initial_parameters(self, seed: int) -> np.ndarray:
         """Parameters that predict every token by its count alone, and have a long memory."""
@@ -95,7 +95,8 @@ class Network:
         for start in range(0, len(targets), _WINDOW):
             window = slice(start, start + _WINDOW)
             states = self._forward(weights, inputs[window], state).after
-            scores[window].flat, state = self._output(weights, states, targets[window])[0], states[-1]
+            scores[window].flat = self._output(weights, states, targets[window])[0]
+            state = states[-1]
         return np.bincount(owners.ravel(), scores.ravel(), len(texts) + 1)[:-1]
 
     def train(
@@ -183,7 +184,11 @@ class Network:
             column[:] = np.bincount(tokens, values.ravel(), len(column))
 
     def _output(
-        self, weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
+        self,
+        weights: Weights,
+        states: np.ndarray,
+        targets: np.ndarray,
+        slopes: Weights | None = None,
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The targets' log-probabilities. Given ``slopes`` to fill, also those of the states."""
         (n_steps, size, n_lanes), targets = states.shape, targets.ravel()
@@ -216,7 +221,7 @@ def _softmax(
     choices: np.ndarray,
     slopes: tuple[np.ndarray, np.ndarray] | None,
 ) -> np.ndarray:
-    """The log-probability of each row's choice. The slopes of ``outputs`` and ``rows`` are added."""
+    """The log-probability of each row's choice. Adds to the ``slopes`` of outputs and rows."""
     logits = outputs @ rows.T
     logits -= logits.max(axis=0)
     chosen = choices.astype(np.intp) * len(rows) + np.arange(len(rows))

@@ -31,7 +31,8 @@ def hypergeometric(marked: Column, total: Column, drawn: Column, seed: Column) -
     def consider(so_far: Column, count: Column) -> Column:
         weights = so_far.weights + so_far.weight
         is_chosen = _uniform(seed, count) * weights < so_far.weight
-        ratio = (marked - count) / (count + 1) * (drawn - count) / (total - marked - drawn + count + 1)
+        n_unmarked_left = total - marked - drawn + count
+        ratio = (marked - count) / (count + 1) * (drawn - count) / (n_unmarked_left + 1)
         choice = F.when(is_chosen, count).otherwise(so_far.choice)
         return state(so_far.weight * ratio, weights, choice)
 
@@ -50,7 +51,9 @@ def multivariate_hypergeometric(counts: Column, drawn: Column, seed: Column) ->
 
     def halves(whole: Column) -> Column:
         n_left = floor_div(whole.n_kinds, 2).cast("int")
-        sizes = F.array(*(array_sum(F.slice(counts, whole.first, n)) for n in (n_left, whole.n_kinds)))
+        sizes = F.transform(
+            F.array(n_left, whole.n_kinds), lambda n: array_sum(F.slice(counts, whole.first, n))
+        )
         own_seed = F.xxhash64(seed, whole.first, whole.n_kinds)
         divided = let(
             let(sizes, lambda size: hypergeometric(size[0], size[1], whole.drawn, own_seed)),

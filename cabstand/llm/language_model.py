@@ -60,7 +60,7 @@ class _Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``word_counts`` has the ``word`` hash and ``count`` of all training words."""
+    """A trained model. ``word_counts`` has each training ``word`` as a hash, and its ``count``."""
 
     word_counts: DataFrame
     n_texts: int
@@ -185,8 +185,8 @@ def _mean_change(
             n_tokens += len(stream)
         if n_tokens:
             steps = Ragged(np.rint((own - parameters) / _RESOLUTION).astype(np.int32), borders)
-            weight = np.full(len(steps), n_tokens)
-            yield pa.record_batch({"start": borders[:-1], "weight": weight, "steps": steps.to_arrow()})
+            columns = [borders[:-1], np.full(len(steps), n_tokens), steps.to_arrow()]
+            yield pa.record_batch(columns, ["start", "weight", "steps"])
 
     def average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, weights = {}, {}

@@ -28,10 +28,11 @@ _LEVELS_PER_STAGE = 6
 class Mix:
     """A planned mix, without its texts.
 
-    ``documents`` has ``doc_id``, ``text_hash``, ``source`` and ``size``. ``sources`` has ``source``,
-    ``source_size`` and ``target``. ``pieces`` has a row for each stretch of a document in a block:
-    ``shard``, the block's ``slot`` there, the stretch's ``offset`` in the block, ``doc_id``,
-    ``text_hash``, ``source``, ``epoch``, and its ``first_word`` and ``n_words``, all from 0.
+    ``documents`` has ``doc_id``, ``text_hash``, ``source`` and ``size``, and ``sources`` has
+    ``source``, ``source_size`` and ``target``. ``pieces`` has a row for each stretch of a document
+    in a block: ``shard``, the block's ``slot`` there, the stretch's ``offset`` in the block,
+    ``doc_id``, ``text_hash``, ``source``, ``epoch``, ``first_word`` and ``n_words``. Places are
+    counted from 0.
     """
 
     documents: DataFrame
@@ -156,7 +157,7 @@ def _quotas(sources: DataFrame, block_words: int) -> DataFrame:
     per_epoch = ceil_div(size, block_words)
     n_draws = floor_div(wanted, size) * per_epoch + ceil_div(wanted % size, block_words)
     return sources.where(wanted > 0).select(
-        "source", size, wanted.alias("wanted"), per_epoch.alias("per_epoch"), n_draws.alias("n_draws")
+        "source", size, *named({"wanted": wanted, "per_epoch": per_epoch, "n_draws": n_draws})
     )
 
 
@@ -203,11 +204,11 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
 
 
 def _share(source: Column, first_draw: Column, n_draws: Column) -> Column:
-    return F.struct(source.alias("source"), first_draw.alias("first_draw"), n_draws.alias("n_draws"))
+    return F.struct(*named({"source": source, "first_draw": first_draw, "n_draws": n_draws}))
 
 
 def _drawn_blocks(shares: DataFrame, quotas: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """A row for each draw: its ``epoch`` and ``block``, the ``length`` taken, ``shard`` and ``slot``.
+    """Each draw with its ``epoch``, ``block``, ``shard`` and ``slot``, and the ``length`` taken.
 
     A source's short last block ends every full epoch, and its last draw is cut to the target.
     """

@@ -25,7 +25,7 @@ class QualityClassifier:
     def fit(
         cls, docs: DataFrame, labels: DataFrame, max_examples: int = 50_000
     ) -> "QualityClassifier":
-        """Learn from at most ``max_examples`` labelled documents, as ``labelled_sample`` draws them.
+        """Learn from at most ``max_examples`` documents, as ``labelled_sample`` draws them.
 
         The executors measure the texts, and only those measures are collected for boosting.
         Without any example, every document scores 0.5.

@@ -21,10 +21,8 @@ _BYTE_CLASSES = {
     "non_ascii": bytes(range(128, 256)),
 }
 # Every other byte is a symbol, the last class.
-_CLASS_OF_BYTE = bytes(
-    next((n for n, members in enumerate(_BYTE_CLASSES.values()) if byte in members), len(_BYTE_CLASSES))
-    for byte in range(256)
-)
+_LISTED = {byte: n for n, members in enumerate(_BYTE_CLASSES.values()) for byte in members}
+_CLASS_OF_BYTE = bytes(_LISTED.get(byte, len(_BYTE_CLASSES)) for byte in range(256))
 
 FEATURES = (
     *(f"share_of_{name}" for name in (*_BYTE_CLASSES, "symbols")),
@@ -72,7 +70,8 @@ def _repetition(hashes: Ragged) -> np.ndarray:
     """For each text: the share of items seen before in it, and the share of the commonest."""
     owner_bits = np.uint64(len(hashes).bit_length())
     item_bits = np.uint64(64) - owner_bits
-    items, counts = tally(hashes.owners().view(np.uint64) << item_bits | hashes.values >> owner_bits)
+    owned = hashes.owners().view(np.uint64) << item_bits | hashes.values >> owner_bits
+    items, counts = tally(owned)
     owners = (items >> item_bits).view(np.int64)
     top = np.zeros(len(hashes), np.int64)
     np.maximum.at(top, owners, counts)

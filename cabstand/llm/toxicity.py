@@ -145,9 +145,10 @@ def _counted_examples(
         return pa.StructArray.from_arrays(fields, ["terms", "counts"])
 
     counted = with_fields(sample, count("text")).withColumn("rarest", F.array_max("terms"))
-    table = counted.drop("text").toArrow().sort_by([("rarest", "ascending"), ("doc_id", "ascending")])
-    counts = SparseRows(Ragged.from_arrow(table["terms"]), Ragged.from_arrow(table["counts"]).values)
-    return table["doc_id"].to_numpy(), table["label"].to_numpy(), counts
+    table = counted.drop("text").toArrow()
+    table = table.sort_by([("rarest", "ascending"), ("doc_id", "ascending")])
+    terms, counts = Ragged.from_arrow(table["terms"]), Ragged.from_arrow(table["counts"])
+    return table["doc_id"].to_numpy(), table["label"].to_numpy(), SparseRows(terms, counts.values)
 
 
 def _votes_of_the_others(examples: _Examples, counts: SparseRows, k: int) -> np.ndarray:

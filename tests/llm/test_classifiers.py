@@ -133,13 +133,13 @@ def test_evidence_is_the_nearest_examples_by_exact_cosine(spark):
 
     def vector(words: list[str]) -> np.ndarray:
         idf = [1 + math.log(251 / (1 + sum(word in t for t in texts))) for word in RUDE]
-        weights = np.multiply(idf, [word in words and 1 + math.log(words.count(word)) for word in RUDE])
+        weights = np.multiply(idf, [w in words and 1 + math.log(words.count(w)) for w in RUDE])
         return weights / np.linalg.norm(weights)
 
     asked = [f"{ODD_TEXTS[-1]} UGH, ugh! Pah.", "cat dog", None]
-    scored = classifier.score(with_clashing_columns(documents(spark, asked))).sort("doc_id").collect()
+    scored = sorted(classifier.score(with_clashing_columns(documents(spark, asked))).collect())
     cosines = [vector(words) @ vector(["ugh", "ugh", "pah"]) for words in rude]
     evidence = scored[0].evidence
     assert [near.cosine for near in evidence] == pytest.approx(sorted(cosines, reverse=True)[:5])
-    assert [near.cosine for near in evidence] == pytest.approx([cosines[e.doc_id] for e in evidence])
+    assert all(near.cosine == pytest.approx(cosines[near.doc_id]) for near in evidence)
     assert [(row.predicted, len(row.evidence)) for row in scored] == [(1, 5), (0, 0), (0, 0)]

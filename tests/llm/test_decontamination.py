@@ -26,7 +26,8 @@ def overlaps(document: list[str], item: list[str]) -> bool:
         return False
     equal = np.equal.outer(list(map(hash, document)), list(map(hash, item)))
     n_rows, n_columns = np.subtract(equal.shape, 12)
-    return sum(equal[n : n + n_rows, n : n + n_columns].view(np.int8) for n in range(13)).max() >= 11
+    n_equal = sum(equal[n : n + n_rows, n : n + n_columns].view(np.int8) for n in range(13))
+    return n_equal.max() >= 11
 
 
 def test_flags_equal_brute_force(spark, any_corpus):
@@ -45,7 +46,8 @@ def test_flags_equal_brute_force(spark, any_corpus):
 def test_any_two_substitutions_are_tolerated_and_no_three(spark, as_if_large):
     edits = [positions for n in range(4) for positions in combinations(range(13), n)]
     texts = [f"{text(1, 7)} {changed(ITEM[9:22], edit)} {text(2, 5)}" for edit in edits]
-    found = find_overlaps(documents(spark, texts), table(spark, ITEM_COLUMNS, [(1, " ".join(ITEM))]))
+    items = table(spark, ITEM_COLUMNS, [(1, " ".join(ITEM))])
+    found = find_overlaps(documents(spark, texts), items)
     assert values(found, "doc_id") == [n for n, edit in enumerate(edits) if len(edit) <= 2]
 
 
@@ -72,7 +74,8 @@ def test_every_row_is_kept_with_its_own_flag(spark):
     leak = " ".join(ITEM)
     rows = [(1, leak), (1, leak), (1, "clean"), (2, None), (None, leak)]
     docs = with_clashing_columns(table(spark, "doc_id long, text string", rows))
-    flagged = flag_contaminated(docs, with_clashing_columns(table(spark, ITEM_COLUMNS, [(7, leak)])))
+    items = with_clashing_columns(table(spark, ITEM_COLUMNS, [(7, leak)]))
+    flagged = flag_contaminated(docs, items)
     assert values(flagged, "doc_id", "contaminated", "item_ids", "n_overlaps") == [
         (1, False, [], 0),
         (1, True, [7], 1),

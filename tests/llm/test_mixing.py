@@ -22,8 +22,8 @@ def reshared_targets(sizes: Counter) -> dict:
     weights, fixed = {source: (5, 2, 1)[n % 3] for n, source in enumerate(in_order)}, {}
     while True:
         left = Fraction(3, 2) * sizes.total() - sum(fixed.values())
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
-        above = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        shares = {source: left * weights[source] / sum(weights.values()) for source in weights}
+        above = {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}
         if not above:
             return fixed | shares
         fixed |= above
@@ -50,13 +50,11 @@ def test_sources_give_their_targets_and_no_document_too_much(spark, any_corpus):
 
 
 def test_shards_are_even_and_hold_each_word_once_an_epoch(spark, configure):
-    rows = [
-        (n or None, [None, "hot", "hot", "rare", "idle"][n % 5], " ".join(f"{n}:{k}" for k in range(n)))
-        for n in range(120)
-    ]
+    sources = [None, "hot", "hot", "rare", "idle"]
+    rows = [(n, sources[n % 5], " ".join(f"{n}:{k}" for k in range(n))) for n in range(120)]
     rows += [rows[7], (500, "rare", "\n keeps\tits  spacing\r\n"), (None, "rare", "no id")]
     docs = with_clashing_columns(table(spark, COLUMNS, rows))
-    weights = table(spark, WEIGHT_COLUMNS, [(None, 1.0), ("hot", 1.0), ("rare", 9.0), ("gone", 5.0)])
+    weights = table(spark, WEIGHT_COLUMNS, [(None, 1), ("hot", 1), ("rare", 9), ("gone", 5)])
 
     def planned(data):
         return mix_sources(data, weights, 1.0, max_epochs=2, block_words=10, blocks_per_shard=9)
