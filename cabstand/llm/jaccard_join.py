@@ -82,7 +82,9 @@ class JaccardJoin:
         candidates whose ends are not yet connected are verified, so no link that matters is lost.
         """
         entries = self._prefix_entries(self.classes.withColumn("group", F.col("id")))
-        groups = stored(connected_components(self._verified(_pairs_with_leaders(entries))))
+        # A leader may lead just some of the lists it shares with a class, so one match will do.
+        led = self._verified(_pairs_with_leaders(entries), has_all_matches=False)
+        groups = stored(connected_components(led))
         grouped = renamed(self.classes.withColumn("group", F.col("id")), "group", groups)
         entries = self._prefix_entries(grouped)
         remaining = self._verified(_pairs_across_groups(entries, self.threshold))
@@ -104,7 +106,7 @@ class JaccardJoin:
             .select("shingle", "id", "size", "n_shared", "matches", "position", "group", "parity")
         )
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
+    def _verified(self, pairs: DataFrame, has_all_matches: bool = True) -> DataFrame:
         """The links among ``pairs``, which has the entries ``x`` and ``y`` of common shingles."""
         x, y = F.col("x"), F.col("y")
         t = self.threshold
@@ -115,7 +117,7 @@ class JaccardJoin:
             .where(x.position < x["size"] - overlap + needed)
             .where(y.position < y["size"] - overlap + needed)
             .groupBy(F.least(x.id, y.id).alias("a"), F.greatest(x.id, y.id).alias("b"))
-            .agg((F.count("*") >= F.min(needed)).alias("has_enough"))
+            .agg((F.count("*") >= (F.min(needed) if has_all_matches else 1)).alias("has_enough"))
             .where("has_enough")
         )
         for end in "ab":

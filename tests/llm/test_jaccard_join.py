@@ -75,9 +75,9 @@ def test_a_large_group_of_near_copies_needs_about_one_comparison_each(spark, mon
     copies = [" ".join([*original[: n % 120], f"own{n}", *original[n % 120 :]]) for n in range(900)]
     verify, n_links = JaccardJoin._verified, []
 
-    def counting(join, pairs):
+    def counting(join, pairs, **options):
         n_links.append(pairs.select("x.id", "y.id").distinct().count())
-        return verify(join, pairs)
+        return verify(join, pairs, **options)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
     components = JaccardJoin.of(documents(spark, copies)).components()
