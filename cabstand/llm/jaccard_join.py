@@ -74,6 +74,20 @@ class JaccardJoin:
         entries = self._prefix_entries(self.classes.withColumn("group", F.col("id")))
         return self._verified(_pairs_across_groups(entries, self.threshold))
 
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``, the number of other documents that are similar to each.
+
+        Copies are counted by the size of their class and never paired, but this costs as much as
+        ``links``. Rows that share an id count once in a class.
+        """
+        sizes = stored(self.members.groupBy("class_id").agg(F.count_distinct("doc_id").alias("n")))
+        ends = self.links().selectExpr("stack(2, a, b, b, a) AS (linked, class_id)").distinct()
+        similar = ends.join(sizes, "class_id").selectExpr("linked AS class_id", "n")
+        copies = sizes.withColumn("n", F.col("n") - 1)
+        counts = copies.union(similar).groupBy("class_id").agg(F.sum("n").alias("n_links"))
+        counted = self.members.join(stored(counts), "class_id")
+        return counted.select(*self.members.columns, "n_links")
+
     def components(self) -> DataFrame:
         """``members`` with ``component_id``, the lowest id that can be reached over links.
 

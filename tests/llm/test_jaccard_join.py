@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -70,6 +71,19 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch, threshold, w
     )
 
 
+def test_link_counts_equal_brute_force(spark):
+    texts = [*drifting_copies(seed=1), None, None, " "]
+    n_links = Counter(end for pair in all_links(texts, Fraction(3, 4), 5) for end in pair)
+    docs = with_clashing_columns(documents(spark, texts))
+    counted = JaccardJoin.of(docs.union(docs)).link_counts()
+    expected = [(doc_id, n_links[doc_id]) for doc_id in range(len(texts))]
+    assert values(counted, "doc_id", "n_links") == sorted(expected * 2)
+
+
+def test_an_empty_table_has_no_link_counts(spark):
+    assert JaccardJoin.of(documents(spark, [])).link_counts().collect() == []
+
+
 def test_a_large_group_of_near_copies_needs_about_one_comparison_each(spark, monkeypatch):
     original = prose(1, 120)
     copies = [" ".join([*original[: n % 120], f"own{n}", *original[n % 120 :]]) for n in range(900)]
