@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cabstand.llm.boilerplate import remove_boilerplate
 from cabstand.llm.chat import format_conversations
 from cabstand.llm.decontamination import flag_contaminated
+from cabstand.llm.fingerprints import fingerprint_texts
 from cabstand.llm.jaccard_join import JaccardJoin
 from cabstand.llm.labelled import in_fold
 from cabstand.llm.language_model import LanguageModel
@@ -31,6 +32,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, spark.sql(_URL_RULES)).drop("url")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short fingerprint of each document, from which its likeness to another can be estimated."""
+    return fingerprint_texts(read_corpus_table(spark, data_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, learnt without the held-out third."""
     docs = read_corpus_table(spark, data_dir, "documents")

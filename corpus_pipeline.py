@@ -3,22 +3,24 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder with
 the labels and the benchmark. All but the last return the columns of the documents table. Other
 columns are dropped. Null, empty and very long texts pass like any other unless a stage says so.
+
+Run as a script, it saves every stage in an output folder and can resume from there.
 """
 
-from collections.abc import Callable
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm.boilerplate import remove_boilerplate
+from cabstand.llm.cli import run_stages
 from cabstand.llm.decontamination import flag_contaminated
 from cabstand.llm.frames import stored
 from cabstand.llm.jaccard_join import drop_near_duplicates
 from cabstand.llm.queries import training_mix, with_toxicity
+from cabstand.llm.stages import Stage
 from cabstand.llm.tables import CORPUS_COLUMNS, read_corpus_table
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-
 _COLUMNS = list(CORPUS_COLUMNS["documents"])
 
 
@@ -66,6 +68,7 @@ STAGES: list[tuple[str, Stage]] = [
     ("decontamination", decontaminate),
     ("mixing", mix),
 ]
+SIDE_TABLES = {"toxicity": ["labels"], "decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,3 +77,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(run_stages(STAGES, SIDE_TABLES))
