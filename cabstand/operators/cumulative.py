@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.operators.joins import join_null_safe
@@ -31,7 +31,9 @@ def with_running_totals(
     rows each time, and should be stored first if it is costly to compute.
     """
     n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = _with_slice(df, [*by, *order], n_tasks)
+    key = F.struct(*by, *order)
+    borders = _slice_borders(df, key, n_tasks)
+    sliced = _with_slice(df, key, borders, n_tasks)
     piece = ["_slice", *by]
     in_order = Window.partitionBy(*piece).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -47,26 +49,35 @@ def with_running_totals(
 
     # One task for each slice; partitioning by hash would give some tasks several.
     summed = sliced.repartitionById(n_tasks, "_slice").withColumns(local)
+    if borders is None:
+        # A single slice has nothing to carry, and its constant number would be no key to join on.
+        return summed.select(*df.columns, *local)
     # Only a slice's first and last group can reach into another: two rows per shuffle partition.
     carried = F.broadcast(_sums_across_slices(sliced, columns, by))
     joined = join_null_safe(summed, carried, piece, "left")
     return joined.withColumns(overall).select(*df.columns, *overall)
 
 
-def _with_slice(df: DataFrame, keys: Sequence[str], n_slices: int) -> DataFrame:
-    """Add ``_slice``, the number of borders at or below a row's keys.
+def _slice_borders(df: DataFrame, key: Column, n_slices: int) -> Column | None:
+    """The ascending keys at which a new slice begins, or None if there are none.
 
-    The borders are taken from a sample, once. Any would give right totals; these give even tasks.
+    They are taken from a sample, once. Any would give right totals; these give even tasks.
     """
-    key = F.struct(*keys)
     fraction = min(1.0, _SAMPLES_PER_SLICE * n_slices / max(df.count(), 1))
     sample = df.select(key.alias("key")).sample(fraction=fraction, seed=0)
     in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
     picks = f"transform(sequence(1L, {n_slices}), i -> get(keys, int(size(keys) * i / {n_slices})))"
     as_json = in_order.selectExpr(f"to_json(array_compact({picks}))").first()[0]
-    borders = F.sort_array(F.from_json(F.lit(as_json), in_order.schema["keys"].dataType))
+    if as_json == "[]":
+        return None
+    return F.sort_array(F.from_json(F.lit(as_json), in_order.schema["keys"].dataType))
 
+
+def _with_slice(df: DataFrame, key: Column, borders: Column | None, n_slices: int) -> DataFrame:
+    """Add ``_slice``, the number of borders at or below a row's key."""
     df, found = df.withColumn("_slice", F.lit(0)), F.col("_slice")
+    if borders is None:
+        return df
     for bit in reversed(range((n_slices - 1).bit_length())):
         is_beyond = F.get(borders, found + (2**bit - 1)) <= key
         df = df.withColumn("_slice", found + F.when(is_beyond, 2**bit).otherwise(0))

@@ -81,6 +81,14 @@ def test_ledger_stores_nothing_and_shuffles_the_trips_once(trips):
     assert len(shuffles(plan.partition("BroadcastExchange")[0])) == 1
 
 
+def test_ledger_of_a_single_slice_needs_no_join(trips, configure):
+    in_slices = ledger(trips).toArrow()
+    configure({"spark.sql.shuffle.partitions": "1"})
+    in_one = ledger(trips)
+    assert "Join" not in physical_plan(in_one)
+    assert_same_rows(in_one, in_slices)
+
+
 def test_summary_of_all_months_scans_the_trips_once(spark, trips, tmp_path):
     with recorded_plans() as saved:
         DailySummary(spark, str(tmp_path)).load_by_file_month(trips)
