@@ -70,6 +70,26 @@ def multivariate_hypergeometric(counts: Column, drawn: Column, seed: Column) ->
     return single["drawn"]
 
 
+def nested_hypergeometric(totals: Column, part: Column, drawn: Column, seed: Column) -> Column:
+    """How many of ``drawn`` items come from each of some nested sets, whose sizes are ``totals``.
+
+    The first set has all items. Each further one is a half of the set before it, chosen by the next
+    bit of ``part`` from the lowest on. Parts make the same draw for every set that they share, so
+    their counts add up to ``drawn`` although none knows of the others.
+    """
+
+    def descend(counts: Column, level: Column) -> Column:
+        whole, own, n_drawn = totals[level], totals[level + 1], counts[level]
+        is_second = F.getbit(part, level) == 1
+        own_seed = F.xxhash64(seed, level, part % F.call_function("shiftleft", F.lit(1), level))
+        first_half = F.when(is_second, whole - own).otherwise(own)
+        from_first = let(first_half, lambda size: hypergeometric(size, whole, n_drawn, own_seed))
+        return F.array_append(counts, F.abs(F.when(is_second, n_drawn).otherwise(0) - from_first))
+
+    levels = F.transform(F.slice(totals, 2, F.size(totals)), lambda _, level: level)
+    return F.aggregate(levels, F.array(drawn.cast("bigint")), descend)
+
+
 def permuted(index: Column, size: Column, seed: Column) -> Column:
     """Where a random permutation of 0 to ``size`` - 1 takes ``index``, without building it.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.llm.frames import ceil_div, computed_once, document_key, floor_div, named, stored
-from cabstand.llm.hypergeometric import array_sum, multivariate_hypergeometric, permuted
+from cabstand.llm.hypergeometric import multivariate_hypergeometric, nested_hypergeometric, permuted
 from cabstand.llm.text_columns import words, words_with_spacing
 from cabstand.operators.cumulative import with_running_totals
 from cabstand.operators.joins import broadcast_if_small, join_null_safe
@@ -91,6 +91,7 @@ def mix_sources(
     block_words: int = 2048,
     blocks_per_shard: int = 256,
     seed: int = 0,
+    sources_per_bundle: int = 1024,
 ) -> Mix:
     """Plan a mix of ``scale`` times as many words as ``docs`` has, shared out by ``weights``.
 
@@ -102,8 +103,11 @@ def mix_sources(
     Null is a source and an id like any other. A null text has no words. A source without a
     positive weight gives nothing, and one listed twice has the higher. Rows that agree in id, text
     and source are one document. The same ``seed`` gives the same mix on any cluster.
+
+    There may be as many sources as documents: the tree is worked out for bundles of about
+    ``sources_per_bundle`` at most, each by itself, and the draws are no less exact for that.
     """
-    if scale < 0 or min(max_epochs, block_words, blocks_per_shard) < 1:
+    if scale < 0 or min(max_epochs, block_words, blocks_per_shard, sources_per_bundle) < 1:
         raise ValueError("The scale must not be negative, and all sizes must be at least 1")
     key = document_key()
     size = F.size(words("text")).cast("bigint").alias("size")
@@ -111,8 +115,9 @@ def mix_sources(
     sources = stored(_targets(documents, weights, scale, max_epochs))
     quotas = _quotas(sources, block_words)
 
-    n_blocks = quotas.agg(F.sum("n_draws")).first()[0] or 0
-    shares = _shard_shares(quotas, math.ceil(n_blocks / blocks_per_shard), seed)
+    n_sources, n_blocks = quotas.selectExpr("count(*)", "coalesce(sum(n_draws), 0)").first()
+    bundles = _bundles(quotas, (max(n_sources - 1, 0) // sources_per_bundle).bit_length())
+    shares = _shard_shares(bundles, math.ceil(n_blocks / blocks_per_shard), seed)
     drawn = _drawn_blocks(shares, quotas, block_words, seed)
     stretches = _stretches(documents, block_words, seed)
     pieces = join_null_safe(stretches, drawn, ["source", "block"]).selectExpr(
@@ -161,16 +166,33 @@ def _quotas(sources: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _shard_shares(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """``shard``, ``source``, ``first_draw`` and ``n_draws``: the leaves of the splitting tree.
+def _bundles(quotas: DataFrame, n_halvings: int) -> DataFrame:
+    """Halve the sources by hash so many times, and list the ``shares`` of each ``bundle``.
 
-    A node is one row, which lists its share of each source that it still has blocks of.
+    Its ``totals`` are the draws of all sources, of the half that it is in, and so on to its own.
     """
     whole = _share(F.col("source"), F.lit(0).cast("bigint"), F.col("n_draws"))
-    nodes = quotas.agg(F.sort_array(F.collect_list(whole)).alias("shares")).select(
-        F.lit(0).alias("shard"), F.lit(n_shards).alias("n_shards"), "shares"
+    bundled = quotas.withColumn("bundle", F.pmod(F.xxhash64("source"), 2**n_halvings))
+    shares = bundled.groupBy("bundle").agg(F.sort_array(F.collect_list(whole)).alias("shares"))
+    memberships = (
+        bundled.groupBy("bundle")
+        .agg(F.sum("n_draws").alias("n_draws"))
+        .withColumn("level", F.expr(f"explode(sequence(0, {n_halvings}))"))
+        .withColumn("half", F.expr("bundle % shiftleft(1L, level)"))
     )
-    n_tasks = int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    halves = memberships.groupBy("level", "half").agg(F.sum("n_draws").alias("total"))
+    totals = F.sort_array(F.collect_list("total"), asc=False).alias("totals")
+    nested = memberships.join(halves, ["level", "half"]).groupBy("bundle").agg(totals)
+    return shares.join(nested, "bundle")
+
+
+def _shard_shares(bundles: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """``shard``, ``source``, ``first_draw`` and ``n_draws``: the leaves of the splitting tree.
+
+    A node has a row for each bundle, which lists its share of the sources that it has blocks of.
+    """
+    nodes = bundles.withColumns({"shard": F.lit(0), "n_shards": F.lit(n_shards)})
+    n_tasks = int(bundles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for level in range(1, max(n_shards - 1, 0).bit_length() + 1):
         nodes = _children(nodes, seed)
         if level % _LEVELS_PER_STAGE == 0:
@@ -182,24 +204,34 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
     """Split each node's shards in two, and its blocks in proportion. A leaf stays as it is."""
     shard, n_shards, shares = F.col("shard"), F.col("n_shards"), F.col("shares")
     n_left = floor_div(n_shards, 2).cast("int")
-    blocks_left = floor_div(array_sum(shares["n_draws"]).cast("decimal(20)") * n_left, n_shards)
+    bundle, totals, totals_left = F.col("bundle"), F.col("totals"), F.col("totals_left")
+    blocks_left = floor_div(totals[0].cast("decimal(20)") * n_left, n_shards)
     node_seed = F.xxhash64(F.lit(seed), shard, n_shards)
-    to_left = multivariate_hypergeometric(F.col("counts"), blocks_left, node_seed)
+    between_bundles = nested_hypergeometric(totals, bundle, blocks_left, node_seed)
+    to_left = multivariate_hypergeometric(
+        F.col("counts"), F.element_at(totals_left, -1), F.xxhash64(node_seed, bundle)
+    )
 
-    def child(first: Column, size: Column, divided: Column) -> Column:
+    def child(first: Column, size: Column, its_totals: Column, divided: Column) -> Column:
         filled = F.filter(divided, lambda share: share.n_draws > 0)
-        return F.struct(first.alias("shard"), size.alias("n_shards"), filled.alias("shares"))
+        fields = {"shard": first, "n_shards": size, "totals": its_totals, "shares": filled}
+        return F.struct(*named(fields))
 
     left = F.zip_with(shares, "to_left", lambda s, n: _share(s.source, s.first_draw, n))
     right = F.zip_with(
         shares, "to_left", lambda s, n: _share(s.source, s.first_draw + n, s.n_draws - n)
     )
-    children = F.array(child(shard, n_left, left), child(shard + n_left, n_shards - n_left, right))
+    totals_right = F.zip_with(totals, totals_left, lambda total, n: total - n)
+    children = F.array(
+        child(shard, n_left, totals_left, left),
+        child(shard + n_left, n_shards - n_left, totals_right, right),
+    )
     return (
         nodes.withColumn("counts", computed_once(shares["n_draws"]))
+        .withColumn("totals_left", computed_once(between_bundles))
         .withColumn("to_left", computed_once(to_left))
-        .select(F.inline_outer(children))
-        .where("n_shards > 0")
+        .select("bundle", F.inline_outer(children))
+        .where("size(shares) > 0")
     )
 
 

@@ -6,7 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.llm import queries
-from cabstand.llm.hypergeometric import hypergeometric, multivariate_hypergeometric, permuted
+from cabstand.llm.hypergeometric import (
+    hypergeometric,
+    multivariate_hypergeometric,
+    nested_hypergeometric,
+    permuted,
+)
 from cabstand.llm.mixing import mix_sources
 from cabstand.llm.tables import read_corpus_table
 from tests.builders import values
@@ -80,10 +85,38 @@ def test_shards_are_even_and_hold_each_word_once_an_epoch(spark, configure):
     assert values(planned(docs.repartition(5)).pieces) == values(mix.pieces)
 
 
+def test_bundles_of_sources_fill_the_shards_evenly_between_them(spark):
+    rows = [(n, f"site{n % 40}" if n % 3 else "hot", "word " * 10) for n in range(240)]
+    docs = table(spark, COLUMNS, rows)
+    weights = docs.groupBy("source").agg(F.count("*").alias("weight"))
+    mix = mix_sources(docs, weights, block_words=10, blocks_per_shard=20, sources_per_bundle=2)
+    pieces = mix.pieces.collect()
+    assert sorted(piece.doc_id for piece in pieces) == list(range(240))
+    assert Counter(piece.shard for piece in pieces) == dict.fromkeys(range(12), 20)
+    assert len({piece.shard for piece in pieces if piece.source == "hot"}) == 12
+
+
 def test_draws_have_the_multivariate_hypergeometric_distribution(spark):
-    counts, drawn, n_trials = [5, 0, 1, 3, 2], 4, 10_000
+    counts, drawn = [5, 0, 1, 3, 2], 4
     draw = multivariate_hypergeometric(F.lit(counts), F.lit(drawn), F.col("id"))
-    outcomes = values(spark.range(n_trials).select(draw.alias("draw")).groupBy("draw").count())
+    outcomes = values(spark.range(10_000).select(draw.alias("draw")).groupBy("draw").count())
+    assert_hypergeometric(outcomes, counts, drawn)
+
+
+def test_parts_that_draw_by_themselves_have_the_same_joint_distribution(spark):
+    counts, drawn = [5, 1, 3, 2], 4
+
+    def own_draw(part: int):
+        totals = F.lit([sum(counts), sum(counts[part % 2 :: 2]), counts[part]])
+        return nested_hypergeometric(totals, F.lit(part), F.lit(drawn), F.col("id"))[2]
+
+    draw = F.array(*map(own_draw, range(4)))
+    outcomes = values(spark.range(10_000).select(draw.alias("draw")).groupBy("draw").count())
+    assert_hypergeometric(outcomes, counts, drawn)
+
+
+def assert_hypergeometric(outcomes: list[tuple], counts: list[int], drawn: int) -> None:
+    n_trials = sum(n_seen for _, n_seen in outcomes)
     chances = [prod(map(comb, counts, one)) / comb(sum(counts), drawn) for one, _ in outcomes]
     assert {sum(one) for one, _ in outcomes} == {drawn}
     assert sum(chances) == pytest.approx(1)
