@@ -104,6 +104,9 @@ def find_overlaps(
         .distinct()
         .join(items.selectExpr("item_key", "item_id", "words AS item"), "item_key")
         .join(suspects.select("doc", "words"), "doc")
+        # Cut within the join, or each of a long text's many alignments would carry all its words.
+        .withColumn("overhang", F.expr("greatest(-shift, 0)"))
+        .withColumn("beside", F.expr("slice(words, shift + overhang + 1, size(item) - overhang)"))
     )
     return _verified(alignments, rule)
 
@@ -187,11 +190,14 @@ def _passing(cells: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 
 def _verified(alignments: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Compare each item with the document's words that it lies beside, at the hit's ``shift``."""
+    """Compare each item with the document's words that it lies ``beside``, at the hit's ``shift``.
+
+    Its first ``overhang`` words come before the start of the document.
+    """
     shift, agrees, starts = F.col("shift"), F.col("agrees"), F.col("starts")
     is_short = F.size("item") < rule.window
     # Beyond the ends of the document this is null, and no window may reach there.
-    compared = F.transform("item", lambda word, at: word == F.get("words", shift + at))
+    compared = F.transform("item", lambda word, at: word == F.get("beside", at - F.col("overhang")))
     window, allowed = F.col("window"), F.col("allowed")
 
     def is_overlap(start: Column) -> Column:

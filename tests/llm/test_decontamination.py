@@ -70,6 +70,12 @@ def test_overlaps_are_located_even_with_an_overfull_filter(spark, monkeypatch):
     ]
 
 
+def test_a_long_text_that_quotes_an_item_throughout_has_every_overlap(spark, as_if_large):
+    docs = documents(spark, [" ".join([*ITEM, "and", "again"] * 3000)])
+    found = find_overlaps(docs, table(spark, ITEM_COLUMNS, [(1, " ".join(ITEM))]))
+    assert values(found, "first_word", "n_words") == [(32 * n, 30) for n in range(3000)]
+
+
 def test_every_row_is_kept_with_its_own_flag(spark):
     leak = " ".join(ITEM)
     rows = [(1, leak), (1, leak), (1, "clean"), (2, None), (None, leak)]
