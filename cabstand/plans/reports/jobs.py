@@ -39,6 +39,7 @@ class Report:
     """How to build a report, and the column that it is about.
 
     With ``group_column``, the report is sorted by that column and then by falling ``main_column``.
+    Such a report has at most a row for each day, hour or window, however many trips there are.
     """
 
     build: Callable[[InputFiles, Settings], DataFrame]
@@ -50,6 +51,10 @@ class Report:
             return rows
         return rows.orderBy(self.group_column, F.desc_nulls_last(self.main_column), *rows.columns)
 
+    def reread_in_order(self, saved: DataFrame) -> DataFrame:
+        """Sort the few rows of a saved report again, without sampling or shuffling them."""
+        return self.in_order(saved.coalesce(1)) if self.group_column else saved
+
 
 class ReportError(RuntimeError):
     """One report of several could not be built or saved."""
@@ -115,7 +120,7 @@ def run_report(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Save one report as ``output_dir/name``, in place of an earlier run's, and read it back."""
-    return REPORTS[name].in_order(_save(name, inputs, output_dir, settings, file_format))
+    return REPORTS[name].reread_in_order(_save(name, inputs, output_dir, settings, file_format))
 
 
 def publish_reports(

@@ -16,7 +16,7 @@ from cabstand.schema import DROPOFF, MEASURES, ROUTE
 from cabstand.sources.inputs import InputFiles
 from cabstand.sources.tables import read_table, read_tables
 from tests.builders import NAN, at, frame, trip, values, write_tables, zone
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, count_jobs
 
 ZONES = [
     zone(1, "Harbour"),
@@ -193,6 +193,12 @@ def test_report_is_saved_and_returned_in_order(spark, awkward_dir, tmp_path):
     assert saved == sorted(saved) == [row.window_start for row in returned]
 
 
+def test_saved_report_is_put_in_order_without_a_shuffle(spark, awkward_dir, tmp_path):
+    inputs = InputFiles.from_tables(spark, awkward_dir, zones=False)
+    report = jobs.run_report("peak_passenger_hours", inputs, str(tmp_path))
+    assert count_jobs(spark, report.collect) == 1
+
+
 def test_publishing_again_replaces_the_earlier_reports(spark, awkward_dir, tmp_path):
     names, output = ["max_toll_trips_per_month", "top_tip_weekdays"], str(tmp_path / "out")
     jobs.publish_reports(InputFiles.from_tables(spark, awkward_dir), output, names=names)
