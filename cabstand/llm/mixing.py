@@ -193,10 +193,10 @@ def _shard_shares(bundles: DataFrame, n_shards: int, seed: int) -> DataFrame:
     """
     nodes = bundles.withColumns({"shard": F.lit(0), "n_shards": F.lit(n_shards)})
     n_tasks = int(bundles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for level in range(1, max(n_shards - 1, 0).bit_length() + 1):
-        nodes = _children(nodes, seed)
+    for level in range(max(n_shards - 1, 0).bit_length()):
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(n_tasks, "shard")
+            nodes = nodes.repartition(n_tasks, "shard", "bundle")
+        nodes = _children(nodes, seed)
     return nodes.select("shard", F.inline("shares"))
 
 
