@@ -34,9 +34,9 @@ def expected_rows(name: str, data_dir: str) -> pa.Table:
     return run_sql(sql_definition(name), data_dir)
 
 
-def physical_plan(df: DataFrame) -> str:
+def physical_plan(df: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
+        df.explain(mode)
     return printed.getvalue()
 
 

@@ -13,6 +13,7 @@ from cabstand.plans.loading.daily_summary import DailySummary
 from cabstand.plans.loading.trip_batches import store_clean_trips
 from cabstand.plans.network.routes import location_scores
 from cabstand.plans.profiling.overview import input_profile
+from cabstand.plans.quality.anomalies import anomaly_scores
 from cabstand.plans.reports import core
 from cabstand.plans.traffic import timing
 from cabstand.schema import DROPOFF, MEASURES
@@ -126,6 +127,23 @@ def test_time_sweeps_join_nothing_and_split_groups_into_buckets(trips, analysis)
     assert "bucket" in shuffles(plan)[-2]
 
 
+def test_anomaly_scores_run_as_methods_that_the_jvm_compiles(spark, configure, awkward_dir):
+    longest_compiled_method = 8000
+    configure({"spark.sql.adaptive.enabled": "false"})
+    scored = anomaly_scores(read_table(spark, awkward_dir, "trips"))
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(scored, "codegen"))
+    assert max(map(int, sizes)) <= longest_compiled_method
+
+
+def test_anomaly_norms_too_big_to_broadcast_are_joined_once_per_kind(spark, request, awkward_dir):
+    trips = read_table(spark, awkward_dir, "trips")
+    by_broadcast = anomaly_scores(trips).toArrow()
+    request.getfixturevalue("as_if_large")
+    by_shuffle = anomaly_scores(trips)
+    assert physical_plan(by_shuffle).count("SortMergeJoin") == 6
+    assert_same_rows(by_shuffle, by_broadcast, tolerance=0)
+
+
 def test_summary_is_broadcast_by_its_measured_size(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
