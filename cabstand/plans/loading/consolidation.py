@@ -10,7 +10,7 @@ from cabstand.operators.ranking import latest_per_key
 from cabstand.period import DEFAULT_PERIOD, Period
 from cabstand.plans.loading.reissues import latest_deliveries
 from cabstand.plans.loading.trip_batches import parse_trip_lines
-from cabstand.plans.quality.duplicates import identifiable
+from cabstand.plans.quality.duplicates import identifiable, per_record
 from cabstand.schema import RIDE, TRIP_COLUMNS
 from cabstand.sources.results import save_result
 
@@ -44,8 +44,8 @@ def consolidate(pooled: DataFrame, output_dir: str, period: Period = DEFAULT_PER
     published together, so a failed run leaves the earlier ones as they were.
     """
     rank = F.min(F.find_in_set("source", F.lit(",".join(SOURCES))))
-    records = pooled.groupBy(*TRIP_COLUMNS).agg(
-        F.elt(rank, *map(F.lit, SOURCES)).alias("source"), F.count("*").alias("n_copies")
+    records = per_record(
+        pooled, F.elt(rank, *map(F.lit, SOURCES)).alias("source"), F.count("*").alias("n_copies")
     )
     cancelled = (
         identifiable(pooled.where("total_amount < 0"))

@@ -6,20 +6,31 @@ from pyspark.sql import functions as F
 from cabstand.functions.numbers import is_finite
 from cabstand.functions.times import SECOND, epoch_micros, from_epoch_micros
 from cabstand.operators.cleaning import is_clean
+from cabstand.operators.grouping import aggregate_in_shares
 from cabstand.operators.proximity import chain_clusters
 from cabstand.period import DEFAULT_PERIOD, Period
 from cabstand.schema import DROPOFF, PICKUP, RIDE, ROUTE, TRIP_COLUMNS
 
+# What a charge shares with its reversal.
+_CHARGE = (*RIDE, "amount")
+
 
 def identifiable(trips: DataFrame) -> DataFrame:
     """The records that name their ride in full and have a finite total."""
     return trips.where(_names_its_ride() & is_finite("total_amount"))
 
 
+def per_record(trips: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each distinct record once, with ``aggregates`` over its copies."""
+    return aggregate_in_shares(
+        trips, TRIP_COLUMNS, lambda share: share.groupBy(*TRIP_COLUMNS).agg(*aggregates)
+    )
+
+
 def deduplicate(trips: DataFrame) -> DataFrame:
     """Each distinct record once, with its number of copies and the first file that had it."""
-    return trips.groupBy(*TRIP_COLUMNS).agg(
-        F.count("*").alias("n_copies"), F.min("file_month").alias("first_file_month")
+    return per_record(
+        trips, F.count("*").alias("n_copies"), F.min("file_month").alias("first_file_month")
     )
 
 
@@ -28,13 +39,13 @@ def net_reversals(trips: DataFrame) -> DataFrame:
 
     Cleaning drops the negative record but keeps the charge, so reports count cancelled revenue.
     """
+    counts = [
+        F.expr("count_if(total_amount > 0) AS n_charges"),
+        F.expr("count_if(total_amount < 0) AS n_reversals"),
+    ]
+    billed = identifiable(trips).withColumn("amount", F.abs("total_amount"))
     return (
-        identifiable(trips)
-        .groupBy(*RIDE, F.abs("total_amount").alias("amount"))
-        .agg(
-            F.expr("count_if(total_amount > 0) AS n_charges"),
-            F.expr("count_if(total_amount < 0) AS n_reversals"),
-        )
+        aggregate_in_shares(billed, _CHARGE, lambda share: share.groupBy(*_CHARGE).agg(*counts))
         .where("n_reversals > 0")
         .withColumn("n_cancelled", F.least("n_charges", "n_reversals"))
     )
@@ -46,19 +57,14 @@ def settled_revenue(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFr
     Copies count once, among reversals too, and each reversal then cancels one clean charge of its
     ride and amount. Trips with a non-finite total are left out.
     """
-    records = (
+    billed = (
         trips.where(period.covers() & is_finite("total_amount"))
         .where(is_clean(period) | (_names_its_ride() & (F.col("total_amount") < 0)))
-        .groupBy(*TRIP_COLUMNS)
-        .agg(F.count("*").alias("n_copies"))
-    )
-    rides = records.groupBy(*RIDE, F.abs("total_amount").alias("amount")).agg(
-        F.expr("sum(n_copies) FILTER (WHERE total_amount >= 0) AS n_reported"),
-        F.expr("count_if(total_amount >= 0) AS n_distinct"),
-        F.expr("greatest(0, sum(if(total_amount >= 0, 1, -1))) AS n_standing"),
+        .withColumn("amount", F.abs("total_amount"))
     )
     return (
-        rides.where("n_distinct > 0")
+        aggregate_in_shares(billed, _CHARGE, _standing_charges)
+        .where("n_distinct > 0")
         .groupBy(period.dropoff("month"))
         .agg(
             F.expr("sum(n_reported) AS n_trips"),
@@ -70,6 +76,15 @@ def settled_revenue(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFr
     )
 
 
+def _standing_charges(billed: DataFrame) -> DataFrame:
+    records = billed.groupBy(*TRIP_COLUMNS, "amount").agg(F.count("*").alias("n_copies"))
+    return records.groupBy(*_CHARGE).agg(
+        F.expr("sum(n_copies) FILTER (WHERE total_amount >= 0) AS n_reported"),
+        F.expr("count_if(total_amount >= 0) AS n_distinct"),
+        F.expr("greatest(0, sum(if(total_amount >= 0, 1, -1))) AS n_standing"),
+    )
+
+
 def near_duplicate_groups(trips: DataFrame, max_drift_seconds: int = 10) -> DataFrame:
     """The groups of records that differ only by a chain of small shifts in both their times.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.numbers import floor_div, is_finite
 from cabstand.functions.times import SECOND, micros_between
 from cabstand.operators.cumulative import exact_quantiles
+from cabstand.operators.grouping import aggregate_in_shares
 from cabstand.operators.joins import broadcast_if_small, join_null_safe
 from cabstand.operators.ranking import top_k_per_group
 from cabstand.schema import DELIVERY, DROPOFF, TRIP_COLUMNS
@@ -26,10 +27,10 @@ def reissue_changes(trips: DataFrame, reissues: DataFrame) -> DataFrame:
     old = join_null_safe(trips, newest, DELIVERY).withColumn("is_new", F.lit(False))
     new = join_null_safe(reissues, newest, issue, "left_semi").withColumn("is_new", F.lit(True))
     total = F.when(is_finite("total_amount"), F.col("total_amount")).otherwise(0.0)
+    both, record = old.unionByName(new), ["file_month", "issue_no", *TRIP_COLUMNS]
+    counts = [F.expr("count_if(NOT is_new) AS n_old"), F.expr("count_if(is_new) AS n_new")]
     return (
-        old.unionByName(new)
-        .groupBy("file_month", "issue_no", *TRIP_COLUMNS)
-        .agg(F.expr("count_if(NOT is_new) AS n_old"), F.expr("count_if(is_new) AS n_new"))
+        aggregate_in_shares(both, record, lambda share: share.groupBy(*record).agg(*counts))
         .groupBy(*issue)
         .agg(
             F.expr("sum(least(n_old, n_new)) AS n_unchanged"),
