@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from cabstand.sources.filesystem import Folder
+from cabstand.sources.partitioned_files import write_partitioned
 
 FORMATS = ("parquet", "csv")
 
@@ -55,11 +56,11 @@ def save_result(
     path, output = result_path(output_dir, name), Folder(df.sparkSession, output_dir)
     _claim(output, name, path)
     attempt = f"{name}-{uuid.uuid4().hex}"
-    writer = df.write.format(file_format).partitionBy(*partition_by)
-    reader = df.sparkSession.read.format(file_format)
+    options, reader = {}, df.sparkSession.read.format(file_format)
     if file_format == "csv":
-        writer, reader = writer.options(**_CSV_DIALECT), lossless_csv_reader(df.sparkSession)
-    writer.save(f"{output_dir.rstrip('/')}/{_DRAFTS}/{attempt}")
+        options, reader = _CSV_DIALECT, lossless_csv_reader(df.sparkSession)
+    draft = f"{output_dir.rstrip('/')}/{_DRAFTS}/{attempt}"
+    write_partitioned(df, draft, partition_by, file_format, **options)
     _swap_in(output, name, attempt)
     return reader.schema(df.schema).load(path)
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from cabstand.functions.names import quoted
 from cabstand.operators.joins import broadcast_if_small, join_null_safe
 from cabstand.sources.filesystem import Folder
+from cabstand.sources.partitioned_files import write_partitioned
 from cabstand.sources.workspace import checkpoint, materialize
 
 # A part's name in a file's URI: the folder of one write, and a file or a key's folder within it.
@@ -117,12 +118,12 @@ class StoredTable:
         """Add files just as ``writer`` lays them out."""
         version = self._current()
         if not version.includes(change):
-            self._publish(version, self._save(writer), (), change)
+            self._publish(version, self._save(writer.parquet), (), change)
 
     def replace_files(self, writer: DataFrameWriter) -> None:
         """Make the files that ``writer`` lays out the whole table."""
         version = self._current()
-        self._publish(version, self._save(writer), version.parts, None)
+        self._publish(version, self._save(writer.parquet), version.parts, None)
 
     def replace(self, rows: DataFrame, change: Change | None = None) -> None:
         """Make ``rows`` the whole table. Replacing a table by itself compacts its files."""
@@ -189,17 +190,18 @@ class StoredTable:
         if self._partitioned:
             # The keys stay in the files; this column only keeps their rows apart.
             part = F.hex(F.struct(*self._keys).cast("string"))
-            return self._save(rows.withColumn("part", part).write.partitionBy("part"), level)
+            parted = rows.withColumn("part", part)
+            return self._save(lambda folder: write_partitioned(parted, folder, ["part"]), level)
         if self._keys:
             rows = rows.repartitionByRange(*self._keys)
         elif level:
             rows = rows.hint("rebalance")
-        return self._save(rows.write, level)
+        return self._save(rows.write.parquet, level)
 
-    def _save(self, writer: DataFrameWriter, level: int = 0) -> set[str]:
+    def _save(self, write_to: Callable[[str], None], level: int = 0) -> set[str]:
         write_id = f"{level}-{uuid.uuid4().hex}"
         folder = self._locate(write_id)
-        writer.parquet(folder)
+        write_to(folder)
         return {f"{write_id}/{name}" for name in Folder(self._spark, folder).names()}
 
     def _publish(

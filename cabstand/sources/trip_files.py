@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cabstand.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cabstand.sources.parquet_files import read_parquet
+from cabstand.sources.partitioned_files import write_partitioned
 
 # As in file_month=2022-03-01/part-0.parquet, or else trips_2022-03.parquet or 2022-03/a.parquet.
 _MONTH_PATTERNS = (r"/file_month=([^/]+)/", r".*[/_=]([0-9]{4}-[0-9]{2})(?:-[0-9]{2})?[/_.]")
@@ -20,7 +21,7 @@ def read_trips(spark: SparkSession, path: str, check: bool = True) -> DataFrame:
 
 def write_monthly_files(trips: DataFrame, path: str) -> None:
     """Lay trips out in a new folder as they are delivered: the month is only in the path."""
-    trips.select(*TRIP_COLUMNS, "file_month").write.partitionBy("file_month").parquet(path)
+    write_partitioned(trips.select(*TRIP_COLUMNS, "file_month"), path, ["file_month"])
 
 
 def file_month_from_path(column: str) -> Column:
