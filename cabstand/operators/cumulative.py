@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.operators.joins import join_null_safe
+from cabstand.operators.joins import broadcast_within_limit, join_null_safe, total_bytes
 from cabstand.sources.workspace import checkpoint, materialize
 
 _SAMPLES_PER_SLICE = 50
@@ -103,6 +103,22 @@ def _sums_across_slices(sliced: DataFrame, columns: Sequence[str], by: Sequence[
     )
 
 
+def with_part_numbers(
+    df: DataFrame, starts: DataFrame, order: Sequence[str], by: Sequence[str], name: str
+) -> DataFrame:
+    """Number each group's parts from 1 in ``name``; a further part begins at each of ``starts``.
+
+    A row finds its part by bisection, so the rows are not sorted, and not shuffled either while
+    the starts are few enough to broadcast. ``starts`` is computed once, now.
+    """
+    key, starts = F.struct(*order), checkpoint(starts.select(*by, *order))
+    n_starts, n_bytes = starts.agg(F.count("*"), total_bytes(starts)).first()
+    borders = starts.groupBy(*by).agg(F.sort_array(F.collect_list(key)).alias("_borders"))
+    joined = join_null_safe(df, broadcast_within_limit(borders, n_bytes), by, "left")
+    sliced = _with_slice(joined, key, F.col("_borders"), n_starts + 1)
+    return sliced.withColumn(name, F.col("_slice") + 1).drop("_slice", "_borders")
+
+
 def exact_quantiles(
     df: DataFrame,
     by: Sequence[str],

@@ -1,18 +1,30 @@
 """A stored trip table that grows by small daily files and is compacted into few large ones."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import floor_div
-from cabstand.operators.cumulative import with_running_totals
+from cabstand.functions.times import MINUTE, epoch_micros
+from cabstand.operators.cumulative import with_part_numbers, with_running_totals
+from cabstand.operators.joins import broadcast_if_small, join_null_safe
 from cabstand.period import DEFAULT_PERIOD, Period
 from cabstand.schema import DROPOFF, TABLE_SCHEMAS
 from cabstand.sources.results import result_path
 from cabstand.sources.stored_table import Change, StoredTable
 from cabstand.sources.trip_files import row_position
+from cabstand.sources.workspace import checkpoint, materialize
 
 _SCHEMA = TABLE_SCHEMAS["trips"]
 _FILE = ("dropoff_month", "file_no")
+_ORDER = ("is_undated", DROPOFF, "place")
+# Month 0 and the twelve of the calendar.
+_N_MONTHS = 13
+
+# A stretch of drop-off time: long enough to keep the counts few, but a small part of a full file.
+_SLOT = ("dropoff_month", "is_undated", "slot")
+_SLOT_LENGTH = 5 * MINUTE
 
 
 class TripFiles:
@@ -46,15 +58,67 @@ class TripFiles:
             return
         # With its place in its file as the last key, a run of equal times can span tasks and files.
         order = {"is_undated": F.isnull(DROPOFF), "place": F.xxhash64(row_position())}
-        trips = self.read().withColumns({"n": F.lit(1), **order})
-        arranged = (
-            with_running_totals(trips, ["n"], ["is_undated", DROPOFF, "place"], ["dropoff_month"])
-            .withColumn("file_no", floor_div(F.col("running_n") - 1, rows_per_file) + 1)
-            .select(*_SCHEMA.names, *_FILE)
-            .repartition(*_FILE)
-            .sortWithinPartitions(*_FILE, F.asc_nulls_last(DROPOFF))
-        )
+        dealt = _task_per_file(self.read().withColumns(order), rows_per_file)
+        arranged = dealt.sortWithinPartitions(*_FILE, F.asc_nulls_last(DROPOFF))
         self._table.replace_files(arranged.write.partitionBy(*_FILE).option("maxRecordsPerFile", 0))
 
     def _month(self) -> Column:
         return F.when(self._period.covers(), self._period.dropoff("month")).otherwise(0)
+
+
+def _task_per_file(trips: DataFrame, rows_per_file: int) -> DataFrame:
+    """Give every ``rows_per_file`` trips of a month a ``file_no`` and a task of their own.
+
+    The trips are counted per slot. Only the slots in which a file begins are read again, to find
+    its first trip, so each trip knows its file before it is shuffled.
+    """
+    keys = trips.select(
+        "dropoff_month",
+        *_ORDER,
+        floor_div(epoch_micros(DROPOFF), _SLOT_LENGTH).alias("slot"),
+        F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1) AS folder"),
+    )
+    slots = checkpoint(_border_slots(keys, rows_per_file))
+    folders, most_trips = (
+        slots.withColumn("folder", F.explode("folders"))
+        .agg(F.collect_set("folder"), F.max("total_n"))
+        .first()
+    )
+    numbered, most_files = trips.withColumn("file_no", F.lit(1)), 1
+    if folders:
+        # A filter on the path keeps Spark from opening the files of all other days.
+        starts = _first_trips(keys.where(F.col("folder").isin(folders)), slots, rows_per_file)
+        numbered = with_part_numbers(trips, starts, _ORDER, ["dropoff_month"], "file_no")
+        most_files = math.ceil(most_trips / rows_per_file)
+    # Partitioning by hash would leave some tasks several files to sort.
+    task = (F.col("file_no") - 1) * _N_MONTHS + F.col("dropoff_month")
+    return numbered.select(*_SCHEMA.names, *_FILE).repartitionById(most_files * _N_MONTHS, task)
+
+
+def _border_slots(keys: DataFrame, rows_per_file: int) -> DataFrame:
+    """The slots in which a month's second or later file begins, and the ``folders`` they lie in.
+
+    ``n_before`` of the month's ``total_n`` trips come before the slot.
+    """
+    counts = (
+        keys.groupBy(*_SLOT, "folder")
+        .agg(F.count("*").alias("n"))
+        .groupBy(*_SLOT)
+        .agg(F.sum("n").alias("n"), F.collect_list("folder").alias("folders"))
+    )
+    return (
+        with_running_totals(checkpoint(counts), ["n"], ["is_undated", "slot"], ["dropoff_month"])
+        .where(f"running_n > {rows_per_file} AND (running_n - 1) % {rows_per_file} < n")
+        .selectExpr(*_SLOT, "folders", "running_n - n AS n_before", "total_n")
+    )
+
+
+def _first_trips(keys: DataFrame, slots: DataFrame, rows_per_file: int) -> DataFrame:
+    """The keys of the trips in ``slots`` that follow a full file."""
+    offsets = broadcast_if_small(slots.select(*_SLOT, "n_before"))
+    nearby = materialize(join_null_safe(keys.drop("folder"), offsets, _SLOT))
+    return (
+        with_running_totals(nearby.withColumn("n", F.lit(1)), ["n"], [DROPOFF, "place"], _SLOT)
+        .withColumn("n_before", F.expr("n_before + running_n - 1"))
+        .where(f"n_before > 0 AND n_before % {rows_per_file} = 0")
+    )

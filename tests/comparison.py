@@ -2,6 +2,7 @@
 
 import io
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -55,6 +56,20 @@ def recorded_plans() -> Iterator[list[DataFrame]]:
 
 
 def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    return len(_job_ids(spark, action))
+
+
+def count_rows_moved(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """The rows that the jobs of ``action`` have ``read`` from files and ``shuffled``."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = {n for job in _job_ids(spark, action) for n in tracker.getJobInfo(job).stageIds}
+    moved = Counter()
+    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
+        moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+    return moved
+
+
+def _job_ids(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -62,7 +77,7 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    return len(context.statusTracker().getJobIdsForGroup(group))
+    return context.statusTracker().getJobIdsForGroup(group)
 
 
 def assert_same_rows(

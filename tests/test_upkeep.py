@@ -1,12 +1,15 @@
 """The jobs that consolidate, compact, vet and restate what has been delivered."""
 
+import math
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from cabstand.period import DEFAULT_PERIOD
 from cabstand.plans.loading import queries as loading
 from cabstand.plans.loading.compaction import TripFiles
 from cabstand.plans.loading.consolidation import consolidate, pooled_trips
@@ -16,7 +19,7 @@ from cabstand.plans.reports.restatement import VersionedReports
 from cabstand.schema import DROPOFF
 from cabstand.sources.tables import read_table, read_tables, table_path
 from tests.builders import NAN, edition_lines, frame, message, trip, values, write_tables, zone
-from tests.comparison import assert_same_rows, expected_rows, recorded_plans
+from tests.comparison import assert_same_rows, count_rows_moved, expected_rows, recorded_plans
 from tests.faults import STOP_POINTS, stopped
 
 ZONES = [zone(1, "Quay"), zone(2, "Battery Park"), zone(3, None)]
@@ -86,6 +89,53 @@ def test_small_months_become_one_file_each(spark, tmp_path):
     assert values(found, "dropoff_month", "file_no") == [(0, 1), (0, 1), (3, 1), (3, 1)]
 
 
+@pytest.mark.parametrize("rows_per_file", [200_000, 50_000])
+def test_compaction_reads_the_trips_about_twice_and_shuffles_them_once(
+    spark, tmp_path, rows_per_file
+):
+    n_trips = 120_000
+    time = "TIMESTAMP_NTZ '2022-03-01' + make_dt_interval(int(id % 30), 0, 0, id % 997)"
+    times = spark.range(n_trips, numPartitions=2).selectExpr(f"{time} AS {DROPOFF}")
+    table = TripFiles(spark, str(tmp_path))
+    table.add("first", times.crossJoin(frame(spark, [trip()]).drop(DROPOFF)))
+    moved = count_rows_moved(spark, lambda: table.compact(rows_per_file))
+    assert n_trips <= moved["read"] < 2.5 * n_trips
+    assert n_trips <= moved["shuffled"] < 1.2 * n_trips
+    for uri in table.read().inputFiles():
+        stored = pq.ParquetFile(uri.removeprefix("file://")).read()[DROPOFF].to_pylist()
+        assert stored == sorted(stored)
+    tasks = [Path(uri).name.split("-")[1] for uri in table.read().inputFiles()]
+    assert len(set(tasks)) == len(tasks) == math.ceil(n_trips / rows_per_file)
+
+
+@pytest.mark.parametrize(("rows_per_file", "large"), [(1, False), (3, False), (4, True)])
+def test_files_are_cut_exactly_among_undated_equal_and_stray_times(
+    spark, request, tmp_path, rows_per_file, large
+):
+    if large:
+        request.getfixturevalue("as_if_large")
+    months = {
+        0: ["1969-12-31 23:59:59.999999", "1970-01-01", "2022-07-01", *[None] * 4],
+        3: ["2022-03-01", *["2022-03-15 23:00"] * 5, "2022-03-15 23:00:00.000001", "2022-03-20"],
+    }
+    trips = frame(spark, [trip(time) for times in months.values() for time in times])
+    table = TripFiles(spark, str(tmp_path))
+    table.add("first", trips)
+    table.compact()
+    # Beside the compacted files come daily ones that are dated in another time zone.
+    TripFiles(spark, str(tmp_path), replace(DEFAULT_PERIOD, tz="Asia/Tokyo")).add("second", trips)
+    table.compact(rows_per_file)
+    assert values(table.read(), "dropoff_month", "file_no", DROPOFF) == [
+        (month, place // rows_per_file + 1, trip(times[place // 2])[DROPOFF])
+        for month, times in months.items()
+        for place in range(2 * len(times))
+    ]
+
+
+def test_compaction_of_no_trips_leaves_an_empty_table(spark, empty_dir):
+    assert values(loading.trip_files_compaction(spark, empty_dir)) == []
+
+
 def test_edition_is_read_by_its_header_or_skipped_with_the_fault(spark, tmp_path):
     # Made up for the test, with two faulty headers on purpose.
     editions = {
