Consolidate trips without pooling the sources three times

Symptom: consolidated_trip_table scanned all four sources three times and shuffled every record twice.
Evidence: Task sizing, the reversals and the records each parsed the CSV and ranked the feed anew. On 5 million trips it had read 18.2 million rows, shuffled 759 MB and used 0.86 GB of disk when it ran into the disk limit while writing the table.
Fix: Do each step once: store the CSV and feed rows, size the tasks in the scan for reversals, and cancel charges in the task that counts a ride's copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1457 -> 1269 s, shuffle 7.79 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.70 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 268 -> 243 MB; at 6 GB of input CPU 6794 -> 5090 s, shuffle 47.51 -> 23.25 GB, spill 0.00 -> 0.00 GB, read 29.23 -> 22.02 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1408 -> 968 s, shuffle 7.76 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.70 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 268 -> 243 MB.

@@ -7,7 +7,7 @@ the whole split in a hash table; each reducer then holds a fixed share of all ro
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
@@ -17,8 +17,16 @@ _SAMPLES_PER_TASK = 100
 _MAX_TASKS = 20_000
 
 
+def is_sampled(task_size: float = 1.0) -> Column:
+    """Draws a ``sample`` that gives tasks of ``task_size`` times ``ROWS_PER_TASK`` rows."""
+    return F.rand(seed=0) < _SAMPLES_PER_TASK / (task_size * ROWS_PER_TASK)
+
+
 def aggregate_in_shares(
-    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """``aggregate(rows)``, in tasks of about ``ROWS_PER_TASK`` rows each.
 
@@ -26,9 +34,11 @@ def aggregate_in_shares(
     itself is still aggregated before the shuffle, so its rows never meet in one task.
 
     The keys are sampled now. The sample only balances the tasks; any would give the same result.
+    A caller that scans the rows anyway saves a scan by passing those that ``is_sampled`` drew.
     """
     key = F.xxhash64(*keys)
-    sample = rows.sample(fraction=_SAMPLES_PER_TASK / ROWS_PER_TASK, seed=0)
+    if sample is None:
+        sample = rows.sample(fraction=_SAMPLES_PER_TASK / ROWS_PER_TASK, seed=0)
     n_sampled, frequent = (
         sample.groupBy(key.alias("key"))
         .agg(F.count("*").alias("n"))

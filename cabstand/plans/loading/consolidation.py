@@ -1,22 +1,27 @@
 """One table of valid trips, out of all the ways in which trips arrive."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.cleaning import is_clean, rejection_reasons
+from cabstand.operators.grouping import is_sampled
 from cabstand.operators.ranking import latest_per_key
 from cabstand.period import DEFAULT_PERIOD, Period
 from cabstand.plans.loading.reissues import latest_deliveries
 from cabstand.plans.loading.trip_batches import parse_trip_lines
 from cabstand.plans.quality.duplicates import identifiable, per_record
 from cabstand.schema import RIDE, TRIP_COLUMNS
+from cabstand.session import temporary_settings
 from cabstand.sources.results import save_result
+from cabstand.sources.workspace import materialize
 
 # A record that came in several ways is credited to the first of these.
 SOURCES = ("reissue", "file", "csv", "feed")
 
+_COLUMNS = (*TRIP_COLUMNS, "source", "n_copies")
+# Otherwise Spark shuffles a join's side again unless it is partitioned by all of the join's keys.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def pooled_trips(
     trips: DataFrame, reissues: DataFrame, lines: DataFrame, messages: DataFrame
@@ -24,7 +29,8 @@ def pooled_trips(
     """The trips that each ``source`` stands by now, copies included.
 
     Those are the latest issue of each delivery, the CSV lines that parse, and each ride's latest
-    message unless it withdraws the ride.
+    message unless it withdraws the ride. The last two are costly to work out, so that is done
+    once, now.
     """
     current = latest_per_key(messages, ["ride_id"], ["sent_at", "message_id"])
     parts = [
@@ -32,8 +38,8 @@ def pooled_trips(
         (parse_trip_lines(lines).where("status = 'ok'"), F.lit("csv")),
         (current.where("NOT withdrawn"), F.lit("feed")),
     ]
-    labelled = [rows.select(*TRIP_COLUMNS, source.alias("source")) for rows, source in parts]
-    return reduce(DataFrame.union, labelled)
+    files, csv, feed = (rows.select(*TRIP_COLUMNS, name.alias("source")) for rows, name in parts)
+    return files.union(materialize(csv.union(feed)))
 
 
 def consolidate(pooled: DataFrame, output_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -43,20 +49,33 @@ def consolidate(pooled: DataFrame, output_dir: str, period: Period = DEFAULT_PER
     has the unclean records and the charges that a reversal cancels, with the ``reasons``. Both are
     published together, so a failed run leaves the earlier ones as they were.
     """
-    rank = F.min(F.find_in_set("source", F.lit(",".join(SOURCES))))
-    records = per_record(
-        pooled, F.elt(rank, *map(F.lit, SOURCES)).alias("source"), F.count("*").alias("n_copies")
+    # One narrow scan finds the reversals and sizes the tasks. Those get half the usual rows,
+    # because they also sort their records for the join.
+    noted = materialize(
+        pooled.select(*RIDE, "total_amount", is_sampled(task_size=0.5).alias("sampled"))
+        .where("sampled OR total_amount < 0")
+        .hint("rebalance")
     )
     cancelled = (
-        identifiable(pooled.where("total_amount < 0"))
+        identifiable(noted.where("total_amount < 0"))
         .selectExpr(*RIDE, "-total_amount AS total_amount", "'cancelled' AS cancellation")
         .distinct()
     )
+    rank = F.min(F.find_in_set("source", F.lit(",".join(SOURCES))))
+    records = per_record(
+        pooled,
+        F.elt(rank, *map(F.lit, SOURCES)).alias("source"),
+        F.count("*").alias("n_copies"),
+        share_by=RIDE,
+        sample=noted.where("sampled"),
+        then=lambda share: share.join(cancelled, [*RIDE, "total_amount"], "left"),
+    )
     is_kept = is_clean(period) & F.isnull("cancellation")
-    judged = records.join(cancelled, [*RIDE, "total_amount"], "left").select(
-        *records.columns,
+    judged = records.select(
+        *_COLUMNS,
         F.concat_ws(",", "cancellation", rejection_reasons(period)).alias("reasons"),
         F.when(is_kept, "kept").otherwise("quarantined").alias("outcome"),
     )
-    saved = save_result(judged, output_dir, "consolidated_trips", partition_by=["outcome"])
-    return saved.where("outcome = 'kept'").select(*records.columns)
+    with temporary_settings(pooled.sparkSession, _JOIN_IN_PLACE):
+        saved = save_result(judged, output_dir, "consolidated_trips", partition_by=["outcome"])
+    return saved.where("outcome = 'kept'").select(*_COLUMNS)

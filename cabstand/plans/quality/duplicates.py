@@ -1,5 +1,7 @@
 """Raw records that describe the same ride: copies, drifting copies and reversals."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,20 @@ def identifiable(trips: DataFrame) -> DataFrame:
     return trips.where(_names_its_ride() & is_finite("total_amount"))
 
 
-def per_record(trips: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each distinct record once, with ``aggregates`` over its copies."""
+def per_record(
+    trips: DataFrame,
+    *aggregates: Column,
+    share_by: Sequence[str] = TRIP_COLUMNS,
+    sample: DataFrame | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda records: records,
+) -> DataFrame:
+    """Each distinct record once, with ``aggregates`` over its copies.
+
+    The trips are dealt out by the trip columns in ``share_by``, as in ``aggregate_in_shares``.
+    ``then`` gets the records while they still lie that way, which can spare it a shuffle.
+    """
     return aggregate_in_shares(
-        trips, TRIP_COLUMNS, lambda share: share.groupBy(*TRIP_COLUMNS).agg(*aggregates)
+        trips, share_by, lambda share: then(share.groupBy(*TRIP_COLUMNS).agg(*aggregates)), sample
     )
 
 

@@ -18,8 +18,14 @@ from cabstand.plans.reports.jobs import STANDARD_REPORTS
 from cabstand.plans.reports.restatement import VersionedReports
 from cabstand.schema import DROPOFF
 from cabstand.sources.tables import read_table, read_tables, table_path
-from tests.builders import NAN, edition_lines, frame, message, trip, values, write_tables, zone
-from tests.comparison import assert_same_rows, count_rows_moved, expected_rows, recorded_plans
+from tests.builders import INF, NAN, edition_lines, frame, message, trip, values, write_tables, zone
+from tests.comparison import (
+    assert_same_rows,
+    count_rows_moved,
+    expected_rows,
+    physical_plan,
+    recorded_plans,
+)
 from tests.faults import STOP_POINTS, stopped
 
 ZONES = [zone(1, "Quay"), zone(2, "Battery Park"), zone(3, None)]
@@ -57,6 +63,47 @@ def test_consolidation_counts_copies_and_quarantines_with_reasons(spark, tmp_pat
     ]
 
 
+def test_consolidation_reads_the_trips_twice_and_shuffles_them_once(
+    spark, configure, monkeypatch, sample_dir
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("cabstand.operators.grouping.ROWS_PER_TASK", 20_000)
+    inputs = read_tables(spark, sample_dir, "trips", "trip_reissues", "trip_lines", "trip_feed")
+    n_rows = sum(table.count() for table in inputs)
+    moved = count_rows_moved(spark, lambda: loading.consolidated_trip_table(spark, sample_dir))
+    assert n_rows <= moved["read"] < 2.3 * n_rows
+    assert moved["shuffled"] < 1.2 * n_rows
+
+
+def test_pooled_trips_are_read_again_without_parsing_or_ranking(spark, sample_dir):
+    inputs = read_tables(spark, sample_dir, "trips", "trip_reissues", "trip_lines", "trip_feed")
+    plan = physical_plan(pooled_trips(*inputs))
+    assert "raw_line" not in plan
+    assert "Window" not in plan
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("n_variants", [1, 300])
+def test_reversals_cancel_in_any_share_but_only_whole_rides_with_finite_totals(
+    spark, monkeypatch, tmp_path, n_variants
+):
+    monkeypatch.setattr("cabstand.operators.grouping.ROWS_PER_TASK", 100)
+    totals = [12.75, -12.75, -12.75, 5.0, 0.0, -0.0, INF, -INF, None]
+    rows = [
+        *(trip(vendorid=vendor, total_amount=total) for vendor in (1, None) for total in totals),
+        *(trip(trip_distance=3.0 + number) for number in range(n_variants)),
+        *(trip(vendorid=vendor) for vendor in range(2, 200)),
+    ]
+    kept = consolidate(frame(spark, rows).selectExpr("*", "'file' AS source"), str(tmp_path))
+    assert values(kept, "vendorid", "total_amount", "n_copies") == [
+        *[(1, 0.0, 2), (1, 5.0, 1), (1, INF, 1)],
+        *[(vendor, 12.75, 1) for vendor in range(2, 200)],
+        *[(None, 0.0, 2), (None, 5.0, 1), (None, 12.75, 1), (None, INF, 1)],
+    ]
+    quarantined = spark.read.parquet(f"{tmp_path}/consolidated_trips/outcome=quarantined")
+    assert quarantined.where("reasons = 'cancelled'").count() == n_variants + 1
+
+
 def test_compacted_files_are_full_and_in_time_order(spark, awkward_dir, tmp_path):
     trips = read_table(spark, awkward_dir, "trips").union(frame(spark, [trip()] * 900))
     table = TripFiles(spark, str(tmp_path))
