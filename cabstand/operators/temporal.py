Shuffle pick-ups and drop-offs once when finding waits

Symptom: wait_to_next_pickup shuffled 3.58 times its input.
Evidence: On 5 million trips it moved 185 MB to count events per instant, which merged few of them, and 182 MB more to sweep them by hour.
Fix: Deal the events out once by location and half day, then count and sweep in the same task. Half days too busy for one task are still counted before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 656 -> 512 s, shuffle 3.62 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.94 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 772 -> 470 MB; at 6 GB of input CPU 2812 -> 2123 s, shuffle 19.55 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 17.49 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 772 -> 470 MB; with hot keys, at 1 GB of input CPU 564 -> 568 s, shuffle 3.51 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.93 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 772 -> 470 MB.

@@ -2,7 +2,8 @@
 
 Times are whole numbers, such as ``epoch_micros``. Events at the same instant are counted before
 the first shuffle, and each sweep covers only one group in one bucket of time, so a busy group
-spreads over as many tasks as it has buckets.
+spreads over as many tasks as it has buckets. ``wait_for_next`` counts beforehand only where a
+group is busy, and so shuffles the other events just once.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import floor_div
+from cabstand.operators.grouping import aggregate_in_shares, is_sampled
 
 
 def peak_level(changes: DataFrame, by: Sequence[str], bucket_length: int) -> DataFrame:
@@ -46,7 +48,25 @@ def wait_for_next(events: DataFrame, by: Sequence[str], patience: int) -> DataFr
 
     Returns a row for each group and instant with waiting events: ``n_waiting``, and the ``wait``
     until the next strictly later event that doesn't wait; null if that exceeds ``patience``.
+
+    The events are sampled now, to size the tasks and to find the stretches too busy for one.
     """
+    # Buckets are dealt out in stretches. Only an arrival in a stretch's first bucket can end a wait
+    # in the stretch before, so only those are sent to both.
+    length = 12 * patience
+    serves_earlier = f"waits IS NOT TRUE AND pmod(at, {length}L) < {patience}L"
+    visited = F.expr(f"if({serves_earlier}, array(stretch, stretch - 1), array(stretch))")
+    dealt = events.withColumn("stretch", floor_div(F.col("at"), length)).select(
+        "waits", *by, F.explode(visited).alias("stretch"), "at"
+    )
+    # Small tasks, since each holds its instants both to count them and to sort them.
+    keys, sample = [*by, "stretch"], dealt.where(is_sampled(task_size=0.25))
+    return aggregate_in_shares(
+        dealt, keys, lambda share: _sweep_waits(share, keys, patience), sample
+    ).drop("stretch")
+
+
+def _sweep_waits(events: DataFrame, by: Sequence[str], patience: int) -> DataFrame:
     # Nobody waits beyond the next bucket. So each arrival is also announced at the very end of
     # the bucket before its own, where the aggregation keeps only the earliest.
     own = "named_struct('bucket', bucket, 'at', at)"

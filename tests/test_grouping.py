@@ -50,6 +50,7 @@ def test_equal_records_with_other_bits_share_a_task(spark, n_records, n_pairs):
         "settled_revenue_by_month",
         "reissue_change_summary",
         "consolidated_trip_table",
+        "wait_to_next_pickup",
     ],
 )
 def test_many_shares_give_the_same_rows(spark, awkward_dir, name):

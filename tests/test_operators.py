@@ -19,6 +19,7 @@ from cabstand.operators.proximity import chain_clusters
 from cabstand.operators.ranking import extreme_rows
 from tests.brute_force import closure
 from tests.builders import INF, NAN, at, columns, values
+from tests.comparison import count_rows_moved
 
 
 @pytest.fixture
@@ -115,6 +116,36 @@ def test_wait_ends_at_the_next_strictly_later_arrival(spark, rng):
     assert values(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("n_copies", [0, 500])
+def test_waits_cross_stretches_with_null_keys_and_repeated_events(
+    spark, monkeypatch, rng, n_copies
+):
+    monkeypatch.setattr("cabstand.operators.grouping.ROWS_PER_TASK", 400)
+    drawn = rng.integers([0, -130, 0], [4, 130, 2], (500, 3)).tolist()
+    events = [(key or None, time, bool(waits)) for key, time, waits in drawn]
+    events += [(1, 59, True)] * n_copies + [(9, 59, True), (9, 64, False), (9, 58, True)]
+    arrivals = {(key, time) for key, time, waits in events if not waits}
+    expected = [
+        (key, time, n, next((gap for gap in range(1, 6) if (key, time + gap) in arrivals), None))
+        for (key, time, waits), n in Counter(events).items()
+        if waits
+    ]
+    keys, times, waits = zip(*events, strict=True)
+    found = temporal.wait_for_next(columns(spark, key=keys, at=times, waits=waits), ["key"], 5)
+    assert Counter(values(found)) == Counter(expected)
+
+
+@pytest.mark.parametrize("n_copies", [0, 90_000])
+def test_waiting_shuffles_events_once_and_a_busy_instant_as_a_count(spark, monkeypatch, n_copies):
+    monkeypatch.setattr("cabstand.operators.grouping.ROWS_PER_TASK", 20_000)
+    n_events = 30_000
+    events = spark.range(n_events + n_copies).selectExpr(
+        "id % 3 AS key", f"least(id, {n_events}) AS at", "id % 2 = 0 AS waits"
+    )
+    moved = count_rows_moved(spark, lambda: temporal.wait_for_next(events, ["key"], 50).toArrow())
+    assert n_events <= moved["shuffled"] < 1.2 * n_events
+
+
 def test_neighbours_are_counted_across_buckets(spark, rng):
     keys, times = skewed_keys(rng, 700), rng.integers(-150, 150, 700)
     expected = [
