Keep small tasks from buffering the consolidation's shuffle

Symptom: On 50 million trips, one task of consolidated_trip_table held 1,141 MB.
Evidence: Half-size tasks made 224 shuffle partitions. Above its bypass threshold of 200, Spark buffers a whole input split; the event log shows the peak in that scan.
Fix: Let small tasks grow towards full size for as long as that keeps the shuffle within the threshold.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1457 -> 1269 s, shuffle 7.79 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.70 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 268 -> 243 MB; at 6 GB of input CPU 6794 -> 5090 s, shuffle 47.51 -> 23.25 GB, spill 0.00 -> 0.00 GB, read 29.23 -> 22.02 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1408 -> 968 s, shuffle 7.76 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.70 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 268 -> 243 MB.

@@ -15,6 +15,8 @@ ROWS_PER_TASK = 500_000
 _SAMPLES_PER_TASK = 100
 # Beyond this, shuffle blocks get too small. A session with more shuffle partitions may use those.
 _MAX_TASKS = 20_000
+# Spark streams a shuffle to disk up to this many partitions. Beyond, it buffers each input split.
+_MAX_STREAMED_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
 
 
 def is_sampled(task_size: float = 1.0) -> Column:
@@ -27,6 +29,7 @@ def aggregate_in_shares(
     keys: Sequence[str],
     aggregate: Callable[[DataFrame], DataFrame],
     sample: DataFrame | None = None,
+    task_size: float = 1.0,
 ) -> DataFrame:
     """``aggregate(rows)``, in tasks of about ``ROWS_PER_TASK`` rows each.
 
@@ -35,6 +38,7 @@ def aggregate_in_shares(
 
     The keys are sampled now. The sample only balances the tasks; any would give the same result.
     A caller that scans the rows anyway saves a scan by passing those that ``is_sampled`` drew.
+    Given its ``task_size`` too, small tasks may grow to full size to keep the shuffle unbuffered.
     """
     key = F.xxhash64(*keys)
     if sample is None:
@@ -48,13 +52,16 @@ def aggregate_in_shares(
     if n_sampled <= _SAMPLES_PER_TASK:
         return aggregate(rows)
 
-    n_tasks = _task_count(rows.sparkSession, math.ceil(n_sampled / _SAMPLES_PER_TASK))
+    n_tasks = _task_count(rows.sparkSession, math.ceil(n_sampled / _SAMPLES_PER_TASK), task_size)
     if not frequent:
         return aggregate(rows.repartition(n_tasks, *keys))
     others = rows.where(~key.isin(frequent)).repartition(n_tasks, *keys)
     return aggregate(others).union(aggregate(rows.where(key.isin(frequent))))
 
 
-def _task_count(spark: SparkSession, wanted: int) -> int:
+def _task_count(spark: SparkSession, wanted: int, task_size: float) -> int:
+    most_streamed = int(spark.sparkContext.getConf().get(_MAX_STREAMED_SETTING, "200"))
+    if wanted * task_size <= most_streamed:
+        wanted = min(wanted, most_streamed)
     most = max(_MAX_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return min(max(wanted, spark.sparkContext.defaultParallelism), most)

@@ -51,8 +51,9 @@ def consolidate(pooled: DataFrame, output_dir: str, period: Period = DEFAULT_PER
     """
     # One narrow scan finds the reversals and sizes the tasks. Those get half the usual rows,
     # because they also sort their records for the join.
+    task_size = 0.5
     noted = materialize(
-        pooled.select(*RIDE, "total_amount", is_sampled(task_size=0.5).alias("sampled"))
+        pooled.select(*RIDE, "total_amount", is_sampled(task_size).alias("sampled"))
         .where("sampled OR total_amount < 0")
         .hint("rebalance")
     )
@@ -68,6 +69,7 @@ def consolidate(pooled: DataFrame, output_dir: str, period: Period = DEFAULT_PER
         F.count("*").alias("n_copies"),
         share_by=RIDE,
         sample=noted.where("sampled"),
+        task_size=task_size,
         then=lambda share: share.join(cancelled, [*RIDE, "total_amount"], "left"),
     )
     is_kept = is_clean(period) & F.isnull("cancellation")

@@ -27,6 +27,7 @@ def per_record(
     *aggregates: Column,
     share_by: Sequence[str] = TRIP_COLUMNS,
     sample: DataFrame | None = None,
+    task_size: float = 1.0,
     then: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> DataFrame:
     """Each distinct record once, with ``aggregates`` over its copies.
@@ -35,7 +36,11 @@ def per_record(
     ``then`` gets the records while they still lie that way, which can spare it a shuffle.
     """
     return aggregate_in_shares(
-        trips, share_by, lambda share: then(share.groupBy(*TRIP_COLUMNS).agg(*aggregates)), sample
+        trips,
+        share_by,
+        lambda share: then(share.groupBy(*TRIP_COLUMNS).agg(*aggregates)),
+        sample,
+        task_size,
     )
 
 

@@ -75,6 +75,17 @@ def test_consolidation_reads_the_trips_twice_and_shuffles_them_once(
     assert moved["shuffled"] < 1.2 * n_rows
 
 
+@pytest.mark.parametrize(("n_trips", "n_tasks"), [(15_000, 150), (25_000, 200), (50_000, 500)])
+def test_consolidation_takes_a_buffered_shuffle_only_where_full_tasks_would(
+    spark, monkeypatch, tmp_path, n_trips, n_tasks
+):
+    monkeypatch.setattr("cabstand.operators.grouping.ROWS_PER_TASK", 200)
+    monkeypatch.setattr("cabstand.plans.loading.consolidation.save_result", lambda df, *_, **__: df)
+    vendors = spark.range(n_trips).selectExpr("id AS vendorid", "'file' AS source")
+    kept = consolidate(vendors.crossJoin(frame(spark, [trip()]).drop("vendorid")), str(tmp_path))
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in physical_plan(kept)
+
+
 def test_pooled_trips_are_read_again_without_parsing_or_ranking(spark, sample_dir):
     inputs = read_tables(spark, sample_dir, "trips", "trip_reissues", "trip_lines", "trip_feed")
     plan = physical_plan(pooled_trips(*inputs))
